@@ -18,3 +18,15 @@ def fail_if_empty(rows: DataFrame, message: str) -> DataFrame:
     if rows.isEmpty():
         raise EmptyInputError(message)
     return rows
+
+
+def attach_row(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (run parameters, totals) to every row.
+
+    An equi-join on a constant key against the broadcast single row: no
+    shuffle of ``rows`` and no pairing beyond that one row.
+    """
+    from pyspark.sql import functions as F
+
+    key = "_one_row_key"
+    return rows.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)

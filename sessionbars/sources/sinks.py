@@ -49,9 +49,11 @@ def bars_schema(bars: DataFrame) -> T.StructType:
 def write_bars(spark: SparkSession, bars: DataFrame, path: str, partitions: Sequence[str] = BAR_PARTITIONS) -> None:
     """Store bars partitioned by price type, width and UTC month, sorted by key in each file.
 
-    The stored rows of the written series are replaced inside the partitions
-    the input touches; other series in those partitions, and all other
-    partitions, keep their rows.  Writing the same input twice leaves the same
+    All stored rows of the written series are replaced; other series keep
+    their rows.  Only partitions holding rows of the written series are
+    rewritten.  A partition left with no rows at all is not rewritten (Spark's
+    dynamic overwrite skips it), so readers apply their retention window as a
+    partition-pruned filter.  Writing the same input twice leaves the same
     table.
     """
     out = bars.withColumn("month", F.trunc("timestamp", "month"))
@@ -59,8 +61,9 @@ def write_bars(spark: SparkSession, bars: DataFrame, path: str, partitions: Sequ
     if _exists(spark, path):
         checkpoint_root(spark)
         stored = spark.read.schema(schema).parquet(path)
-        touched = out.select(*partitions).distinct()
         series = out.select("symbol", "data_type", "bar_interval").distinct()
+        previous = stored.join(series, ["symbol", "data_type", "bar_interval"], "left_semi")
+        touched = out.select(*partitions).unionByName(previous.select(*partitions)).distinct()
         keep = stored.join(touched, list(partitions), "left_semi").join(
             series, ["symbol", "data_type", "bar_interval"], "left_anti"
         )
@@ -104,41 +107,3 @@ def read_report(spark: SparkSession, root: str, name: str, schema: T.StructType,
 def write_symbol_list(symbols: DataFrame, path: str) -> None:
     """A symbol list file: one symbol per line, sorted (one output file)."""
     symbols.select("symbol").orderBy("symbol").coalesce(1).write.mode("overwrite").text(path)
-
-
-class VersionedTable:
-    """A Parquet table rewritten as numbered versions under ``root``.
-
-    A micro-batch writes version ``v{batch_id}`` from the newest complete
-    version before it; replaying a batch rewrites the same version from the
-    same input, so a restart neither loses nor double-applies rows.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self._versions() if before is None or v < before]
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{versions[-1]}")
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v{version}")
