@@ -46,7 +46,14 @@ def bars_schema(bars: DataFrame) -> T.StructType:
     return T.StructType(fields + [T.StructField("month", T.DateType())])
 
 
-def write_bars(spark: SparkSession, bars: DataFrame, path: str, partitions: Sequence[str] = BAR_PARTITIONS) -> None:
+def write_bars(
+    spark: SparkSession,
+    bars: DataFrame,
+    path: str,
+    partitions: Sequence[str] = BAR_PARTITIONS,
+    series: Sequence[str] = ("symbol", "data_type", "bar_interval"),
+    key: Sequence[str] = BAR_KEY,
+) -> None:
     """Store bars partitioned by price type, width and UTC month, sorted by key in each file.
 
     All stored rows of the written series are replaced; other series keep
@@ -58,19 +65,18 @@ def write_bars(spark: SparkSession, bars: DataFrame, path: str, partitions: Sequ
     """
     out = bars.withColumn("month", F.trunc("timestamp", "month"))
     schema = bars_schema(bars)
+    series = list(series)
     if _exists(spark, path):
         checkpoint_root(spark)
         stored = spark.read.schema(schema).parquet(path)
-        series = out.select("symbol", "data_type", "bar_interval").distinct()
-        previous = stored.join(series, ["symbol", "data_type", "bar_interval"], "left_semi")
+        written = out.select(*series).distinct()
+        previous = stored.join(written, series, "left_semi")
         touched = out.select(*partitions).unionByName(previous.select(*partitions)).distinct()
-        keep = stored.join(touched, list(partitions), "left_semi").join(
-            series, ["symbol", "data_type", "bar_interval"], "left_anti"
-        )
+        keep = stored.join(touched, list(partitions), "left_semi").join(written, series, "left_anti")
         out = keep.unionByName(out.select(*schema.fieldNames())).checkpoint(eager=True)
     (
         out.repartition(*partitions, "symbol")
-        .sortWithinPartitions(*BAR_KEY)
+        .sortWithinPartitions(*key)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
