@@ -39,7 +39,7 @@ from sessionbars.session import read_table, scratch_dir
 from sessionbars.sources.catalog import read_fund_catalog
 from sessionbars.sources.sinks import (
     bars_schema,
-    publish_report,
+    publish_report as publish_report_sink,
     read_bars,
     read_report,
     write_bars as write_bars_sink,
@@ -78,21 +78,21 @@ def run_resample_minute_bars(spark: SparkSession, data_dir: str, out: str) -> No
 
 # --- reports ----------------------------------------------------------------
 
-def publish_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series profiles published as latest and under 2025-07-31, read back as history."""
     report = profile_plans.profile_report_job(spark, data_dir)
     root = scratch_dir(spark, "reports")
-    publish_report(report, root, "profile_report", REPORT_DATE.isoformat())
+    publish_report_sink(report, root, "profile_report", REPORT_DATE.isoformat())
     return read_report(spark, root, "profile_report", report.schema)
 
 
 def run_profile_report(spark: SparkSession, data_dir: str, reports: str) -> DataFrame:
     """Publish the series profiles and their dataset summary; return the summary."""
     profiles = profile_plans.profile_report_job(spark, data_dir)
-    publish_report(profiles, reports, "profile_report", REPORT_DATE.isoformat())
+    publish_report_sink(profiles, reports, "profile_report", REPORT_DATE.isoformat())
     summary = dataset_summary(read_report(spark, reports, "profile_report", profiles.schema)
                               .where(F.col("report_folder") == "latest").drop("report_folder"))
-    publish_report(summary, reports, "dataset_summary", REPORT_DATE.isoformat())
+    publish_report_sink(summary, reports, "dataset_summary", REPORT_DATE.isoformat())
     return summary
 
 
@@ -102,8 +102,8 @@ def run_coverage_audit(spark: SparkSession, data_dir: str, reports: str) -> Data
     kept = regular_bars(latest(spark, data_dir, MINUTE_BARS), cal)
     summary = coverage_summary(kept, cal, 1)
     gaps = missing_runs(kept, cal, 1)
-    publish_report(summary, reports, "coverage_summary", REPORT_DATE.isoformat())
-    publish_report(gaps, reports, "coverage_gaps", REPORT_DATE.isoformat())
+    publish_report_sink(summary, reports, "coverage_summary", REPORT_DATE.isoformat())
+    publish_report_sink(gaps, reports, "coverage_gaps", REPORT_DATE.isoformat())
     return read_report(spark, reports, "coverage_summary", summary.schema)
 
 
@@ -114,7 +114,7 @@ def run_build_universe(spark: SparkSession, data_dir: str, out: str) -> DataFram
     catalog = read_fund_catalog(read_table(spark, data_dir, "fund_catalog"))
     violations = catalog_violations(catalog)
     catalog.join(violations, "ticker").write.mode("overwrite").parquet(f"{out}/catalog_quarantine")
-    publish_report(stale_reviews(catalog, F.lit(universe_plans.AS_OF)), f"{out}/reports", "stale_fund_reviews",
+    publish_report_sink(stale_reviews(catalog, F.lit(universe_plans.AS_OF)), f"{out}/reports", "stale_fund_reviews",
                    universe_plans.AS_OF.isoformat())
     return universe
 
