@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbars.functions.columns import BAR_VALUES, nan_to_null
@@ -41,19 +41,15 @@ def latest_copies(
 ) -> DataFrame:
     """One row per ``key``: the whole row that is last in ``order``.
 
-    Expressed as a ``max_by`` aggregate rather than a ranking window so Spark
-    can combine copies map-side before the shuffle; the landing table repeats
-    each bar many times, so the shuffle carries far fewer rows.  The result
-    does not depend on storage order; identical redelivered rows count once.
+    A ``row_number() == 1`` ranking window: Spark plans it as one hash shuffle
+    on the key with a partial top-1 per key (``WindowGroupLimit``) before the
+    shuffle, so copies that share a task are dropped map-side, and one sort
+    after it.  Keys include the timestamp, so a hot symbol still spreads over
+    every task.  The result does not depend on storage order; identical
+    redelivered rows count once.
     """
-    key = list(key)
-    order = list(order)
-    rest = [c for c in landing.columns if c not in key]
-    payload = F.struct(*[F.col(c) for c in rest])
-    arrival = F.struct(*[F.col(c) for c in order])
-    out = landing.groupBy(*key).agg(F.max_by(payload, arrival).alias("_last"))
-    cols = [F.col(c) for c in key] + [F.col("_last." + c).alias(c) for c in rest]
-    out = out.select(*cols)
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    out = landing.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     if not keep_order_columns:
         out = out.drop(*[c for c in order if c not in key])
     return out
