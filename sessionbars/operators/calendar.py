@@ -70,9 +70,10 @@ def tag_sessions(bars: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ, how
     """Add ``session_date`` (exchange-local date) and that date's open and close.
 
     The hour is not checked; a date without a session gets NULL bounds (or is
-    dropped with ``how="inner"``).
+    dropped with ``how="inner"``).  An existing ``session_date`` column (from
+    :func:`latest_by_day`) is reused, keeping the rows' partitioning.
     """
-    tagged = bars.withColumn("session_date", local_date("timestamp", tz))
+    tagged = bars if "session_date" in bars.columns else bars.withColumn("session_date", local_date("timestamp", tz))
     return tagged.join(session_bounds(sessions), "session_date", how)
 
 

@@ -55,6 +55,35 @@ def latest_copies(
     return out
 
 
+def latest_by_day(
+    landing: DataFrame,
+    tz: str,
+    order: Sequence[str] = ARRIVAL,
+    keep_order_columns: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Latest copy per bar key, laid out by series and exchange-local day.
+
+    Rows are hash-partitioned once on ``(symbol, data_type, session_date)``
+    (``session_date`` is the local date of the bar).  The ranking window and
+    every later step that groups by series and day -- the session join,
+    resampling, gap windows, per-session counts -- reuse that partitioning, so
+    a whole audit or resample plan shuffles the bars once.  A day of one
+    series holds at most a day of minutes, so even a symbol with a third of
+    all rows spreads over thousands of tasks.
+    """
+    from sessionbars.functions.time import local_date
+
+    keys = ["symbol", "data_type", "session_date"]
+    tagged = landing.withColumn("session_date", local_date("timestamp", tz))
+    tagged = tagged.repartition(partitions, *keys) if partitions else tagged.repartition(*keys)
+    w = Window.partitionBy(*keys, "timestamp").orderBy(*[F.col(c).desc() for c in order])
+    out = tagged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    if not keep_order_columns:
+        out = out.drop(*order)
+    return out
+
+
 def latest_bars(landing: DataFrame, keep_order_columns: bool = False) -> DataFrame:
     """Latest copy per bar key of a conformed landing table."""
     return latest_copies(conform_bars(landing), keep_order_columns=keep_order_columns)

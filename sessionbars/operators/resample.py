@@ -74,14 +74,16 @@ def resample_tagged(
         for w in widths
     ])
     exploded = tagged.select(
-        *series, "timestamp", "market_open", "open", "high", "low", "close", "volume", "trade_count", "vwap",
+        *series, "session_date", "timestamp", "market_open", "open", "high", "low", "close", "volume", "trade_count", "vwap",
         F.explode(specs).alias("w"),
     )
     keyed = exploded.select(
         "*", F.col("w.bar_interval").alias("bar_interval"),
         bucket_start(F.col("w.width_us")).alias("bucket"),
     )
-    agg = keyed.groupBy(*series, "bar_interval", "bucket").agg(*ohlcv_aggregates(input_minutes))
+    # The session date is implied by the bucket; grouping by it as well lets
+    # input laid out by series and day aggregate without another shuffle.
+    agg = keyed.groupBy(*series, "session_date", "bar_interval", "bucket").agg(*ohlcv_aggregates(input_minutes))
     return agg.where(F.col("source_minutes") > 0).select(
         *series, "bar_interval", F.col("bucket").alias("timestamp"),
         "open", "high", "low", "close", "volume", "trade_count", "vwap", "source_minutes",

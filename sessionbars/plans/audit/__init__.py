@@ -21,14 +21,14 @@ from sessionbars.operators.quality import (
     repair_windows as repair_operator,
     structural_snapshot as structural_operator,
 )
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions, ts_lit, utc
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, latest_days, sessions, ts_lit, utc
 
 # Gaps ending before this instant are not re-fetched by the repair job.
 REPAIR_LIMIT = utc(2025, 7, 1)
 
 
 def _regular(spark, data_dir, table):
-    return regular_bars(latest(spark, data_dir, table), sessions(spark, data_dir))
+    return regular_bars(latest_days(spark, data_dir, table), sessions(spark, data_dir), keep_bounds=True)
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def expected_bar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unexpected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored thirty-minute bar times that are not grid instants."""
-    tagged = tag_sessions(latest(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir))
+    tagged = tag_sessions(latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir))
     return tagged.where(off_grid(tagged, None, 30)).select("symbol", "data_type", "timestamp").distinct()
 
 
@@ -87,7 +87,7 @@ def structural_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep check of stored one-minute series against the session grid."""
-    return quality_operator(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), 1)
+    return quality_operator(tag_sessions(latest_days(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir)), sessions(spark, data_dir), 1)
 
 
 def repair_windows(spark: SparkSession, data_dir: str, limit: datetime = REPAIR_LIMIT) -> DataFrame:

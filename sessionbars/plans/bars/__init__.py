@@ -12,7 +12,7 @@ from sessionbars.operators.resample import (
     session_vwap,
     unscheduled_bars,
 )
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, latest, sessions
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, latest, latest_days, sessions
 
 LONG_TERM_WIDTHS = ("1hour", "4hour", "1day")
 MINUTE_WIDTHS = ("5min", "15min", "1hour", "4hour", "1day")
@@ -23,7 +23,7 @@ def resample_ohlcv(spark: SparkSession, data_dir: str, width: str = "15min") ->
 
     No session filter: pre-open bars fall into buckets before the open.
     """
-    return resample_operator(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), [width], 1)
+    return resample_operator(latest_days(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), [width], 1)
 
 
 def unscheduled_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,28 +33,28 @@ def unscheduled_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-weighted average price per symbol, price type and session of regular minute bars."""
-    regular = regular_bars(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), keep_bounds=True)
+    regular = regular_bars(latest_days(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), keep_bounds=True)
     return session_vwap(regular)
 
 
 def multi_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly, four-hour and daily bars from regular thirty-minute bars, whole history."""
-    regular = regular_bars(latest(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir), keep_bounds=True)
+    regular = regular_bars(latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir), keep_bounds=True)
     return resample_tagged(regular, LONG_TERM_WIDTHS, 30)
 
 
 def filter_regular_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-minute bars inside regular sessions that carry volume."""
-    return bar_columns(regular_bars(latest(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir)))
+    return bar_columns(regular_bars(latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir)))
 
 
 def filter_regular_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular-session one-minute bars (latest copies), values unchanged."""
-    return bar_columns(regular_bars(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir)))
+    return bar_columns(regular_bars(latest_days(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir)))
 
 
 def resample_minute_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular one-minute bars rolled up into 5-minute to daily session-aligned bars."""
-    regular = regular_bars(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), keep_bounds=True)
+    regular = regular_bars(latest_days(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), keep_bounds=True)
     return resample_tagged(regular, MINUTE_WIDTHS, 1)
 

@@ -7,9 +7,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionbars.functions.time import DEFAULT_CALENDAR
+from sessionbars.functions.time import DEFAULT_CALENDAR, DEFAULT_TZ
 from sessionbars.operators.calendar import trading_sessions
-from sessionbars.operators.landing import conform_bars, latest_copies, split_at_cut
+from sessionbars.operators.landing import conform_bars, latest_by_day, latest_copies, split_at_cut
 from sessionbars.session import read_table
 
 MINUTE_BARS = "minute_bars"
@@ -35,10 +35,16 @@ def latest(spark: SparkSession, data_dir: str, table: str = MINUTE_BARS, keep_or
     return latest_copies(landing(spark, data_dir, table), keep_order_columns=keep_order_columns)
 
 
+def latest_days(spark: SparkSession, data_dir: str, table: str = MINUTE_BARS) -> DataFrame:
+    """Latest copies laid out by series and New York day (adds ``session_date``)."""
+    return latest_by_day(landing(spark, data_dir, table), DEFAULT_TZ)
+
+
 def stored_and_new(spark: SparkSession, data_dir: str, cut: datetime, table: str = MINUTE_BARS):
     """Latest copies received before ``cut`` and at or after it."""
     return split_at_cut(read_table(spark, data_dir, table), ts_lit(cut))
 
 
 def sessions(spark: SparkSession, data_dir: str, calendar: str = DEFAULT_CALENDAR) -> DataFrame:
-    return trading_sessions(read_table(spark, data_dir, "calendar_exceptions"), calendar)
+    """The calendar's sessions, cached: one row per trading day, used by many joins of a plan."""
+    return trading_sessions(read_table(spark, data_dir, "calendar_exceptions"), calendar).cache()

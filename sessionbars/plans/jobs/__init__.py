@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionbars.functions.columns import BAR_VALUES
-from sessionbars.operators.audit import coverage_summary, missing_runs, series_bounds
+from sessionbars.operators.audit import coverage_summary, missing_runs
 from sessionbars.operators.calendar import latest_completed_before, regular_bars
 from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
 from sessionbars.operators.maintenance import (
@@ -129,7 +129,7 @@ def repair_gaps(stored: DataFrame, provider: DataFrame, sessions_df: DataFrame,
     bar meets at most its own session's window.
     """
     before = quality_snapshot(stored, sessions_df)
-    runs = missing_runs(stored, sessions_df, 1, bounds=series_bounds(stored))
+    runs = missing_runs(stored, sessions_df, 1)
     windows = repair_windows(runs, limit)
     fetched = (
         provider.withColumn("session_date", F.to_date(F.from_utc_timestamp("timestamp", "America/New_York")))

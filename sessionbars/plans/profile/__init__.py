@@ -13,7 +13,7 @@ from sessionbars.operators.profile import (
     symbol_profile as profile_operator,
 )
 from sessionbars.operators.resample import session_vwap
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, latest_days, sessions
 
 
 def symbol_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_unique_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-minute feed bars against bars rebuilt from one-minute bars."""
     return reconciliation_operator(
-        latest(spark, data_dir, MINUTE_BARS), latest(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir)
+        latest_days(spark, data_dir, MINUTE_BARS), latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir)
     )
 
 

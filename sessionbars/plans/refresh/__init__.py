@@ -24,7 +24,7 @@ from sessionbars.operators.refresh import (
     validation_totals,
 )
 from sessionbars.operators.state import latest_outcome, run_failures, run_summary
-from sessionbars.plans.inputs import HALFHOUR_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
+from sessionbars.plans.inputs import HALFHOUR_BARS, landing, latest, latest_days, sessions, stored_and_new, ts_lit, utc
 from sessionbars.session import ensure_utc, scratch_dir
 from sessionbars.sources.sinks import publish_report, read_bars, read_or_empty, read_report, write_bars
 
@@ -69,7 +69,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     """
     t = _target(spark, data_dir, as_of)
     return build_bars(
-        latest(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir), LONG_TERM_WIDTHS, 30,
+        latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir), LONG_TERM_WIDTHS, 30,
         ts_lit(t.window_start), ts_lit(t.market_close),
     )
 
