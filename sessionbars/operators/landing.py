@@ -64,24 +64,24 @@ def latest_by_day(
 ) -> DataFrame:
     """Latest copy per bar key, laid out by series and exchange-local day.
 
-    Rows are hash-partitioned once on ``(symbol, data_type, session_date)``
-    (``session_date`` is the local date of the bar).  The ranking window and
-    every later step that groups by series and day -- the session join,
-    resampling, gap windows, per-session counts -- reuse that partitioning, so
-    a whole audit or resample plan shuffles the bars once.  A day of one
-    series holds at most a day of minutes, so even a symbol with a third of
-    all rows spreads over thousands of tasks.
+    Two steps, each safe under skew:
+
+    1. :func:`latest_copies` on the full bar key.  Spark keeps a partial top-1
+       per key in every map task before that shuffle, so even a bar repeated
+       in a third of all rows sends at most one row per task.
+    2. The surviving rows -- at most one per bar -- are hash-partitioned on
+       ``(symbol, data_type, session_date)`` (``session_date`` is the bar's
+       local date; a group is at most one day of bars).  Every later step
+       that works per series and day -- the session join, resampling, gap
+       windows, per-session counts -- reuses this layout without another
+       shuffle.
     """
     from sessionbars.functions.time import local_date
 
     keys = ["symbol", "data_type", "session_date"]
-    tagged = landing.withColumn("session_date", local_date("timestamp", tz))
-    tagged = tagged.repartition(partitions, *keys) if partitions else tagged.repartition(*keys)
-    w = Window.partitionBy(*keys, "timestamp").orderBy(*[F.col(c).desc() for c in order])
-    out = tagged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    if not keep_order_columns:
-        out = out.drop(*order)
-    return out
+    latest = latest_copies(landing, BAR_KEY, order, keep_order_columns)
+    tagged = latest.withColumn("session_date", local_date("timestamp", tz))
+    return tagged.repartition(partitions, *keys) if partitions else tagged.repartition(*keys)
 
 
 def latest_bars(landing: DataFrame, keep_order_columns: bool = False) -> DataFrame:
