@@ -51,20 +51,11 @@ def invalid_reasons(prefix: str = "") -> Column:
     )
 
 
-def is_invalid(prefix: str = "") -> Column:
-    return invalid_reasons(prefix) != ""
-
-
 def _squeeze(c: Column) -> Column:
     """Trim all white space (spaces, tabs, newlines) from both ends."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def clean_text(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return _squeeze(col)
-
-
 def parse_flag(c: Column | str) -> Column:
     """Strict boolean: true/1/yes or false/0/no, trimmed, any case; else NULL."""
     col = F.col(c) if isinstance(c, str) else c

@@ -34,10 +34,6 @@ def minute_of_day(ts: Column | str, tz: str | Column = DEFAULT_TZ) -> Column:
     return F.hour(lt) * 60 + F.minute(lt)
 
 
-def micros(ts: Column | str) -> Column:
-    return F.unix_micros(_col(ts))
-
-
 def epoch_to_timestamp(value: Column, unit: Column) -> Column:
     """Integer epoch value in ``unit`` (s/ms/us/ns) to a UTC timestamp."""
     return (

@@ -84,11 +84,6 @@ def latest_by_day(
     return tagged.repartition(partitions, *keys) if partitions else tagged.repartition(*keys)
 
 
-def latest_bars(landing: DataFrame, keep_order_columns: bool = False) -> DataFrame:
-    """Latest copy per bar key of a conformed landing table."""
-    return latest_copies(conform_bars(landing), keep_order_columns=keep_order_columns)
-
-
 def split_at_cut(landing: DataFrame, cut: Column) -> tuple[DataFrame, DataFrame]:
     """Stored (received before ``cut``) and new (received at or after) latest copies."""
     conformed = conform_bars(landing)

@@ -79,7 +79,6 @@ def refresh_multi_interval(
     ``added_rows`` counts keys added after trimming, over all widths.
     """
     cmp = _prefixed(stored, "s_").join(_prefixed(fetched, "n_"), list(OUT_KEY), "full_outer")
-    shared = F.col("s_close").isNotNull() | F.col("s_open").isNotNull() | F.col("s_source_minutes").isNotNull()
     has_new = F.col("n_source_minutes").isNotNull()
     has_old = F.col("s_source_minutes").isNotNull()
     price_change = has_new & has_old & any_differs(PRICE_VALUES)
@@ -131,7 +130,7 @@ def validation_summary(outputs: DataFrame, universe: DataFrame, sessions: DataFr
     not errors.
     """
     tagged = tag_sessions(outputs, sessions, tz)
-    off = off_grid(tagged, None, width_micros(F.col("bar_interval")))
+    off = off_grid(width_micros(F.col("bar_interval")))
     per = tagged.groupBy(*SERIES, "bar_interval").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.count_distinct("timestamp").alias("_unique"),

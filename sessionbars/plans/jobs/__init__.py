@@ -24,6 +24,7 @@ from sessionbars.operators.maintenance import (
     high_water_marks,
     refresh_outcomes,
     request_chunks,
+    request_status,
     upsert_bars,
 )
 from sessionbars.operators.calendar import refresh_start as refresh_start_operator
@@ -197,9 +198,10 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     series = rows.select(*SERIES).distinct().join(skip, "symbol", "left_anti")
     marks = high_water_marks(series, stored, window_start, ts_lit(end_row.refresh_start))
     requests = request_chunks(marks, end)
+    answered = fetch_bars(provider, requests)
+    request_status(requests, answered).write.mode("append").parquet(f"{store}/requests")
     fetched = latest_copies(
-        fetch_bars(provider, requests).select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")),
-        BAR_KEY, ["_chunk"],
+        answered.select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")), BAR_KEY, ["_chunk"],
     )
     outcomes = refresh_outcomes(stored, fetched).checkpoint(eager=True)
     merged = apply_refresh(stored, fetched, provider.where(F.col("timestamp") < end), outcomes, window_start, end)

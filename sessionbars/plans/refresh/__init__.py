@@ -184,9 +184,9 @@ def run_daily_refresh(
         F.col("errors").alias("audit_errors"),
         F.when((F.col("run_status") == "failed") | (F.col("errors") > 0), "failed").otherwise("success").alias("run_status"),
     )
-    publish_report(summary, reports, "run_summary", report_date)
-    publish_report(run_failures(all_outcomes, target), reports, "run_failures", report_date)
-    return read_report(spark, reports, "run_summary", summary.schema).where(F.col("report_folder") == "latest")
+    publish_report(summary, reports, "run_summary", report_date, fmt="json")
+    publish_report(run_failures(all_outcomes, target), reports, "run_failures", report_date, fmt="json")
+    return read_report(spark, reports, "run_summary", summary.schema, fmt="json").where(F.col("report_folder") == "latest")
 
 
 def retry_until_complete(spark: SparkSession, data_dir: str, rounds: int = 3, as_of: datetime = AS_OF) -> DataFrame:
