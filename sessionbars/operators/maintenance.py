@@ -47,15 +47,65 @@ def _prefixed(df: DataFrame, prefix: str, key: Sequence[str] = BAR_KEY) -> DataF
     return df.select(*key, *[F.col(c).alias(prefix + c) for c in BAR_VALUES], F.lit(True).alias(prefix + "present"))
 
 
-def compare_stored_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Full outer join of stored and new bars on the key, values prefixed ``s_``/``n_``."""
+def pair_stored_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new latest bars side by side per key (``s_*``/``n_*``, ``in_stored``/``in_new``).
+
+    A full outer join of two keyed frames; :func:`pair_at_cut` builds the
+    same frame from a landing table in one aggregate.
+    """
     return _prefixed(stored, "s_").join(_prefixed(new, "n_"), list(BAR_KEY), "full_outer").select(
-        "*",
+        *BAR_KEY, *[F.col(p + c) for p in ("s_", "n_") for c in BAR_VALUES],
         F.coalesce(F.col("s_present"), F.lit(False)).alias("in_stored"),
         F.coalesce(F.col("n_present"), F.lit(False)).alias("in_new"),
     )
 
 
+def pair_at_cut(landing: DataFrame, cut: Column, order: Sequence[str] = ("received_at", "request_id", "row_no")) -> DataFrame:
+    """Latest copy received before ``cut`` and latest at or after it, per bar key, in one pass.
+
+    One ``groupBy`` on the bar key with two ``max_by`` whose ordering is NULL
+    outside their side of the cut: the landing table is scanned and shuffled
+    once, and the comparison needs no join.
+    """
+    values = F.struct(*[F.col(c) for c in BAR_VALUES])
+    arrival = F.struct(*[F.col(c) for c in order])
+    before = F.col("received_at") < cut
+    agg = landing.groupBy(*BAR_KEY).agg(
+        F.max_by(values, F.when(before, arrival)).alias("_s"),
+        F.max_by(values, F.when(~before, arrival)).alias("_n"),
+        F.bool_or(before).alias("in_stored"),
+        F.bool_or(~before).alias("in_new"),
+    )
+    return agg.select(
+        *BAR_KEY,
+        *[F.col("_s." + c).alias("s_" + c) for c in BAR_VALUES],
+        *[F.col("_n." + c).alias("n_" + c) for c in BAR_VALUES],
+        "in_stored", "in_new",
+    )
+
+
+def side(paired: DataFrame, prefix: str) -> DataFrame:
+    """One side (``s_`` stored or ``n_`` new) of a paired frame as plain bars."""
+    flag = "in_stored" if prefix == "s_" else "in_new"
+    return paired.where(F.col(flag)).select(*BAR_KEY, *[F.col(prefix + c).alias(c) for c in BAR_VALUES])
+
+
+def compare_stored_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Full outer join of stored and new bars on the key, values prefixed ``s_``/``n_``."""
+    return pair_stored_new(stored, new)
+
+
+def revisions_of(paired: DataFrame) -> DataFrame:
+    """Per series with a shared key: the earliest key whose values changed, all values and prices only."""
+    shared = paired.where(F.col("in_stored") & F.col("in_new"))
+    ts = F.col("timestamp")
+    return shared.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).cast("long").alias("shared_keys"),
+        F.min(F.when(any_differs(ALL_VALUES), ts)).alias("changed_from_all"),
+        F.min(F.when(any_differs(PRICE_VALUES), ts)).alias("changed_from_prices"),
+    )
+
+
 def detect_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Per series, the earliest shared key whose values changed: all values and prices only."""
     shared = _prefixed(stored, "s_").join(_prefixed(new, "n_"), list(BAR_KEY), "inner")
@@ -97,6 +147,17 @@ def upsert_bars(stored: DataFrame, new: DataFrame, start: Column | None = None,
     return out.select(*cols)
 
 
+def upsert_paired(paired: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
+    """Upsert from a paired frame: the new values where a new copy exists, else the stored ones."""
+    newer = F.col("in_new")
+    out = paired.select(*BAR_KEY, *[F.when(newer, F.col("n_" + c)).otherwise(F.col("s_" + c)).alias(c) for c in BAR_VALUES])
+    if start is not None:
+        out = out.where(F.col("timestamp") >= start)
+    if end is not None:
+        out = out.where(F.col("timestamp") < end)
+    return out
+
+
 def append_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Legacy append: new bars after each series' last stored bar; stored rows never change."""
     cols = [*BAR_KEY, *BAR_VALUES]
@@ -179,14 +240,18 @@ def request_status(requests: DataFrame, answered: DataFrame) -> DataFrame:
 
 
 def refresh_outcomes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Outcome per series with new rows after an overlap re-fetch.
+    """Outcome per series with new rows after an overlap re-fetch (see :func:`outcomes_of`)."""
+    return outcomes_of(pair_stored_new(stored, new))
+
+
+def outcomes_of(cmp: DataFrame) -> DataFrame:
+    """Outcome per series with new rows after an overlap re-fetch, from a paired frame.
 
     A revision is an adjusted series whose shared keys differ in price.  It
     triggers a backfill, so ``changed_from_utc`` is the series' first stored
     bar; otherwise it is the earlier of the first changed shared key (any
     value) and the first added key.
     """
-    cmp = compare_stored_new(stored, new)
     shared = F.col("in_stored") & F.col("in_new")
     added = F.col("in_new") & ~F.col("in_stored")
     ts = F.col("timestamp")
@@ -220,9 +285,12 @@ def apply_refresh(stored: DataFrame, new: DataFrame, feed: DataFrame, outcomes:
 
 def revision_impact(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Changed adjusted bars per series and the largest relative close change."""
-    shared = _prefixed(stored.where(F.col("data_type") == "adjusted"), "s_").join(
-        _prefixed(new.where(F.col("data_type") == "adjusted"), "n_"), list(BAR_KEY), "inner"
-    )
+    return impact_of(pair_stored_new(stored, new))
+
+
+def impact_of(paired: DataFrame) -> DataFrame:
+    """Changed adjusted bars per series and the largest relative close change, from a paired frame."""
+    shared = paired.where(F.col("in_stored") & F.col("in_new") & (F.col("data_type") == "adjusted"))
     changed = shared.where(any_differs(PRICE_VALUES))
     rel = F.when(
         F.col("s_close").isNotNull() & F.col("n_close").isNotNull() & (F.col("s_close") != 0),

@@ -17,15 +17,16 @@ from sessionbars.operators.landing import BAR_KEY, SERIES, bar_columns, latest_c
 from sessionbars.operators.maintenance import (
     added_keys,
     append_bars as append_operator,
-    detect_revisions as detect_operator,
     fetch_bars as fetch_operator,
     high_water_marks as marks_operator,
     incremental_filter as incremental_filter_operator,
     incremental_resample as incremental_resample_operator,
-    refresh_outcomes,
+    impact_of,
+    outcomes_of,
+    pair_at_cut,
     request_chunks as chunks_operator,
-    revision_impact as impact_operator,
-    upsert_bars as upsert_operator,
+    revisions_of,
+    upsert_paired,
 )
 from sessionbars.operators.profile import ordered_preview as preview_operator
 from sessionbars.plans.inputs import MINUTE_BARS, HALFHOUR_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
@@ -65,10 +66,20 @@ def collect_minute_bars(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return bar_columns(latest_copies(rows).drop("request_id", "row_no", "received_at"))
 
 
+def _paired(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
+    return pair_at_cut(landing(spark, data_dir, MINUTE_BARS), ts_lit(cut))
+
+
 def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
-    """Merge the refresh batch into the stored bars, new rows winning, trimmed to the window."""
-    stored, new = stored_and_new(spark, data_dir, cut)
-    return upsert_operator(stored, new, ts_lit(UPSERT_WINDOW[0]), ts_lit(UPSERT_WINDOW[1]))
+    """Merge the refresh batch into the stored bars, new rows winning, trimmed to the window.
+
+    Both sides come from one aggregate over the landing table, so the merge
+    needs no join; the window filter reaches the scan.
+    """
+    rows = landing(spark, data_dir, MINUTE_BARS).where(
+        (F.col("timestamp") >= ts_lit(UPSERT_WINDOW[0])) & (F.col("timestamp") < ts_lit(UPSERT_WINDOW[1]))
+    )
+    return upsert_paired(pair_at_cut(rows, ts_lit(cut)))
 
 
 def append_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
@@ -79,8 +90,7 @@ def append_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT)
 
 def detect_revisions(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Earliest re-fetched bar per series whose values differ from the stored ones."""
-    stored, new = stored_and_new(spark, data_dir, cut)
-    return detect_operator(stored, new)
+    return revisions_of(_paired(spark, data_dir, cut))
 
 
 def added_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
@@ -91,14 +101,12 @@ def added_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT)
 
 def refresh_with_revisions(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Outcome per refreshed series: revision flag, added rows and where changes start."""
-    stored, new = stored_and_new(spark, data_dir, cut)
-    return refresh_outcomes(stored, new)
+    return outcomes_of(_paired(spark, data_dir, cut))
 
 
 def revision_impact(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Changed adjusted bars per series and the largest relative close change."""
-    stored, new = stored_and_new(spark, data_dir, cut)
-    return impact_operator(stored, new)
+    return impact_of(_paired(spark, data_dir, cut))
 
 
 def _refresh_start_for(spark: SparkSession, data_dir: str, as_of: datetime):
