@@ -26,9 +26,11 @@ from sessionbars.operators.maintenance import (
     pair_at_cut,
     request_chunks as chunks_operator,
     revisions_of,
+    side,
     upsert_paired,
 )
 from sessionbars.operators.profile import ordered_preview as preview_operator
+from sessionbars.session import checkpoint_root
 from sessionbars.plans.inputs import MINUTE_BARS, HALFHOUR_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
 
 # The cut that separates stored copies from a refresh's copies.
@@ -70,6 +72,16 @@ def _paired(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
     return pair_at_cut(landing(spark, data_dir, MINUTE_BARS), ts_lit(cut))
 
 
+def _paired_once(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
+    """The paired table written once to the shared checkpoint folder.
+
+    Incremental plans read it four times (stored rows, their cut, current
+    rows, counts); the checkpoint runs the dedup once and cuts lineage.
+    """
+    checkpoint_root(spark)
+    return _paired(spark, data_dir, cut).checkpoint(eager=True)
+
+
 def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Merge the refresh batch into the stored bars, new rows winning, trimmed to the window.
 
@@ -146,16 +158,20 @@ def fetch_bars(spark: SparkSession, data_dir: str, start: datetime = FETCH_RANGE
 
 
 def incremental_filter(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
-    """Regular-session output updated from each series' last output session onwards."""
-    stored, _ = stored_and_new(spark, data_dir, cut)
-    out, _counts = incremental_filter_operator(stored, latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir))
+    """Regular-session output updated from each series' last output session onwards.
+
+    Stored and current copies are the two sides of one keyed aggregate,
+    checkpointed once.
+    """
+    paired = _paired_once(spark, data_dir, cut)
+    out, _counts = incremental_filter_operator(side(paired, "s_"), upsert_paired(paired), sessions(spark, data_dir))
     return out
 
 
 def incremental_resample(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Hourly bars updated from each series' last output session onwards."""
-    stored, _ = stored_and_new(spark, data_dir, cut)
-    out, _counts = incremental_resample_operator(stored, latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir))
+    paired = _paired_once(spark, data_dir, cut)
+    out, _counts = incremental_resample_operator(side(paired, "s_"), upsert_paired(paired), sessions(spark, data_dir))
     return out
 
 
