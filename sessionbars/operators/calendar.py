@@ -95,9 +95,16 @@ def regular_bars(bars: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ, kee
     return out
 
 
-def session_lookup(bars: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Each bar with its local date and that date's session open (NULL if none)."""
-    return tag_sessions(bars, sessions, tz).select("symbol", "data_type", "timestamp", "session_date", "market_open")
+def session_lookup(bars: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ, strict: bool = False) -> DataFrame:
+    """Each bar with its local date and that date's session open (NULL if none).
+
+    ``strict`` fails the job on a bar whose local date has no session.
+    """
+    out = tag_sessions(bars, sessions, tz).select("symbol", "data_type", "timestamp", "session_date", "market_open")
+    if strict:
+        fail = F.raise_error(F.concat(F.lit("no session on "), F.col("session_date").cast("string")))
+        out = out.withColumn("market_open", F.when(F.col("market_open").isNull(), fail.cast("timestamp")).otherwise(F.col("market_open")))
+    return out
 
 
 def regular_hours_flag(bars: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:

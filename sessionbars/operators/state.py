@@ -86,6 +86,22 @@ def inactive_symbols(
     return joined.select("symbol", "last_bar_utc", F.coalesce(skip, F.lit(False)).alias("skip"))
 
 
+def inactive_records(decisions: DataFrame, checks: DataFrame, as_of: Column) -> DataFrame:
+    """The inactive-symbol records after a run: skipped symbols with their last bar and check time.
+
+    A symbol whose deciding lookup says anything but inactive has no record;
+    a failed lookup keeps no record either, so the symbol is collected.
+    """
+    latest_check = (
+        checks.where(F.col("checked_at_utc") <= as_of)
+        .groupBy("symbol")
+        .agg(F.max_by(F.struct("checked_at_utc", "status"), F.struct("checked_at_utc", "check_id")).alias("c"))
+    )
+    return decisions.where("skip").join(latest_check, "symbol").select(
+        "symbol", F.lit("inactive").alias("status"), "last_bar_utc", F.col("c.checked_at_utc").alias("checked_at_utc")
+    )
+
+
 def replace_report_rows(previous: DataFrame, current: DataFrame, key: str = "symbol") -> DataFrame:
     """Previous rows whose key the current run did not recompute, plus all current rows."""
     replaced = current.select(key).distinct()

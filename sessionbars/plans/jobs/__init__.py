@@ -30,7 +30,7 @@ from sessionbars.operators.maintenance import (
 from sessionbars.operators.calendar import refresh_start as refresh_start_operator
 from sessionbars.operators.profile import dataset_summary, stage_row_counts
 from sessionbars.operators.quality import quality_snapshot, repair_windows
-from sessionbars.operators.state import inactive_symbols
+from sessionbars.operators.state import inactive_records, inactive_symbols
 from sessionbars.operators.universe import catalog_violations, stale_reviews
 from sessionbars.plans import bars as bar_plans
 from sessionbars.plans import profile as profile_plans
@@ -194,7 +194,9 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
                           + [T.StructField("month", T.DateType())])
     stored = read_bars(spark, f"{store}/bars", schema).drop("month")
     checks = read_table(spark, data_dir, "asset_status_checks")
-    skip = inactive_symbols(rows.select("symbol", "timestamp"), checks, ts_lit(as_of)).where("skip").select("symbol")
+    decisions = inactive_symbols(rows.select("symbol", "timestamp"), checks, ts_lit(as_of))
+    inactive_records(decisions, checks, ts_lit(as_of)).write.mode("overwrite").parquet(f"{store}/inactive")
+    skip = decisions.where("skip").select("symbol")
     series = rows.select(*SERIES).distinct().join(skip, "symbol", "left_anti")
     marks = high_water_marks(series, stored, window_start, ts_lit(end_row.refresh_start))
     requests = request_chunks(marks, end)

@@ -130,16 +130,19 @@ def run_daily_refresh(
     feed = latest(spark, data_dir, HALFHOUR_BARS)
     universe = feed.select(*SERIES).distinct()
     history = read_or_empty(spark, outcomes_path, OUTCOME_SCHEMA)
-    done = latest_outcome(history.where(F.col("storage_format") == storage_format)).where(
-        (F.col("status") == "success") & (F.col("target_session_utc") == target)
-    ).select(*SERIES)
-    pending = universe.join(done, list(SERIES), "left_anti")
-
     bar_schema = T.StructType(
         [f for f in build_bars(feed.limit(0), cal, LONG_TERM_WIDTHS, 30).schema.fields]
         + [T.StructField("month", T.DateType())]
     )
     stored_all = read_bars(spark, bars_path, bar_schema).drop("month")
+    # Done: the latest outcome is a success for this target and every width has stored bars.
+    complete = stored_all.groupBy(*SERIES).agg(F.count_distinct("bar_interval").alias("_widths")).where(
+        F.col("_widths") == len(LONG_TERM_WIDTHS)
+    ).select(*SERIES)
+    done = latest_outcome(history.where(F.col("storage_format") == storage_format)).where(
+        (F.col("status") == "success") & (F.col("target_session_utc") == target)
+    ).select(*SERIES).join(complete, list(SERIES), "left_semi")
+    pending = universe.join(done, list(SERIES), "left_anti")
     stored = stored_all.join(pending, list(SERIES), "left_semi")
     resume = long_term_resume(stored, pending, cal, start, ts_lit(t.refresh_start))
     tail = feed.join(resume, list(SERIES)).where(F.col("timestamp") >= F.col("resume_from")).drop("resume_from")
