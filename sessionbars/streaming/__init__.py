@@ -59,9 +59,7 @@ def merge_partitions(
     """
     schema = rows.schema
     if _exists(spark, path):
-        stored = read_or_empty(spark, path, schema).select(*schema.fieldNames())
-        touched = rows.select(*partitions).distinct()
-        stored = stored.join(touched, list(partitions), "left_semi")
+        stored = _touched(read_or_empty(spark, path, schema).select(*schema.fieldNames()), rows, partitions)
         out = merge(stored, rows).select(*schema.fieldNames())
         checkpoint_root(spark)
         out = out.checkpoint(eager=True)
@@ -75,6 +73,25 @@ def merge_partitions(
     )
 
 
+def _touched(stored: DataFrame, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Stored rows restricted to the partitions ``rows`` fall in.
+
+    A micro-batch spans a bounded set of (price type, month) partitions, so
+    their distinct values are brought to the driver and become a literal
+    partition filter that prunes the scan to those folders.
+    """
+    values = [tuple(r) for r in rows.select(*partitions).distinct().collect()]
+    if not values:
+        return stored.limit(0)
+    cond = F.lit(False)
+    for v in values:
+        term = F.lit(True)
+        for c, x in zip(partitions, v):
+            term = term & (F.col(c).isNull() if x is None else (F.col(c) == F.lit(x)))
+        cond = cond | term
+    return stored.where(cond)
+
+
 def _landing_rows(batch: DataFrame) -> DataFrame:
     latest = latest_copies(conform_bars(batch), keep_order_columns=True)
     return latest.withColumn("month", F.trunc("timestamp", "month"))
@@ -138,6 +155,23 @@ def _affected_days(rows: DataFrame, tz: str) -> DataFrame:
     return rows.select(*SERIES, local_date("timestamp", tz).alias("session_date")).distinct()
 
 
+def _days_in_landing(spark: SparkSession, table: str, days: DataFrame, tz: str) -> DataFrame:
+    """Stored latest copies of the touched series-days, reading only their partitions.
+
+    The months (UTC) a local day can fall in -- its own and the next day's --
+    and the price types are a short list per micro-batch; they become literal
+    partition filters, then a semi join keeps the touched series-days.
+    """
+    pairs = days.select(
+        F.trunc("session_date", "month").alias("a"), F.trunc(F.date_add("session_date", 1), "month").alias("b")
+    ).distinct().collect()
+    months = sorted({m for r in pairs for m in r})
+    types = sorted(r[0] for r in days.select("data_type").distinct().collect())
+    stored = spark.read.parquet(table).where(F.col("month").isin(months) & F.col("data_type").isin(types))
+    stored = stored.withColumn("session_date", local_date("timestamp", tz))
+    return stored.join(days, [*SERIES, "session_date"], "left_semi")
+
+
 def _replace_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
     days = rows.select(*SERIES, "session_date").distinct()
     return stored.join(days, [*SERIES, "session_date"], "left_anti").unionByName(rows)
@@ -160,8 +194,7 @@ def stream_hourly_bars(spark: SparkSession, source: str, root: str, schema: T.St
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = fold_landing(spark, batch, table)
         days = _affected_days(rows, tz)
-        stored = spark.read.parquet(table).withColumn("session_date", local_date("timestamp", tz))
-        current = stored.join(days, [*SERIES, "session_date"], "left_semi").drop("session_date")
+        current = _days_in_landing(spark, table, days, tz).drop("session_date")
         bars = resample_tagged(regular_bars(current, sessions, tz, keep_bounds=True), ["1hour"], 1)
         bars = bars.withColumn("session_date", local_date("timestamp", tz))
         # days that lost every bar still need their old rows removed
@@ -202,8 +235,7 @@ def stream_coverage_monitor(spark: SparkSession, source: str, root: str, schema:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = fold_landing(spark, batch, table)
         days = _affected_days(rows, tz)
-        stored = spark.read.parquet(table).withColumn("session_date", local_date("timestamp", tz))
-        current = stored.join(days, [*SERIES, "session_date"], "left_semi").drop("session_date")
+        current = _days_in_landing(spark, table, days, tz).drop("session_date")
         regular = regular_bars(current, bounds, tz, keep_bounds=True)
         counts = regular.groupBy(*SERIES, "session_date", "market_open", "market_close").agg(
             F.count_distinct("timestamp").cast("long").alias("observed")
