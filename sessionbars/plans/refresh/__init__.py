@@ -24,8 +24,9 @@ from sessionbars.operators.refresh import (
     validation_totals,
 )
 from sessionbars.operators.state import latest_outcome, run_failures, run_summary
-from sessionbars.plans.inputs import HALFHOUR_BARS, landing, latest, latest_days, sessions, stored_and_new, ts_lit, utc
-from sessionbars.session import ensure_utc, scratch_dir
+from sessionbars.operators.maintenance import pair_at_cut, side, upsert_paired
+from sessionbars.plans.inputs import HALFHOUR_BARS, landing, latest_days, sessions, ts_lit, utc
+from sessionbars.session import checkpoint_root, ensure_utc, scratch_dir
 from sessionbars.sources.sinks import publish_report, read_bars, read_or_empty, read_report, write_bars
 
 AS_OF = utc(2025, 8, 1)
@@ -85,17 +86,21 @@ def refresh_multi_interval(spark: SparkSession, data_dir: str, cut: datetime = R
     """Outcomes of refreshing stored long-term bars from the re-fetched thirty-minute tail.
 
     Stored bars are built from copies received before the cut; the tail is
-    what arrived after it, from each series' resume point.
+    what arrived after it, from each series' resume point.  Both sides come
+    from one keyed aggregate over the feed, checkpointed once because the
+    stored, tail and rebuilt bars all read it.
     """
     cal = sessions(spark, data_dir)
     t = _target(spark, data_dir, cut)
     start, end = ts_lit(t.window_start), ts_lit(t.market_close)
-    stored_src, new_src = stored_and_new(spark, data_dir, cut, HALFHOUR_BARS)
-    stored = build_bars(stored_src, cal, LONG_TERM_WIDTHS, 30, start, end)
+    checkpoint_root(spark)
+    paired = pair_at_cut(landing(spark, data_dir, HALFHOUR_BARS), ts_lit(cut)).checkpoint(eager=True)
+    stored = build_bars(side(paired, "s_"), cal, LONG_TERM_WIDTHS, 30, start, end)
+    new_src = side(paired, "n_")
     resume = long_term_resume(stored, new_src.select(*SERIES).distinct(), cal, start, ts_lit(t.refresh_start))
     tail = new_src.join(resume, list(SERIES)).where(F.col("timestamp") >= F.col("resume_from")).drop("resume_from")
     fetched = build_bars(tail, cal, LONG_TERM_WIDTHS, 30, start, end)
-    rebuilt = build_bars(latest(spark, data_dir, HALFHOUR_BARS), cal, LONG_TERM_WIDTHS, 30, start, end)
+    rebuilt = build_bars(upsert_paired(paired), cal, LONG_TERM_WIDTHS, 30, start, end)
     _, outcomes = refresh_operator(stored, fetched, rebuilt, start, end)
     return outcomes
 
@@ -127,7 +132,8 @@ def run_daily_refresh(
     report_date = t.session_date.isoformat()
     bars_path, outcomes_path, reports = f"{store}/bars", f"{store}/outcomes", f"{store}/reports"
 
-    feed = latest(spark, data_dir, HALFHOUR_BARS)
+    # The feed is read for the universe, the tail and the rebuild: materialise it once.
+    feed = latest_days(spark, data_dir, HALFHOUR_BARS).checkpoint(eager=True)
     universe = feed.select(*SERIES).distinct()
     history = read_or_empty(spark, outcomes_path, OUTCOME_SCHEMA)
     bar_schema = T.StructType(

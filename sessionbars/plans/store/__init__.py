@@ -31,7 +31,7 @@ from sessionbars.operators.maintenance import (
 )
 from sessionbars.operators.profile import ordered_preview as preview_operator
 from sessionbars.session import checkpoint_root
-from sessionbars.plans.inputs import MINUTE_BARS, HALFHOUR_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions, ts_lit, utc
 
 # The cut that separates stored copies from a refresh's copies.
 REFRESH_CUT = utc(2025, 7, 24)
@@ -96,8 +96,8 @@ def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT)
 
 def append_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Legacy update: append only bars after each series' last stored bar."""
-    stored, new = stored_and_new(spark, data_dir, cut)
-    return append_operator(stored, new)
+    paired = _paired_once(spark, data_dir, cut)
+    return append_operator(side(paired, "s_"), side(paired, "n_"))
 
 
 def detect_revisions(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
