@@ -229,6 +229,72 @@ def fetch_bars(feed: DataFrame, requests: DataFrame, chunk_days: int = 7) -> Dat
     return hit.select(*SERIES, "chunk_no", "timestamp", *BAR_VALUES)
 
 
+PROVIDER_SCHEMA = (
+    "symbol string, data_type string, chunk_no int, timestamp timestamp, open double, high double, low double, "
+    "close double, volume double, trade_count double, vwap double, status string, error string"
+)
+
+
+def fetch_from_provider(requests: DataFrame, provider, partitions: int | None = None) -> DataFrame:
+    """Call an external bar provider once per request chunk, spread over tasks.
+
+    ``provider(symbol, data_type, start, end)`` returns a pandas frame of bars
+    (``timestamp`` plus any of the value columns) or raises.  Each request
+    yields its bars with status ``success`` -- an empty answer is a success
+    with no bars but one status row -- or a single ``failed`` row carrying
+    the error.  This is the one place the engine runs per-request Python: a
+    network call Spark cannot express.  Arrow batches go through
+    ``mapInPandas``; requests are spread by series and chunk first.
+    """
+    import pandas as pd
+
+    value_cols = ["open", "high", "low", "close", "volume", "trade_count", "vwap"]
+    columns = ["symbol", "data_type", "chunk_no", "timestamp", *value_cols, "status", "error"]
+
+    def answer(batches):
+        for req in batches:
+            parts = []
+            for r in req.itertuples(index=False):
+                head = {"symbol": r.symbol, "data_type": r.data_type, "chunk_no": int(r.chunk_no)}
+                try:
+                    bars = provider(r.symbol, r.data_type, r.chunk_start, r.chunk_end)
+                except Exception as err:  # a failed request is reported, never treated as empty
+                    parts.append(pd.DataFrame([{**head, "status": "failed", "error": str(err)}]))
+                    continue
+                marker = pd.DataFrame([{**head, "status": "success"}])
+                if bars is not None and len(bars):
+                    got = bars.copy()
+                    for k, v in head.items():
+                        got[k] = v
+                    got["status"] = "success"
+                    parts.append(got)
+                else:
+                    parts.append(marker)
+            out = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=columns)
+            out = out.reindex(columns=columns)
+            stamps = pd.to_datetime(out["timestamp"], utc=True)
+            out["timestamp"] = stamps.dt.tz_convert("UTC").dt.tz_localize(None)
+            out["chunk_no"] = out["chunk_no"].astype("int32")
+            for c in value_cols:
+                out[c] = pd.to_numeric(out[c], errors="coerce").astype("float64")
+            for c in ("symbol", "data_type", "status", "error"):
+                out[c] = out[c].astype(object).where(out[c].notna(), None)
+            yield out
+
+    spread = requests.repartition(partitions, *SERIES, "chunk_no") if partitions else requests.repartition(*SERIES, "chunk_no")
+    return spread.select(*SERIES, "chunk_no", "chunk_start", "chunk_end").mapInPandas(answer, PROVIDER_SCHEMA)
+
+
+def keep_complete_fetches(answered: DataFrame) -> DataFrame:
+    """Bars of series whose every request succeeded: one failed chunk discards the series' fetch."""
+    failed = answered.where(F.col("status") == "failed").select(*SERIES).distinct()
+    return (
+        answered.where(F.col("timestamp").isNotNull())
+        .join(failed, list(SERIES), "left_anti")
+        .select(*SERIES, "chunk_no", "timestamp", *BAR_VALUES)
+    )
+
+
 def request_status(requests: DataFrame, answered: DataFrame) -> DataFrame:
     """One status row per request: bar count; an empty answer is still a success."""
     counts = answered.groupBy(*SERIES, "chunk_no").agg(F.count(F.lit(1)).cast("long").alias("bars"))

@@ -21,7 +21,9 @@ from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
 from sessionbars.operators.maintenance import (
     apply_refresh,
     fetch_bars,
+    fetch_from_provider,
     high_water_marks,
+    keep_complete_fetches,
     refresh_outcomes,
     request_chunks,
     request_status,
@@ -173,8 +175,13 @@ def quality_repair_job(spark: SparkSession, data_dir: str, cut: datetime = REFRE
 OUTCOME_COLUMNS = ("symbol", "data_type", "status", "adjustment_revision", "added_rows", "changed_from_utc")
 
 
-def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of: datetime = REFRESH_CUT) -> DataFrame:
-    """Collect one-minute bars into ``store`` from the provider feed; return this run's outcomes.
+def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of: datetime = REFRESH_CUT,
+                          provider=None) -> DataFrame:
+    """Collect one-minute bars into ``store``; return this run's outcomes.
+
+    Requests are answered from the stored provider feed, or by calling
+    ``provider(symbol, data_type, start, end)`` when given (a series with a
+    failed request keeps its stored bars and gets no outcome this run).
 
     Inactive symbols are skipped; each series resumes after its last stored
     bar (adjusted series re-fetch the ten-session overlap); the window is
@@ -184,13 +191,13 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     """
     cal = sessions(spark, data_dir)
     rows = landing(spark, data_dir, MINUTE_BARS)
-    provider = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")))
+    feed = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")))
     window_start = ts_lit(as_of) - F.expr("INTERVAL 3 YEARS")
     last = latest_completed_before(cal, ts_lit(as_of))
     end_row = last.join(refresh_start_operator(cal), "session_date").select("market_close", "refresh_start").first()
     end = ts_lit(end_row.market_close)
 
-    schema = T.StructType([f for f in provider.select(*BAR_KEY, *BAR_VALUES).schema.fields]
+    schema = T.StructType([f for f in feed.select(*BAR_KEY, *BAR_VALUES).schema.fields]
                           + [T.StructField("month", T.DateType())])
     stored = read_bars(spark, f"{store}/bars", schema).drop("month")
     checks = read_table(spark, data_dir, "asset_status_checks")
@@ -200,13 +207,29 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     series = rows.select(*SERIES).distinct().join(skip, "symbol", "left_anti")
     marks = high_water_marks(series, stored, window_start, ts_lit(end_row.refresh_start))
     requests = request_chunks(marks, end)
-    answered = fetch_bars(provider, requests)
-    request_status(requests, answered).write.mode("append").parquet(f"{store}/requests")
+    if provider is None:
+        answered = fetch_bars(feed, requests)
+        request_status(requests, answered).write.mode("append").parquet(f"{store}/requests")
+    else:
+        calls = fetch_from_provider(requests, provider).checkpoint(eager=True)  # call the provider once
+        calls.groupBy(*SERIES, "chunk_no").agg(
+            F.count("timestamp").cast("long").alias("bars"), F.max("status").alias("status"), F.max("error").alias("error")
+        ).write.mode("append").parquet(f"{store}/requests")
+        answered = keep_complete_fetches(calls)
     fetched = latest_copies(
         answered.select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")), BAR_KEY, ["_chunk"],
     )
     outcomes = refresh_outcomes(stored, fetched).checkpoint(eager=True)
-    merged = apply_refresh(stored, fetched, provider.where(F.col("timestamp") < end), outcomes, window_start, end)
+    history = feed.where(F.col("timestamp") < end)
+    if provider is not None:
+        # The backfill of revised series is a second provider pass over the whole window.
+        revised = outcomes.where(F.col("adjustment_revision")).select(*SERIES, window_start.alias("resume_from"))
+        backfill = fetch_from_provider(request_chunks(revised, end), provider).checkpoint(eager=True)
+        history = latest_copies(
+            keep_complete_fetches(backfill).select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")),
+            BAR_KEY, ["_chunk"],
+        )
+    merged = apply_refresh(stored, fetched, history, outcomes, window_start, end)
     merged = merged.checkpoint(eager=True)
     write_bars_sink(spark, merged, f"{store}/bars", partitions=("data_type", "month"),
                     series=SERIES, key=MINUTE_KEY)

@@ -58,3 +58,27 @@ def test_minute_collection_and_repair(spark, data_root):
     assert spark.read.parquet(f"{store}/requests").where("status = 'success'").count() > 0
     report = jobs.quality_repair_job(spark, data_dir).collect()
     assert all(r.missing_after <= r.missing_before for r in report)
+
+
+def test_collection_with_a_failing_provider(spark, data_root):
+    import pandas as pd
+
+    from sessionbars.operators.maintenance import fetch_from_provider, keep_complete_fetches, request_chunks
+
+    # A made-up provider: two bars per request, and a failure for one chunk of series B.
+    def provider(symbol, data_type, start, end):
+        if symbol == "B" and start.day == 8:
+            raise RuntimeError("made-up provider failure")
+        return pd.DataFrame({"timestamp": [start, start + pd.Timedelta(minutes=1)], "close": [1.0, 2.0]})
+
+    marks = spark.createDataFrame(
+        [("A", "raw", pd.Timestamp("2025-07-01").to_pydatetime()), ("B", "raw", pd.Timestamp("2025-07-01").to_pydatetime())],
+        "symbol string, data_type string, resume_from timestamp",
+    )
+    requests = request_chunks(marks, F.lit("2025-07-20 00:00:00").cast("timestamp"))
+    calls = fetch_from_provider(requests, provider, partitions=4)
+    status = {(r.symbol, r.chunk_no): r.status for r in calls.select("symbol", "chunk_no", "status").distinct().collect()}
+    assert status[("B", 1)] == "failed" and status[("A", 1)] == "success"
+    kept = keep_complete_fetches(calls)
+    assert {r.symbol for r in kept.select("symbol").distinct().collect()} == {"A"}
+    assert kept.count() == 6
