@@ -82,8 +82,8 @@ def feed_reconciliation(minute: DataFrame, halfhour: DataFrame, sessions: DataFr
     regular_min = regular_bars(minute, sessions, tz, keep_bounds=True)
     ts = F.col("timestamp")
     rebuilt = regular_min.select(
-        *SERIES, bucket_start(30 * 60_000_000).alias("bucket"), "timestamp", "close", "volume"
-    ).groupBy(*SERIES, "bucket").agg(
+        *SERIES, "session_date", bucket_start(30 * 60_000_000).alias("bucket"), "timestamp", "close", "volume"
+    ).groupBy(*SERIES, "session_date", "bucket").agg(
         F.max_by("close", F.when(F.col("close").isNotNull(), ts)).alias("rebuilt_close"),
         F.coalesce(F.sum("volume"), F.lit(0.0)).alias("rebuilt_volume"),
         F.count("close").alias("_closes"),

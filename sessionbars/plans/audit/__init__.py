@@ -72,7 +72,8 @@ def expected_bar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexpected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored thirty-minute bar times that are not grid instants."""
     tagged = tag_sessions(latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir))
-    return tagged.where(off_grid(30)).select("symbol", "data_type", "timestamp").distinct()
+    # Latest copies are unique per bar key, so no distinct is needed.
+    return tagged.where(off_grid(30)).select("symbol", "data_type", "timestamp")
 
 
 def invalid_ohlcv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
