@@ -21,8 +21,7 @@ def _strip(c):
 def read_fund_catalog(catalog: DataFrame, require_rows: bool = True) -> DataFrame:
     """All catalog columns as stored text (blanks and ``NA`` kept); only the ticker is normalised.
 
-    ``require_rows`` fails the job on an empty catalog.  The check is an
-    aggregate evaluated lazily with ``raise_error``, not a driver-side count.
+    ``require_rows`` fails the job on an empty catalog with a one-row probe.
     """
     missing = [c for c in CATALOG_COLUMNS if c not in catalog.columns]
     if missing:
