@@ -298,3 +298,45 @@ def test_report_row_replacement_and_retention(spark):
          ("latest", True, "A", "ok"), ("2024-07-31", False, "B", "ok")], schema)
     kept = {(r.report_folder, r.detailed, r.symbol) for r in report_retention(reports, F.lit(date(2025, 7, 31))).collect()}
     assert kept == {("2025-06-01", False, "A"), ("latest", True, "A"), ("2024-07-31", False, "B")}
+
+
+def test_repair_fills_a_gap_from_the_feed(spark, sessions):
+    from sessionbars.plans.jobs import repair_gaps
+
+    stored = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:32"])
+    feed = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:31", "2025-02-03 14:32"])
+    merged, report = repair_gaps(stored, feed, sessions, F.lit(ts("2025-02-01 00:00")).cast("timestamp"))
+    r = report.first()
+    assert (r.repair_windows, r.repaired_rows, r.first_repaired_utc) == (1, 1, ts("2025-02-03 14:31"))
+    assert (r.missing_before, r.missing_after, r.status_after) == (1, 0, "ok")
+    assert merged.count() == 3
+
+
+def test_incremental_filter_counts(spark, sessions):
+    from sessionbars.operators.maintenance import incremental_filter
+
+    stored = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:31"])
+    # the source adds a pre-open bar and the first bar of the next day
+    current = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:31", "2025-02-04 14:29", "2025-02-04 14:30"])
+    out, counts = incremental_filter(stored, current, sessions)
+    c = counts.first()
+    assert (c.candidate_rows, c.new_rows, c.total_rows) == (4, 3, 3)
+    assert sorted(r.timestamp for r in out.collect()) == [
+        ts("2025-02-03 14:30"), ts("2025-02-03 14:31"), ts("2025-02-04 14:30")]
+
+
+def test_daily_gaps_beside_a_weekend(spark, sessions):
+    # daily bars on Thursday and the next Tuesday: Friday and Monday are missing, each its own run
+    rows = close_only(spark, ["2025-02-06 14:30", "2025-02-11 14:30"])
+    cov = coverage_summary(rows, sessions, 1440).first()
+    assert (cov.expected_bars, cov.missing_bars, cov.missing_intervals) == (4, 2, 2)
+    runs = sorted(r.missing_start_utc for r in missing_runs(rows, sessions, 1440).collect())
+    assert runs == [ts("2025-02-07 14:30"), ts("2025-02-10 14:30")]
+
+
+def test_empty_inputs_give_empty_outputs(spark, sessions):
+    empty = spark.createDataFrame([], BAR)
+    assert coverage_summary(empty, sessions, 1).count() == 0
+    assert missing_runs(empty, sessions, 1).count() == 0
+    assert resample_ohlcv(empty, sessions, ["5min"]).count() == 0
+    assert structural_snapshot(empty).count() == 0
