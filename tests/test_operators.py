@@ -340,3 +340,45 @@ def test_empty_inputs_give_empty_outputs(spark, sessions):
     assert missing_runs(empty, sessions, 1).count() == 0
     assert resample_ohlcv(empty, sessions, ["5min"]).count() == 0
     assert structural_snapshot(empty).count() == 0
+
+
+def test_incremental_resample_counts(spark, sessions):
+    from sessionbars.operators.maintenance import incremental_resample
+
+    day1 = bars(spark, FIVE)
+    day2 = bars(spark, [(t.replace("2025-02-03", "2025-02-04"), *rest) for t, *rest in FIVE])
+    out, counts = incremental_resample(day1, day1.unionByName(day2), sessions, width="5min")
+    c = counts.first()
+    assert (c.candidate_rows, c.new_rows, c.total_rows) == (10, 2, 2)
+    assert sorted(r.timestamp for r in out.collect()) == [ts("2025-02-03 14:30"), ts("2025-02-04 14:30")]
+
+
+def test_inactive_symbols_skip_rule(spark):
+    from sessionbars.operators.state import inactive_symbols
+
+    last = spark.createDataFrame(
+        [("OLD", ts("2023-10-12 19:59")), ("QUIET", ts("2026-05-01 19:59")), ("LIVE", ts("2026-07-19 19:59"))],
+        "symbol string, timestamp timestamp",
+    )
+    checks = spark.createDataFrame(
+        [(1, "OLD", ts("2026-07-01 00:00"), " Inactive ", None),
+         (2, "QUIET", ts("2026-07-01 00:00"), "active", None),
+         (3, "LIVE", ts("2026-07-01 00:00"), "inactive", None)],
+        "check_id long, symbol string, checked_at_utc timestamp, status string, last_bar_utc timestamp",
+    )
+    got = {r.symbol: r.skip for r in inactive_symbols(last, checks, F.lit(ts("2026-07-20 00:00")).cast("timestamp")).collect()}
+    assert got == {"OLD": True, "QUIET": False, "LIVE": False}
+
+
+def test_index_list_falls_back_to_saved(spark):
+    from sessionbars.functions.guards import EmptyInputError
+    from sessionbars.operators.universe import choose_index_list, combined_universe
+
+    fresh = spark.createDataFrame([("MSFT",)], "symbol string")
+    saved = spark.createDataFrame([("MSFT",), ("AAPL",)], "symbol string")
+    chosen = choose_index_list(fresh, saved, minimum=2)
+    assert {r.index_source for r in chosen.collect()} == {"saved"}
+    funds = spark.createDataFrame([("SPY",)], "ticker string")
+    assert sorted(r.symbol for r in combined_universe(chosen, funds).collect()) == ["AAPL", "MSFT", "SPY"]
+    with pytest.raises(EmptyInputError):
+        choose_index_list(fresh, fresh, minimum=2)
