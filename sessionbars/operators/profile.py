@@ -126,7 +126,9 @@ def ordered_preview(bars: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` bars in key order (binary string order), numbered from 1.
 
     ``orderBy().limit()`` plans as a distributed top-k: each task keeps its
-    best ``n`` and only those reach the final merge.
+    best ``n`` and only those reach the final merge.  The merged top-k is a
+    single partition of ``n`` rows, so numbering it with an unpartitioned
+    window moves no data.
     """
     top = bars.orderBy(*BAR_KEY).limit(n)
     w = Window.orderBy(*BAR_KEY)
