@@ -382,3 +382,14 @@ def test_index_list_falls_back_to_saved(spark):
     assert sorted(r.symbol for r in combined_universe(chosen, funds).collect()) == ["AAPL", "MSFT", "SPY"]
     with pytest.raises(EmptyInputError):
         choose_index_list(fresh, fresh, minimum=2)
+
+
+def test_strict_session_lookup_fails_on_a_weekend(spark, sessions):
+    from sessionbars.operators.calendar import session_lookup
+
+    weekday = close_only(spark, ["2025-02-03 13:00"])
+    assert session_lookup(weekday, sessions, strict=True).first().market_open == ts("2025-02-03 14:30")
+    weekend = close_only(spark, ["2025-02-01 15:00"])
+    assert session_lookup(weekend, sessions).first().market_open is None
+    with pytest.raises(Exception, match="no session on 2025-02-01"):
+        session_lookup(weekend, sessions, strict=True).collect()

@@ -185,3 +185,8 @@ def test_membership_page_tables(spark):
     changes = sorted(extract_member_changes(pages).collect(), key=lambda r: r.row_index)
     assert [(r.row_index, r.change_date, r.added_ticker, r.removed_ticker, r.reason) for r in changes] == [
         (0, date(2025, 3, 24), "NEW", "OLD", "Rebalance"), (2, date(2024, 6, 8), None, "GONE2", "Acquired")]
+
+
+def test_strict_catalog_check_passes_a_clean_catalog(spark):
+    cat = read_fund_catalog(spark.createDataFrame([fund("PLAIN"), fund("OTHER")], CATALOG))
+    assert strict_catalog_check(catalog_violations(cat)).count() == 0
