@@ -103,15 +103,21 @@ def feed_reconciliation(minute: DataFrame, halfhour: DataFrame, sessions: DataFr
 def adjustment_factor_changes(bars: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Sessions where a symbol's raw/adjusted close ratio (median, 3 places) changes.
 
-    Regular raw bars are joined to the adjusted copy at the same instant; the
-    per-session median holds at most one session of ratios per group.  The
-    previous factor comes from a per-symbol window over session rows.
+    Raw and adjusted copies of each instant are pivoted side by side with one
+    conditional aggregate (no self-join); regular-session raw bars with both
+    closes positive give a ratio.  The per-session median holds at most one
+    session of ratios per group; the previous factor comes from a per-symbol
+    window over session rows.
     """
-    raw = regular_bars(bars.where(F.col("data_type") == "raw"), sessions, tz, keep_bounds=True).select(
-        "symbol", "timestamp", "session_date", F.col("close").alias("raw_close")
-    )
-    adj = bars.where(F.col("data_type") == "adjusted").select("symbol", "timestamp", F.col("close").alias("adj_close"))
-    pairs = raw.join(adj, ["symbol", "timestamp"]).where((F.col("raw_close") > 0) & (F.col("adj_close") > 0))
+    raw, adj = F.col("data_type") == "raw", F.col("data_type") == "adjusted"
+    pivot = bars.groupBy("symbol", "timestamp").agg(
+        F.max(F.when(raw, F.col("close"))).alias("raw_close"),
+        F.max(F.when(raw, F.col("volume"))).alias("volume"),
+        F.max(raw).alias("has_raw"),
+        F.max(F.when(adj, F.col("close"))).alias("adj_close"),
+    ).where(F.col("has_raw"))
+    regular = regular_bars(pivot, sessions, tz, keep_bounds=True)
+    pairs = regular.where((F.col("raw_close") > 0) & (F.col("adj_close") > 0))
     factors = pairs.groupBy("symbol", "session_date").agg(
         F.bround(F.median(F.col("raw_close") / F.col("adj_close")), 3).alias("factor")
     )

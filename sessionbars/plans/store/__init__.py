@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbars.functions.columns import spelling_file, spelling_provider, spelling_universe
+from sessionbars.functions.guards import attach_row
 from sessionbars.operators.calendar import latest_completed_before, refresh_start as refresh_start_operator
 from sessionbars.operators.landing import BAR_KEY, SERIES, bar_columns, latest_copies
 from sessionbars.operators.maintenance import (
     added_keys,
     append_bars as append_operator,
     fetch_bars as fetch_operator,
-    high_water_marks as marks_operator,
     incremental_filter as incremental_filter_operator,
     incremental_resample as incremental_resample_operator,
     impact_of,
@@ -129,23 +129,31 @@ def _refresh_start_for(spark: SparkSession, data_dir: str, as_of: datetime):
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_CUT) -> DataFrame:
-    """Where each series' next fetch resumes; adjusted series go back to the revision overlap."""
-    rows = landing(spark, data_dir, MINUTE_BARS).select(*BAR_KEY, "received_at")
-    series = rows.select(*SERIES).distinct()
-    stored = rows.where(F.col("received_at") < ts_lit(as_of))
+    """Where each series' next fetch resumes; adjusted series go back to the revision overlap.
+
+    One aggregate over the landing table gives every series and its last
+    stored bar (received before ``as_of``).
+    """
+    rows = landing(spark, data_dir, MINUTE_BARS)
+    per_series = rows.groupBy(*SERIES).agg(
+        F.max(F.when(F.col("received_at") < ts_lit(as_of), F.col("timestamp"))).alias("last_stored")
+    )
     window_start = ts_lit(as_of) - F.expr("INTERVAL 3 YEARS")
-    overlap = _refresh_start_for(spark, data_dir, as_of).withColumn("_k", F.lit(1))
-    marks = marks_operator(series.withColumn("_k", F.lit(1)).join(F.broadcast(overlap), "_k"), stored,
-                           window_start, F.col("refresh_start"))
-    return marks.select(*SERIES, "last_stored", "resume_from")
+    overlap = _refresh_start_for(spark, data_dir, as_of)
+    joined = attach_row(per_series, overlap)
+    resume = F.coalesce(F.col("last_stored") + F.expr("INTERVAL 1 MINUTE"), window_start)
+    adjusted = F.greatest(window_start, F.least(resume, F.col("refresh_start")))
+    return joined.select(
+        *SERIES, "last_stored",
+        F.when(F.col("data_type") == "adjusted", adjusted).otherwise(resume).alias("resume_from"),
+    )
 
 
 def request_chunks(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_CUT) -> DataFrame:
     """Seven-day request chunks from each series' resume point to the last completed close."""
     marks = high_water_marks(spark, data_dir, as_of)
     end = latest_completed_before(sessions(spark, data_dir), ts_lit(as_of)).select(F.col("market_close").alias("_end"))
-    joined = marks.withColumn("_k", F.lit(1)).join(F.broadcast(end.withColumn("_k", F.lit(1))), "_k")
-    return chunks_operator(joined, F.col("_end"))
+    return chunks_operator(attach_row(marks, end), F.col("_end"))
 
 
 def fetch_bars(spark: SparkSession, data_dir: str, start: datetime = FETCH_RANGE[0], end: datetime = FETCH_RANGE[1]) -> DataFrame:
