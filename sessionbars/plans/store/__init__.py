@@ -183,9 +183,18 @@ def incremental_resample(spark: SparkSession, data_dir: str, cut: datetime = REF
     return out
 
 
-def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first twenty stored bars in key order."""
-    return preview_operator(bar_columns(latest(spark, data_dir, MINUTE_BARS)))
+def ordered_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first twenty stored bars in key order.
+
+    The first ``n`` bars are the latest copies of the first ``n`` distinct bar
+    keys, so only those keys' copies are deduplicated: a distributed top-k over
+    distinct keys (made distinct map-side first) picks them, and the ``n`` keys
+    -- a bound known in advance -- are broadcast to select their copies.
+    """
+    rows = landing(spark, data_dir, MINUTE_BARS)
+    first_keys = rows.select(*BAR_KEY).distinct().orderBy(*BAR_KEY).limit(n)
+    copies = rows.join(F.broadcast(first_keys), list(BAR_KEY), "left_semi")
+    return preview_operator(bar_columns(latest_copies(copies).drop("request_id", "row_no", "received_at")), n)
 
 
 def symbol_notation(spark: SparkSession, data_dir: str) -> DataFrame:
