@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionbars.operators.audit import (
@@ -12,7 +14,6 @@ from sessionbars.operators.audit import (
     missing_runs,
     missing_slots,
     off_grid,
-    series_bounds,
 )
 from sessionbars.operators.calendar import regular_bars, tag_sessions
 from sessionbars.operators.quality import (
@@ -21,7 +22,7 @@ from sessionbars.operators.quality import (
     repair_windows as repair_operator,
     structural_snapshot as structural_operator,
 )
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, latest_days, sessions, ts_lit, utc
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, bar_keys, landing, latest, latest_days, sessions, ts_lit, utc
 
 # Gaps ending before this instant are not re-fetched by the repair job.
 REPAIR_LIMIT = utc(2025, 7, 1)
@@ -65,14 +66,16 @@ def count_missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_bar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expected thirty-minute slot between each series' first and last stored bar."""
-    bounds = series_bounds(latest(spark, data_dir, HALFHOUR_BARS))
+    # Only the first and last bar of each series matter: no dedup needed.
+    bounds = landing(spark, data_dir, HALFHOUR_BARS).groupBy("symbol", "data_type").agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+    )
     return expected_grid(bounds, sessions(spark, data_dir), 30)
 
 
 def unexpected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored thirty-minute bar times that are not grid instants."""
-    tagged = tag_sessions(latest_days(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir))
-    # Latest copies are unique per bar key, so no distinct is needed.
+    tagged = tag_sessions(bar_keys(spark, data_dir, HALFHOUR_BARS), sessions(spark, data_dir))
     return tagged.where(off_grid(30)).select("symbol", "data_type", "timestamp")
 
 

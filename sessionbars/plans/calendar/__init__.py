@@ -12,7 +12,7 @@ from sessionbars.operators.calendar import (
     retention_windows,
     session_lookup as session_lookup_operator,
 )
-from sessionbars.plans.inputs import MINUTE_BARS, latest, sessions
+from sessionbars.plans.inputs import MINUTE_BARS, bar_keys, sessions
 from sessionbars.session import read_table
 
 
@@ -42,9 +42,9 @@ def last_completed_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored minute bar with its New York date and that date's session open."""
-    return session_lookup_operator(latest(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir))
+    return session_lookup_operator(bar_keys(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir))
 
 
 def regular_hours_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored minute bar flagged as inside plain weekday market hours."""
-    return regular_hours_operator(latest(spark, data_dir, MINUTE_BARS))
+    return regular_hours_operator(bar_keys(spark, data_dir, MINUTE_BARS))

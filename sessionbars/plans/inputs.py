@@ -35,6 +35,16 @@ def latest(spark: SparkSession, data_dir: str, table: str = MINUTE_BARS, keep_or
     return latest_copies(landing(spark, data_dir, table), keep_order_columns=keep_order_columns)
 
 
+def bar_keys(spark: SparkSession, data_dir: str, table: str = MINUTE_BARS) -> DataFrame:
+    """Distinct bar keys: one row per latest copy, without its values.
+
+    For jobs that only look at which bars exist (profiles, grids, lookups),
+    a distinct over three columns -- made distinct in each task before the
+    shuffle -- replaces a full-row dedup.
+    """
+    return read_table(spark, data_dir, table).select("symbol", "data_type", "timestamp").distinct()
+
+
 def latest_days(spark: SparkSession, data_dir: str, table: str = MINUTE_BARS) -> DataFrame:
     """Latest copies laid out by series and New York day (adds ``session_date``)."""
     return latest_by_day(landing(spark, data_dir, table), DEFAULT_TZ)

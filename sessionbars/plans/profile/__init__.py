@@ -13,17 +13,17 @@ from sessionbars.operators.profile import (
     symbol_profile as profile_operator,
 )
 from sessionbars.operators.resample import session_vwap
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, latest_days, sessions
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, bar_keys, landing, latest, latest_days, sessions
 
 
 def symbol_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each stored thirty-minute series."""
-    return profile_operator(latest(spark, data_dir, HALFHOUR_BARS))
+    return profile_operator(bar_keys(spark, data_dir, HALFHOUR_BARS))
 
 
 def profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each stored one-minute series."""
-    return profile_operator(latest(spark, data_dir, MINUTE_BARS))
+    return profile_operator(bar_keys(spark, data_dir, MINUTE_BARS))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
