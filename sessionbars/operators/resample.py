@@ -59,6 +59,35 @@ def ohlcv_aggregates(input_minutes: int) -> list:
     ]
 
 
+def _states(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mergeable bucket states: first open and last close with their times, extremes, sums, counts."""
+    ts = F.col("timestamp")
+    both = F.col("vwap").isNotNull() & F.col("volume").isNotNull()
+    open_ts = F.when(F.col("open").isNotNull(), ts)
+    close_ts = F.when(F.col("close").isNotNull(), ts)
+    return rows.groupBy(*keys).agg(
+        F.min_by("open", open_ts).alias("open"), F.min(open_ts).alias("open_ts"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", close_ts).alias("close"), F.max(close_ts).alias("close_ts"),
+        F.sum("volume").alias("volume"), F.sum("trade_count").alias("trade_count"),
+        F.sum(F.when(both, F.col("vwap") * F.col("volume"))).alias("pv"),
+        F.sum(F.when(both, F.col("volume"))).alias("weight"),
+        F.count("close").alias("closes"),
+    )
+
+
+def _merge_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge bucket states into coarser buckets (same aggregate semantics)."""
+    return states.groupBy(*keys).agg(
+        F.min_by("open", "open_ts").alias("open"), F.min("open_ts").alias("open_ts"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "close_ts").alias("close"), F.max("close_ts").alias("close_ts"),
+        F.sum("volume").alias("volume"), F.sum("trade_count").alias("trade_count"),
+        F.sum("pv").alias("pv"), F.sum("weight").alias("weight"),
+        F.sum("closes").alias("closes"),
+    )
+
+
 def resample_tagged(
     tagged: DataFrame,
     widths: Sequence[str],
@@ -67,26 +96,54 @@ def resample_tagged(
 ) -> DataFrame:
     """Resample bars that already carry ``market_open`` into every width at once.
 
-    Buckets with no non-null close are dropped.
+    All widths are anchored at the session open, so when every width is a
+    multiple of the finest one, coarser buckets are unions of finest buckets:
+    the bars are aggregated once into finest-bucket states, and only those
+    states are exploded and merged into the coarser widths.  Otherwise every
+    bar is exploded into every width.  Buckets with no non-null close are
+    dropped at the end (a finer bucket without a close still adds its volume
+    to a coarser one).
     """
-    specs = F.array(*[
-        F.struct(F.lit(w).alias("bar_interval"), F.lit(WIDTH_MINUTES[w] * 60_000_000).alias("width_us"))
-        for w in widths
-    ])
-    exploded = tagged.select(
-        *series, "session_date", "timestamp", "market_open", "open", "high", "low", "close", "volume", "trade_count", "vwap",
-        F.explode(specs).alias("w"),
-    )
-    keyed = exploded.select(
-        "*", F.col("w.bar_interval").alias("bar_interval"),
-        bucket_start(F.col("w.width_us")).alias("bucket"),
-    )
-    # The session date is implied by the bucket; grouping by it as well lets
-    # input laid out by series and day aggregate without another shuffle.
-    agg = keyed.groupBy(*series, "session_date", "bar_interval", "bucket").agg(*ohlcv_aggregates(input_minutes))
-    return agg.where(F.col("source_minutes") > 0).select(
+    minutes = {w: WIDTH_MINUTES[w] for w in widths}
+    finest = min(minutes.values())
+    nested = all(m % finest == 0 for m in minutes.values())
+    base = tagged.select(*series, "session_date", "timestamp", "market_open",
+                         "open", "high", "low", "close", "volume", "trade_count", "vwap")
+    keys = [*series, "session_date", "bar_interval", "bucket"]
+    if nested and len(widths) > 1:
+        state_cols = ["open", "open_ts", "high", "low", "close", "close_ts", "volume", "trade_count", "pv", "weight", "closes"]
+        fine = base.select("*", bucket_start(finest * 60_000_000).alias("bucket"))
+        states = _states(fine, [*series, "session_date", "market_open", "bucket"])
+        specs = F.array(*[
+            F.struct(F.lit(w).alias("bar_interval"), F.lit(m * 60_000_000).alias("width_us"))
+            for w, m in minutes.items()
+        ])
+        exploded = states.select("*", F.explode(specs).alias("w")).select(
+            *series, "session_date",
+            F.col("w.bar_interval").alias("bar_interval"),
+            bucket_start(F.col("w.width_us"), "market_open", "bucket").alias("bucket"),
+            *state_cols,
+        )
+        agg = _merge_states(exploded, keys)
+    else:
+        specs = F.array(*[
+            F.struct(F.lit(w).alias("bar_interval"), F.lit(m * 60_000_000).alias("width_us"))
+            for w, m in minutes.items()
+        ])
+        exploded = base.select("*", F.explode(specs).alias("w"))
+        keyed = exploded.select(
+            "*", F.col("w.bar_interval").alias("bar_interval"),
+            bucket_start(F.col("w.width_us")).alias("bucket"),
+        )
+        agg = _states(keyed, keys)
+    both_weight = F.col("weight")
+    return agg.where(F.col("closes") > 0).select(
         *series, "bar_interval", F.col("bucket").alias("timestamp"),
-        "open", "high", "low", "close", "volume", "trade_count", "vwap", "source_minutes",
+        "open", "high", "low", "close",
+        F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
+        F.coalesce(F.col("trade_count"), F.lit(0.0)).alias("trade_count"),
+        F.try_divide(F.col("pv"), both_weight).alias("vwap"),
+        (F.col("closes") * F.lit(input_minutes)).cast("long").alias("source_minutes"),
     )
 
 
