@@ -46,10 +46,12 @@ LOWEST = np.iinfo(np.int64).min
 _NOTE = "_slice long, kind string, bucket long, doc_id long, data binary, more binary"
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of string starts that share an anchor: the anchor's place, first and last start, and 64 bits of its hash."""
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, step: int = 1 << 15) -> tuple[np.ndarray, ...]:
+    """Runs of string starts that share an anchor: the anchor's place, first and last start, and 64 bits of its hash.
+
+    Works on ``step`` bytes at a time, which stay in the processor's cache.
+    """
     found = []
-    step = 4 * SLICE_BYTES
     for a in range(0, max(0, len(data) - SPAN + 1), step):
         part = data[a : a + step + SPAN - 1].astype(np.uint64) + np.uint64(1)
         # Hashes of GRAM = 16 + 4 bytes, by doubling.
@@ -65,7 +67,7 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
         if rest := REACH + 1 - width:
             low = np.minimum(low[:-rest], low[rest:])
         at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        ends = offsets[(offsets > a) & (offsets < a + len(at) + SPAN)] - a
+        ends = offsets[slice(*np.searchsorted(offsets, (a + 1, a + len(at) + SPAN)))] - a
         edge = np.zeros(len(at) + 1, np.int32)
         np.add.at(edge, np.clip(ends - SPAN + 1, 0, len(at)), 1)
         np.add.at(edge, np.minimum(ends, len(at)), -1)
@@ -106,6 +108,20 @@ def earlier_windows(pieces: np.ndarray, low: np.ndarray, high: np.ndarray, first
     return found
 
 
+def earlier_windows_by_anchor(pieces: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarray, rows: int = 1 << 13) -> np.ndarray:
+    """The same for many rows: those with equal anchors go together, about ``rows`` at a time, which stay in the processor's cache."""
+    anchor = np.ascontiguousarray(pieces[:, REACH:SPAN]).view(np.uint32).astype(np.uint64)
+    key = mixed((anchor * (mixed(np.arange(1, anchor.shape[1] + 1, dtype=np.uint64)) | np.uint64(1))).sum(axis=1, dtype=np.uint64))
+    order = np.argsort(key)
+    new = np.flatnonzero(np.diff(key[order])) + 1
+    cuts = np.unique(np.r_[0, new[np.searchsorted(new, np.arange(rows, len(key), rows)).clip(max=len(new) - 1)] if len(new) else [], len(key)]).astype(np.int64)
+    found = np.zeros(len(key), np.uint32)
+    for a, b in zip(cuts, cuts[1:]):
+        own = order[a:b]
+        found[own] = earlier_windows(pieces[own], low[own], high[own], first[own])
+    return found
+
+
 class _Slice:
     """The documents of one slice by id, without copies of earlier documents, and what the buckets have said about them."""
 
@@ -224,7 +240,7 @@ def _answer(docs: DataFrame, finish, schema: T.StructType | str, common_slices:
         more = rows["more"].to_pylist()
         first = np.concatenate([np.frombuffer(x, np.int64, n) for x, n in zip(more, sizes)])
         columns = np.concatenate([np.frombuffer(x, np.uint8, 2 * n, 8 * n).reshape(-1, 2) for x, n in zip(more, sizes)])
-        found = np.split(earlier_windows(np.concatenate(pieces), columns[:, 0], columns[:, 1], first), np.cumsum(sizes)[:-1])
+        found = np.split(earlier_windows_by_anchor(np.concatenate(pieces), columns[:, 0], columns[:, 1], first), np.cumsum(sizes)[:-1])
         return pa.concat_tables([_notes(s, "earlier", [(b, x.tobytes(), None)]) for s, b, x in zip(rows["_slice"].to_pylist(), rows["bucket"].to_pylist(), found)])
 
     def close(key, left: pa.Table, right: pa.Table) -> pa.Table:
