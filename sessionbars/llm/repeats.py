@@ -218,12 +218,12 @@ def _answer(docs: DataFrame, finish, schema: T.StructType | str, common_slices:
 
     def shared(rows: pa.Table) -> pa.Table:
         marks = [np.frombuffer(x, np.uint64) for x in rows["data"].to_pylist()]
-        every, count = np.unique(np.concatenate(marks), return_counts=True)
-        several = np.unique(np.concatenate([m[np.frombuffer(x, bool)] for m, x in zip(marks, rows["more"].to_pylist())]))
-        common = every[count > common_slices]
-        elsewhere = np.union1d(every[count > 1], several)
-        own = [m[np.isin(m, elsewhere)] for m in marks]
-        tables = [_notes(s, "shared", [(b, m.tobytes(), m[np.isin(m, common)].tobytes())]) for s, b, m in zip(rows["_slice"].to_pylist(), rows["bucket"].to_pylist(), own) if len(m)]
+        several = np.frombuffer(b"".join(rows["more"].to_pylist()), bool)
+        _, which, count = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
+        elsewhere, common = count > 1, count > common_slices
+        elsewhere[which[several]] = True
+        parts = [(m, elsewhere[k], common[k]) for m, k in zip(marks, np.split(which, np.cumsum([len(m) for m in marks])[:-1]))]
+        tables = [_notes(s, "shared", [(b, m[known].tobytes(), m[often].tobytes())]) for s, b, (m, known, often) in zip(rows["_slice"].to_pylist(), rows["bucket"].to_pylist(), parts) if known.any()]
         return pa.concat_tables([_notes(0, "shared", []), *tables])
 
     def send(key, left: pa.Table, right: pa.Table) -> pa.Table:
