@@ -171,7 +171,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out()).select(F.col("doc_id").alias("_labelled"), F.col("quality").cast("int").alias("quality"))
     rows = max(usable.count(), 1)
     usable = usable.filter(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < min(1.0, most / rows) * (1 << 20))
-    texts = docs.join(F.broadcast(usable), docs["doc_id"] == usable["_labelled"]).select("text", "quality")  # bounded by ``most``
+    texts = docs.select("doc_id", "text").join(F.broadcast(usable), F.col("doc_id") == F.col("_labelled")).select("text", "quality")  # bounded by ``most``
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

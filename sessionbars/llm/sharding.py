@@ -58,7 +58,9 @@ def shuffled_into_shards(df: DataFrame, key: str, shards: int = SHARDS, seed: in
     Slots are gapless from 0 in each shard.  The same table, key and seed give
     the same result.  Rows with equal keys, null keys too, are dealt like any
     others; if they differ, which of them gets which place is left open.
+    Columns that are called ``shard`` or ``slot`` already are replaced.
     """
+    df = df.drop("shard", "slot")
     spark = df.sparkSession
     total = df.count()
     buckets = total // BUCKET_ROWS + 1
