@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionbars.functions.columns import BAR_VALUES
+from sessionbars.functions.guards import attach_row
 from sessionbars.functions.time import DEFAULT_TZ
 from sessionbars.operators.calendar import regular_bars, tag_sessions
 from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
@@ -90,11 +91,6 @@ def side(paired: DataFrame, prefix: str) -> DataFrame:
     return paired.where(F.col(flag)).select(*BAR_KEY, *[F.col(prefix + c).alias(c) for c in BAR_VALUES])
 
 
-def compare_stored_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Full outer join of stored and new bars on the key, values prefixed ``s_``/``n_``."""
-    return pair_stored_new(stored, new)
-
-
 def revisions_of(paired: DataFrame) -> DataFrame:
     """Per series with a shared key: the earliest key whose values changed, all values and prices only."""
     shared = paired.where(F.col("in_stored") & F.col("in_new"))
@@ -106,17 +102,6 @@ def revisions_of(paired: DataFrame) -> DataFrame:
     )
 
 
-def detect_revisions(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Per series, the earliest shared key whose values changed: all values and prices only."""
-    shared = _prefixed(stored, "s_").join(_prefixed(new, "n_"), list(BAR_KEY), "inner")
-    ts = F.col("timestamp")
-    return shared.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).cast("long").alias("shared_keys"),
-        F.min(F.when(any_differs(ALL_VALUES), ts)).alias("changed_from_all"),
-        F.min(F.when(any_differs(PRICE_VALUES), ts)).alias("changed_from_prices"),
-    )
-
-
 def added_keys(rows: DataFrame, cut: Column) -> DataFrame:
     """Per series: bar keys first received at or after ``cut`` and the earliest of them.
 
@@ -305,11 +290,6 @@ def request_status(requests: DataFrame, answered: DataFrame) -> DataFrame:
     )
 
 
-def refresh_outcomes(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Outcome per series with new rows after an overlap re-fetch (see :func:`outcomes_of`)."""
-    return outcomes_of(pair_stored_new(stored, new))
-
-
 def outcomes_of(cmp: DataFrame) -> DataFrame:
     """Outcome per series with new rows after an overlap re-fetch, from a paired frame.
 
@@ -349,11 +329,6 @@ def apply_refresh(stored: DataFrame, new: DataFrame, feed: DataFrame, outcomes:
     return upsert_bars(upsert_bars(stored, new), backfill, start, end)
 
 
-def revision_impact(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Changed adjusted bars per series and the largest relative close change."""
-    return impact_of(pair_stored_new(stored, new))
-
-
 def impact_of(paired: DataFrame) -> DataFrame:
     """Changed adjusted bars per series and the largest relative close change, from a paired frame."""
     shared = paired.where(F.col("in_stored") & F.col("in_new") & (F.col("data_type") == "adjusted"))
@@ -376,52 +351,52 @@ def _session_cuts(previous: DataFrame, sessions: DataFrame, tz: str) -> DataFram
     return tag_sessions(last, sessions, tz).select(*SERIES, F.col("market_open").alias("_cut"))
 
 
-def incremental_filter(stored: DataFrame, current: DataFrame, sessions: DataFrame, tz: str = DEFAULT_TZ):
-    """Keep previous regular output before each series' last output session; redo the rest.
+def _updated_rows(paired: DataFrame, previous: DataFrame, sessions: DataFrame, recompute_from: DataFrame | None, tz: str) -> DataFrame:
+    """Stored values before each series' cut, the latest ones from there on; ``_kept`` tells which.
 
-    Returns ``(output, counts)`` where counts has candidate rows (current
-    copies from the cut), new rows (regular ones among them) and total output.
-    Rows after the cut that are gone from the source disappear; rows before
-    it keep their stored values.
+    The cut is the open of the session of the last ``previous`` row, or of an
+    earlier ``changed_from_utc`` in ``recompute_from``.  Series without output
+    are redone in full.
     """
-    cols = [*BAR_KEY, *BAR_VALUES]
-    previous = regular_bars(stored, sessions, tz).select(*cols)
     cuts = _session_cuts(previous, sessions, tz)
-    kept = previous.join(cuts, list(SERIES), "left").where(
-        F.col("_cut").isNotNull() & (F.col("timestamp") < F.col("_cut"))
-    )
-    candidates = current.join(cuts, list(SERIES), "left").where(
-        F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
-    ).select(*cols)
-    redone = regular_bars(candidates, sessions, tz).select(*cols)
-    out = kept.select(*cols).unionByName(redone)
-    return out, _count_frame(candidates, redone, out)
-
-
-def _count_frame(candidates: DataFrame, redone: DataFrame, out: DataFrame) -> DataFrame:
-    one = F.lit(1)
-    a = candidates.agg(F.count(one).alias("candidate_rows")).withColumn("_k", one)
-    b = redone.agg(F.count(one).alias("new_rows")).withColumn("_k", one)
-    c = out.agg(F.count(one).alias("total_rows")).withColumn("_k", one)
-    return a.join(b, "_k").join(c, "_k").drop("_k")
-
-
-def incremental_resample(
-    stored: DataFrame, current: DataFrame, sessions: DataFrame, width: str = "1hour",
-    input_minutes: int = 1, tz: str = DEFAULT_TZ,
-):
+    if recompute_from is not None:
+        changed = tag_sessions(recompute_from.select(*SERIES, F.col("changed_from_utc").alias("timestamp")), sessions, tz)
+        changed = changed.groupBy(*SERIES).agg(F.min(F.coalesce("market_open", "timestamp")).alias("_from"))
+        cuts = cuts.join(changed, list(SERIES), "left").select(*SERIES, F.least("_cut", "_from").alias("_cut"))
+    rows = paired.join(cuts, list(SERIES), "left").withColumn("_kept", F.coalesce(F.col("timestamp") < F.col("_cut"), F.lit(False)))
+    newer = F.col("in_new") & ~F.col("_kept")
+    values = [F.when(newer, F.col("n_" + c)).otherwise(F.col("s_" + c)).alias(c) for c in BAR_VALUES]
+    return rows.where(~F.col("_kept") | F.col("in_stored")).select(*BAR_KEY, *values, "_kept")
+
+
+def _update_counts(rows: DataFrame, out: DataFrame) -> DataFrame:
+    """Rows looked at again, output rows made from them, and all output rows."""
+    looked_at = rows.agg(F.count_if(~F.col("_kept")).alias("candidate_rows"))
+    made = out.agg(F.count_if(~F.col("_kept")).alias("new_rows"), F.count(F.lit(1)).alias("total_rows"))
+    return attach_row(made, looked_at).select("candidate_rows", "new_rows", "total_rows")
+
+
+def incremental_filter(paired: DataFrame, sessions: DataFrame, recompute_from: DataFrame | None = None,
+                       tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
+    """Keep regular output before each series' last output session; redo the rest.
+
+    ``paired`` has stored and new copies side by side (:func:`pair_at_cut`).
+    ``recompute_from`` (symbol, data_type, changed_from_utc) moves a series'
+    start back to a revision.  Returns ``(output, counts)``.
+    """
+    rows = _updated_rows(paired, regular_bars(side(paired, "s_"), sessions, tz), sessions, recompute_from, tz)
+    out = regular_bars(rows, sessions, tz)
+    return out.drop("_kept"), _update_counts(rows, out)
+
+
+def incremental_resample(paired: DataFrame, sessions: DataFrame, width: str = "1hour", input_minutes: int = 1,
+                         recompute_from: DataFrame | None = None, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
     """Keep resampled bars before each series' last output session; re-aggregate from its open.
 
-    Returns ``(output, counts)`` like :func:`incremental_filter`.
+    Cuts are session opens, so no bucket holds rows from both sides and one
+    aggregate makes them all.  Otherwise like :func:`incremental_filter`.
     """
-    previous = resample_tagged(regular_bars(stored, sessions, tz, keep_bounds=True), [width], input_minutes)
-    cuts = _session_cuts(previous, sessions, tz)
-    kept = previous.join(cuts, list(SERIES), "left").where(
-        F.col("_cut").isNotNull() & (F.col("timestamp") < F.col("_cut"))
-    ).drop("_cut")
-    candidates = current.join(cuts, list(SERIES), "left").where(
-        F.col("_cut").isNull() | (F.col("timestamp") >= F.col("_cut"))
-    ).drop("_cut")
-    redone = resample_tagged(regular_bars(candidates, sessions, tz, keep_bounds=True), [width], input_minutes)
-    out = kept.unionByName(redone)
-    return out, _count_frame(candidates, redone, out)
+    previous = regular_bars(side(paired, "s_"), sessions, tz).where(F.col("close").isNotNull())  # those that make a bucket
+    rows = _updated_rows(paired, previous, sessions, recompute_from, tz)
+    out = resample_tagged(regular_bars(rows, sessions, tz, keep_bounds=True), [width], input_minutes, (*SERIES, "_kept"))
+    return out.drop("_kept"), _update_counts(rows, out)

@@ -99,10 +99,9 @@ def refresh_multi_interval(
         "_added",
     )
     revised = outcomes.where(F.col("adjustment_revision")).select(*SERIES)
-    kept = stored.join(fetched.select(*OUT_KEY), list(OUT_KEY), "left_anti").join(revised, list(SERIES), "left_anti")
-    tail = fetched.join(revised, list(SERIES), "left_anti")
-    rebuilt_part = rebuilt.join(revised, list(SERIES), "left_semi")
-    new_bars = kept.unionByName(tail).unionByName(rebuilt_part).where((ts >= window_start) & (ts < end))
+    newer = fetched.join(revised, list(SERIES), "left_anti").unionByName(rebuilt.join(revised, list(SERIES), "left_semi"))
+    kept = stored.join(newer.select(*OUT_KEY), list(OUT_KEY), "left_anti")
+    new_bars = kept.unionByName(newer).where((ts >= window_start) & (ts < end))
     added = new_bars.join(stored.select(*OUT_KEY), list(OUT_KEY), "left_anti").groupBy(*SERIES).agg(
         F.count(F.lit(1)).cast("long").alias("added_rows")
     )

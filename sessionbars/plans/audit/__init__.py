@@ -42,11 +42,6 @@ def coverage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage_operator(_regular(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), 1)
 
 
-def coverage_gap_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap list written beside the one-minute coverage summary: one row per missing run."""
-    return missing_runs(_regular(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), 1)
-
-
 def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive missing regular one-minute bars with their neighbours."""
     return missing_runs(_regular(spark, data_dir, MINUTE_BARS), sessions(spark, data_dir), 1)
@@ -101,7 +96,7 @@ def repair_windows(spark: SparkSession, data_dir: str, limit: datetime = REPAIR_
 
 
 __all__ = [
-    "count_missing_intervals", "coverage_audit_job", "coverage_gap_list", "coverage_summary",
+    "count_missing_intervals", "coverage_audit_job", "coverage_summary",
     "expected_bar_grid", "invalid_ohlcv_rows", "missing_bars", "missing_intervals",
     "quality_snapshot", "repair_windows", "structural_snapshot", "unexpected_bars",
 ]

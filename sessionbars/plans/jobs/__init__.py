@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionbars.functions.columns import BAR_VALUES
+from sessionbars.functions.guards import EmptyInputError
 from sessionbars.operators.audit import coverage_summary, missing_runs
 from sessionbars.operators.calendar import latest_completed_before, regular_bars
 from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
@@ -24,7 +25,8 @@ from sessionbars.operators.maintenance import (
     fetch_from_provider,
     high_water_marks,
     keep_complete_fetches,
-    refresh_outcomes,
+    outcomes_of,
+    pair_stored_new,
     request_chunks,
     request_status,
     upsert_bars,
@@ -172,41 +174,44 @@ def quality_repair_job(spark: SparkSession, data_dir: str, cut: datetime = REFRE
 
 # --- minute-bar collection --------------------------------------------------
 
-OUTCOME_COLUMNS = ("symbol", "data_type", "status", "adjustment_revision", "added_rows", "changed_from_utc")
-
-
 def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of: datetime = REFRESH_CUT,
                           provider=None) -> DataFrame:
     """Collect one-minute bars into ``store``; return this run's outcomes.
 
     Requests are answered from the stored provider feed, or by calling
     ``provider(symbol, data_type, start, end)`` when given (a series with a
-    failed request keeps its stored bars and gets no outcome this run).
-
-    Inactive symbols are skipped; each series resumes after its last stored
-    bar (adjusted series re-fetch the ten-session overlap); the window is
-    fetched in seven-day chunks; an adjusted price revision backfills the
-    series' whole history; stored bars are rewritten per price type and
-    month; one outcome per series is appended.
+    failed request, also in its backfill, keeps its stored bars and has the
+    outcome ``failed``).
+
+    Symbols with stored bars that are inactive by now are skipped; each series
+    resumes after its last stored bar (adjusted series re-fetch the ten-session
+    overlap); the window ends 15 minutes before the run and is fetched in
+    seven-day chunks; an adjusted price revision backfills the series' whole
+    history; stored bars are rewritten per price type and month.  Every series
+    gets one outcome, also if it was skipped or had no new bars.
     """
     cal = sessions(spark, data_dir)
     rows = landing(spark, data_dir, MINUTE_BARS)
     feed = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")))
     window_start = ts_lit(as_of) - F.expr("INTERVAL 3 YEARS")
     last = latest_completed_before(cal, ts_lit(as_of))
-    end_row = last.join(refresh_start_operator(cal), "session_date").select("market_close", "refresh_start").first()
-    end = ts_lit(end_row.market_close)
+    end_row = last.join(refresh_start_operator(cal), "session_date").select("refresh_start").first()
+    if end_row is None:
+        raise EmptyInputError("no completed session before the run time")
+    end = ts_lit(as_of) - F.expr("INTERVAL 15 MINUTES")
 
     schema = T.StructType([f for f in feed.select(*BAR_KEY, *BAR_VALUES).schema.fields]
                           + [T.StructField("month", T.DateType())])
     stored = read_bars(spark, f"{store}/bars", schema).drop("month")
     checks = read_table(spark, data_dir, "asset_status_checks")
-    decisions = inactive_symbols(rows.select("symbol", "timestamp"), checks, ts_lit(as_of))
+    decisions = inactive_symbols(stored.select("symbol", "timestamp"), checks, ts_lit(as_of))
     inactive_records(decisions, checks, ts_lit(as_of)).write.mode("overwrite").parquet(f"{store}/inactive")
     skip = decisions.where("skip").select("symbol")
-    series = rows.select(*SERIES).distinct().join(skip, "symbol", "left_anti")
+    every = rows.select(*SERIES).distinct()
+    series = every.join(skip, "symbol", "left_anti")
     marks = high_water_marks(series, stored, window_start, ts_lit(end_row.refresh_start))
     requests = request_chunks(marks, end)
+    failed = every.limit(0)
     if provider is None:
         answered = fetch_bars(feed, requests)
         request_status(requests, answered).write.mode("append").parquet(f"{store}/requests")
@@ -216,10 +221,11 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
             F.count("timestamp").cast("long").alias("bars"), F.max("status").alias("status"), F.max("error").alias("error")
         ).write.mode("append").parquet(f"{store}/requests")
         answered = keep_complete_fetches(calls)
+        failed = calls.where(F.col("status") == "failed").select(*SERIES).distinct()
     fetched = latest_copies(
         answered.select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")), BAR_KEY, ["_chunk"],
     )
-    outcomes = refresh_outcomes(stored, fetched).checkpoint(eager=True)
+    outcomes = outcomes_of(pair_stored_new(stored, fetched)).checkpoint(eager=True)
     history = feed.where(F.col("timestamp") < end)
     if provider is not None:
         # The backfill of revised series is a second provider pass over the whole window.
@@ -229,12 +235,26 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
             keep_complete_fetches(backfill).select(*BAR_KEY, *BAR_VALUES, F.col("chunk_no").alias("_chunk")),
             BAR_KEY, ["_chunk"],
         )
+        # Without its backfill a revised series would be half adjusted: save nothing of it.
+        incomplete = backfill.where(F.col("status") == "failed").select(*SERIES).distinct()
+        failed = failed.unionByName(incomplete).distinct()
+        fetched = fetched.join(incomplete, list(SERIES), "left_anti")
+        outcomes = outcomes.join(incomplete, list(SERIES), "left_anti")
     merged = apply_refresh(stored, fetched, history, outcomes, window_start, end)
     merged = merged.checkpoint(eager=True)
     write_bars_sink(spark, merged, f"{store}/bars", partitions=("data_type", "month"),
                     series=SERIES, key=MINUTE_KEY)
-    outcomes.withColumn("updated_at_utc", ts_lit(as_of)).write.mode("append").parquet(f"{store}/outcomes")
-    return outcomes
+    flags = every.join(skip.withColumn("inactive", F.lit(True)), "symbol", "left").join(
+        failed.withColumn("_failed", F.lit(True)), list(SERIES), "left"
+    )
+    result = flags.join(outcomes.drop("status"), list(SERIES), "left").select(
+        *SERIES, F.when(F.col("_failed"), "failed").otherwise("success").alias("status"),
+        F.coalesce("adjustment_revision", F.lit(False)).alias("adjustment_revision"),
+        F.coalesce("added_rows", F.lit(0)).cast("long").alias("added_rows"), "changed_from_utc",
+        F.coalesce("inactive", F.lit(False)).alias("inactive"),
+    ).checkpoint(eager=True)
+    result.withColumn("updated_at_utc", ts_lit(as_of)).write.mode("append").parquet(f"{store}/outcomes")
+    return result
 
 
 def collect_minute_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from sessionbars.operators.refresh import (
 from sessionbars.operators.state import latest_outcome, run_failures, run_summary
 from sessionbars.operators.maintenance import pair_at_cut, side, upsert_paired
 from sessionbars.plans.inputs import HALFHOUR_BARS, landing, latest_days, sessions, ts_lit, utc
-from sessionbars.session import checkpoint_root, ensure_utc, scratch_dir
+from sessionbars.session import ensure_utc, scratch_dir
 from sessionbars.sources.sinks import publish_report, read_bars, read_or_empty, read_report, write_bars
 
 AS_OF = utc(2025, 8, 1)
@@ -82,26 +82,25 @@ def validation_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return validation_operator(outputs, universe, sessions(spark, data_dir))
 
 
-def refresh_multi_interval(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
+def refresh_multi_interval(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT,
+                           as_of: datetime = AS_OF) -> DataFrame:
     """Outcomes of refreshing stored long-term bars from the re-fetched thirty-minute tail.
 
-    Stored bars are built from copies received before the cut; the tail is
-    what arrived after it, from each series' resume point.  Both sides come
-    from one keyed aggregate over the feed, checkpointed once because the
-    stored, tail and rebuilt bars all read it.
+    The store holds what a run at ``cut`` built from the copies received until
+    then.  The run at ``as_of`` rebuilds every bar from each series' resume
+    point on, from the latest copy of each thirty-minute bar whenever it
+    arrived, so a single late copy never stands for a whole day.
     """
     cal = sessions(spark, data_dir)
-    t = _target(spark, data_dir, cut)
-    start, end = ts_lit(t.window_start), ts_lit(t.market_close)
-    checkpoint_root(spark)
-    paired = pair_at_cut(landing(spark, data_dir, HALFHOUR_BARS), ts_lit(cut)).checkpoint(eager=True)
-    stored = build_bars(side(paired, "s_"), cal, LONG_TERM_WIDTHS, 30, start, end)
-    new_src = side(paired, "n_")
-    resume = long_term_resume(stored, new_src.select(*SERIES).distinct(), cal, start, ts_lit(t.refresh_start))
-    tail = new_src.join(resume, list(SERIES)).where(F.col("timestamp") >= F.col("resume_from")).drop("resume_from")
+    before, now = _target(spark, data_dir, cut), _target(spark, data_dir, as_of)
+    start, end = ts_lit(now.window_start), ts_lit(now.market_close)
+    paired = pair_at_cut(landing(spark, data_dir, HALFHOUR_BARS), ts_lit(cut))
+    stored = build_bars(side(paired, "s_"), cal, LONG_TERM_WIDTHS, 30, ts_lit(before.window_start), ts_lit(before.market_close))
+    source = upsert_paired(paired)
+    resume = long_term_resume(stored, source.select(*SERIES).distinct(), cal, start, ts_lit(now.refresh_start))
+    tail = source.join(resume, list(SERIES)).where(F.col("timestamp") >= F.col("resume_from")).drop("resume_from")
     fetched = build_bars(tail, cal, LONG_TERM_WIDTHS, 30, start, end)
-    rebuilt = build_bars(upsert_paired(paired), cal, LONG_TERM_WIDTHS, 30, start, end)
-    _, outcomes = refresh_operator(stored, fetched, rebuilt, start, end)
+    _, outcomes = refresh_operator(stored, fetched, build_bars(source, cal, LONG_TERM_WIDTHS, 30, start, end), start, end)
     return outcomes
 
 

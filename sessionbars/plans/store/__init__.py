@@ -30,7 +30,6 @@ from sessionbars.operators.maintenance import (
     upsert_paired,
 )
 from sessionbars.operators.profile import ordered_preview as preview_operator
-from sessionbars.session import checkpoint_root
 from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions, ts_lit, utc
 
 # The cut that separates stored copies from a refresh's copies.
@@ -72,16 +71,6 @@ def _paired(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
     return pair_at_cut(landing(spark, data_dir, MINUTE_BARS), ts_lit(cut))
 
 
-def _paired_once(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
-    """The paired table written once to the shared checkpoint folder.
-
-    Incremental plans read it four times (stored rows, their cut, current
-    rows, counts); the checkpoint runs the dedup once and cuts lineage.
-    """
-    checkpoint_root(spark)
-    return _paired(spark, data_dir, cut).checkpoint(eager=True)
-
-
 def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Merge the refresh batch into the stored bars, new rows winning, trimmed to the window.
 
@@ -96,7 +85,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT)
 
 def append_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Legacy update: append only bars after each series' last stored bar."""
-    paired = _paired_once(spark, data_dir, cut)
+    paired = _paired(spark, data_dir, cut)
     return append_operator(side(paired, "s_"), side(paired, "n_"))
 
 
@@ -166,21 +155,21 @@ def fetch_bars(spark: SparkSession, data_dir: str, start: datetime = FETCH_RANGE
 
 
 def incremental_filter(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
-    """Regular-session output updated from each series' last output session onwards.
-
-    Stored and current copies are the two sides of one keyed aggregate,
-    checkpointed once.
-    """
-    paired = _paired_once(spark, data_dir, cut)
-    out, _counts = incremental_filter_operator(side(paired, "s_"), upsert_paired(paired), sessions(spark, data_dir))
-    return out
+    """Regular-session output updated from each series' last output session onwards."""
+    return incremental_filter_operator(_paired(spark, data_dir, cut), sessions(spark, data_dir))[0]
 
 
 def incremental_resample(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Hourly bars updated from each series' last output session onwards."""
-    paired = _paired_once(spark, data_dir, cut)
-    out, _counts = incremental_resample_operator(side(paired, "s_"), upsert_paired(paired), sessions(spark, data_dir))
-    return out
+    return incremental_resample_operator(_paired(spark, data_dir, cut), sessions(spark, data_dir))[0]
+
+
+def incremental_update_counts(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
+    """For each incremental stage: rows looked at again, output rows made from them, all output rows."""
+    paired, cal = _paired(spark, data_dir, cut), sessions(spark, data_dir)
+    stages = {"filter": incremental_filter_operator(paired, cal)[1], "resample": incremental_resample_operator(paired, cal)[1]}
+    rows = [counts.select(F.lit(stage).alias("stage"), "*") for stage, counts in stages.items()]
+    return rows[0].unionByName(rows[1])
 
 
 def ordered_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

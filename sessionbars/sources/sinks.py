@@ -46,6 +46,31 @@ def bars_schema(bars: DataFrame) -> T.StructType:
     return T.StructType(fields + [T.StructField("month", T.DateType())])
 
 
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, touched: DataFrame, path: str, partitions: Sequence[str],
+                         layout: Sequence = (), order: Sequence[str] = ()) -> None:
+    """Write ``rows`` over the partitions they fall in, and empty those of ``touched`` that get none.
+
+    Spark's dynamic overwrite leaves a partition alone when no row falls in it,
+    so each of these is overwritten by its own path.  There is one for each
+    price type, width and month at most.
+    """
+    partitions = list(partitions)
+    emptied = touched.select(*partitions).distinct().subtract(rows.select(*partitions).distinct()).collect()
+    out = rows.repartition(*partitions, *layout)
+    (
+        (out.sortWithinPartitions(*order) if order else out)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    nothing = spark.createDataFrame([], rows.drop(*partitions).schema)
+    for row in emptied:
+        folder = "/".join(names.getPartitionPathString(c, None if row[c] is None else str(row[c])) for c in partitions)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def write_bars(
     spark: SparkSession,
     bars: DataFrame,
@@ -58,30 +83,24 @@ def write_bars(
 
     All stored rows of the written series are replaced; other series keep
     their rows.  Only partitions holding rows of the written series are
-    rewritten.  A partition left with no rows at all is not rewritten (Spark's
-    dynamic overwrite skips it), so readers apply their retention window as a
-    partition-pruned filter.  Writing the same input twice leaves the same
-    table.
+    rewritten, and emptied if no row is left.  Writing the same input twice
+    leaves the same table.
     """
     out = bars.withColumn("month", F.trunc("timestamp", "month"))
     schema = bars_schema(bars)
     series = list(series)
+    touched = out
     if _exists(spark, path):
         checkpoint_root(spark)
         stored = spark.read.schema(schema).parquet(path)
         written = out.select(*series).distinct()
         previous = stored.join(written, series, "left_semi")
-        touched = out.select(*partitions).unionByName(previous.select(*partitions)).distinct()
+        touched = out.select(*partitions).unionByName(previous.select(*partitions)).distinct().checkpoint(eager=True)
         keep = stored.join(touched, list(partitions), "left_semi").join(written, series, "left_anti")
         out = keep.unionByName(out.select(*schema.fieldNames())).checkpoint(eager=True)
-    (
-        out.repartition(*partitions, "symbol")
-        .sortWithinPartitions(*key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    else:
+        touched = spark.createDataFrame([], schema)
+    overwrite_partitions(spark, out, touched, path, partitions, ["symbol"], key)
 
 
 def read_bars(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -91,16 +110,10 @@ def read_bars(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 def publish_report(report: DataFrame, root: str, name: str, report_date: str, fmt: str = "parquet") -> None:
     """Publish a report as ``latest`` and under its session date; republishing replaces both copies."""
-    both = report.withColumn("report_folder", F.lit(LATEST)).unionByName(
-        report.withColumn("report_folder", F.lit(report_date))
-    )
-    (
-        both.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_folder")
-        .format(fmt)
-        .save(f"{root.rstrip('/')}/{name}")
-    )
+    report = report.persist()
+    for folder in (report_date, LATEST):  # by its own path, so that an empty report replaces a full one
+        report.write.mode("overwrite").format(fmt).save(f"{root.rstrip('/')}/{name}/report_folder={folder}")
+    report.unpersist()
 
 
 def read_report(spark: SparkSession, root: str, name: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

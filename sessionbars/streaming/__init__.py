@@ -26,7 +26,7 @@ from sessionbars.operators.calendar import regular_bars
 from sessionbars.operators.landing import ARRIVAL, BAR_KEY, SERIES, conform_bars, latest_copies
 from sessionbars.operators.resample import resample_tagged
 from sessionbars.session import checkpoint_root, ensure_utc
-from sessionbars.sources.sinks import read_or_empty
+from sessionbars.sources.sinks import overwrite_partitions, read_or_empty
 
 LANDING_PARTITIONS = ("data_type", "month")
 
@@ -65,12 +65,9 @@ def merge_partitions(
         out = out.checkpoint(eager=True)
     else:
         out = merge(spark.createDataFrame([], schema), rows).select(*schema.fieldNames())
-    (
-        out.repartition(*partitions).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    # A month of one price type is spread over tasks by symbol and day.
+    day = F.col("session_date") if "session_date" in schema.fieldNames() else F.to_date("timestamp")
+    overwrite_partitions(spark, out, rows, path, partitions, ["symbol", day])
 
 
 def _touched(stored: DataFrame, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
@@ -122,12 +119,18 @@ def run_stream(
     batch.
     """
     ensure_utc(spark)
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # several actions read it
+        on_batch(batch, batch_id)
+        batch.unpersist()
+
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(stream_path(source))
-        .writeStream.foreachBatch(on_batch)
+        .writeStream.foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

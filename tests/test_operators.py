@@ -18,7 +18,7 @@ from sessionbars.operators.calendar import (
     trading_sessions,
 )
 from sessionbars.operators.landing import latest_copies
-from sessionbars.operators.maintenance import detect_revisions, refresh_outcomes, request_chunks, upsert_bars
+from sessionbars.operators.maintenance import outcomes_of, pair_stored_new, request_chunks, revisions_of, upsert_bars
 from sessionbars.operators.profile import adjustment_factor_changes, approx_unique_bars
 from sessionbars.operators.quality import repair_windows, structural_snapshot
 from sessionbars.operators.resample import resample_ohlcv, resample_tagged
@@ -232,24 +232,24 @@ def test_upsert_new_wins_and_is_idempotent(spark):
 def test_revision_detection_and_tolerance(spark):
     stored, _ = _stored_new(spark)
     refreshed = stored.withColumn("close", F.lit(50.0))
-    r = detect_revisions(stored, refreshed).first()
+    r = revisions_of(pair_stored_new(stored, refreshed)).first()
     assert r.changed_from_all == ts("2025-01-02 14:30") and r.shared_keys == 2
     tiny = stored.withColumn("close", F.col("close") * (1 + 1e-12))
-    assert detect_revisions(stored, tiny).first().changed_from_all is None
+    assert revisions_of(pair_stored_new(stored, tiny)).first().changed_from_all is None
     big = stored.withColumn("close", F.col("close") * (1 + 1e-8))
-    assert detect_revisions(stored, big).first().changed_from_prices == ts("2025-01-02 14:30")
+    assert revisions_of(pair_stored_new(stored, big)).first().changed_from_prices == ts("2025-01-02 14:30")
     vol = stored.withColumn("volume", F.lit(5.0))
-    v = detect_revisions(stored, vol).first()
+    v = revisions_of(pair_stored_new(stored, vol)).first()
     assert v.changed_from_all == ts("2025-01-02 14:30") and v.changed_from_prices is None
     one_null = stored.withColumn("vwap", F.lit(None).cast("double"))
-    assert detect_revisions(stored, one_null).first().changed_from_prices == ts("2025-01-02 14:30")
+    assert revisions_of(pair_stored_new(stored, one_null)).first().changed_from_prices == ts("2025-01-02 14:30")
 
 
 def test_refresh_outcome_revision_and_added(spark):
     stored, new = _stored_new(spark)
-    out = refresh_outcomes(stored, new).first()
+    out = outcomes_of(pair_stored_new(stored, new)).first()
     assert out.adjustment_revision and out.changed_from_utc == ts("2025-01-02 14:30") and out.added_rows == 1
-    raw_out = refresh_outcomes(stored.withColumn("data_type", F.lit("raw")), new.withColumn("data_type", F.lit("raw"))).first()
+    raw_out = outcomes_of(pair_stored_new(stored.withColumn("data_type", F.lit("raw")), new.withColumn("data_type", F.lit("raw")))).first()
     assert not raw_out.adjustment_revision and raw_out.changed_from_utc == ts("2025-01-02 14:31")
 
 
@@ -318,7 +318,7 @@ def test_incremental_filter_counts(spark, sessions):
     stored = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:31"])
     # the source adds a pre-open bar and the first bar of the next day
     current = close_only(spark, ["2025-02-03 14:30", "2025-02-03 14:31", "2025-02-04 14:29", "2025-02-04 14:30"])
-    out, counts = incremental_filter(stored, current, sessions)
+    out, counts = incremental_filter(pair_stored_new(stored, current), sessions)
     c = counts.first()
     assert (c.candidate_rows, c.new_rows, c.total_rows) == (4, 3, 3)
     assert sorted(r.timestamp for r in out.collect()) == [
@@ -347,7 +347,7 @@ def test_incremental_resample_counts(spark, sessions):
 
     day1 = bars(spark, FIVE)
     day2 = bars(spark, [(t.replace("2025-02-03", "2025-02-04"), *rest) for t, *rest in FIVE])
-    out, counts = incremental_resample(day1, day1.unionByName(day2), sessions, width="5min")
+    out, counts = incremental_resample(pair_stored_new(day1, day1.unionByName(day2)), sessions, width="5min")
     c = counts.first()
     assert (c.candidate_rows, c.new_rows, c.total_rows) == (10, 2, 2)
     assert sorted(r.timestamp for r in out.collect()) == [ts("2025-02-03 14:30"), ts("2025-02-04 14:30")]
