@@ -6,7 +6,9 @@ BagMinHash signatures find candidates: each shingle starts Poisson processes
 over its discretised count, and each register of the signature keeps the
 earliest point that falls to it.  Two signatures agree in a register with the
 texts' similarity as probability.  Runs of registers are hashed into bands;
-texts that share a band are compared in full.
+texts that share a band are compared in full.  In a crowded band all are first
+compared with two central texts, which settles most groups of copies; after
+that only texts that still belong to different classes are compared.
 """
 
 from __future__ import annotations
@@ -25,8 +27,13 @@ from sessionbars.session import read_table
 #: A pair with a similarity of 0.8 misses every band with a probability of 3 in 100,000.
 BANDS, ROWS = 26, 5
 SIMILARITY = 0.8
-#: In bands with more texts than this, each is compared with two central ones and not with every other.
+#: In bands with more texts than this, each is first compared with two central ones.
 SMALL_BAND = 8
+#: What is left to compare in a crowded band is shared out in parts of about so many texts.
+PART = 512
+#: Signatures of texts that are similar enough agree in a share of registers this far below the similarity
+#: with a probability of about 3 in 100,000, as that of missing every band.
+LEEWAY = 0.14
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -77,10 +84,12 @@ def band_keys(found: np.ndarray, rows: int = ROWS) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         text, shingle, count = shingle_bags(*text_bytes(batch["text"]))
-        keys = band_keys(signatures(text, shingle, count, len(batch)))
+        found = signatures(text, shingle, count, len(batch))
+        keys = band_keys(found)
         size = np.where(np.isin(np.arange(len(batch)), text), keys.shape[1], 0)
         bands = pa.ListArray.from_arrays(np.r_[0, np.cumsum(size)].astype(np.int32), keys[size > 0].ravel())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], bands], ["doc_id", "content", "bands"])
+        sketch = pa.array([row.tobytes() for row in (mixed(found.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], sketch, bands], ["doc_id", "content", "sketch", "bands"])
 
 
 def _similar(threshold: float):
@@ -96,11 +105,24 @@ def _similar(threshold: float):
     return keep
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare, from rows (band, id)."""
+def _promising(threshold: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (text_bytes(batch[c])[0].reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= threshold - LEEWAY))
+
+    return keep
+
+
+def _crowding(bands: DataFrame) -> DataFrame:
+    """The rows (band, id) of bands with several texts, with their number and two central texts of the band."""
     centre = F.min_by("id", F.xxhash64("id"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first"), centre.alias("centre")).filter("n > 1")
-    members = bands.join(shared, "band")
+    return bands.join(shared, "band")
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b): all of small bands, and those with a central text of crowded ones."""
     few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
     pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b").distinct()
     many = members.filter(F.col("n") > SMALL_BAND).groupBy("id").agg(F.array_union(F.collect_set("first"), F.collect_set("centre")).alias("with"))
@@ -108,6 +130,25 @@ def _candidates(bands: DataFrame) -> DataFrame:
     return pairs.union(stars.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
+def _open_pairs(crowded: DataFrame, classes: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in a crowded band that are in different classes so far and whose signatures agree well."""
+    known = crowded.join(classes, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("class"))
+    unsettled = known.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).filter("_low < _high").select("band")
+    rows = known.join(unsettled, "band").join(sketches, "id")
+    parts = F.floor(F.col("n") / PART).cast("int")
+    side = lambda end, part: rows.select("band", part.alias("part"), F.col("id").alias(end), F.col("class").alias(f"class_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+    every, one = F.explode(F.sequence(F.lit(0), parts)), F.pmod(F.xxhash64("id"), parts + 1).cast("int")
+    pairs = side("a", every).join(side("b", one), ["band", "part"]).filter("class_a < class_b")
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_promising(threshold), "a long, b long").distinct()
+
+
+def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose texts are similar enough."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each row; class_id is the smallest doc_id of all that are linked, directly or through others.
 
@@ -117,14 +158,15 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     Rows without an id take no part in classes: their class_id is null.
     """
     text = F.coalesce("text", F.lit(""))
-    signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, bands array<long>"), "signatures")
+    signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, sketch binary, bands array<long>"), "signatures")
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("id"))
     originals = signed.withColumnRenamed("doc_id", "id").join(firsts, ["content", "id"]).select("id", F.explode("bands").alias("band")).distinct()
-    pairs = saved(_candidates(originals), "near-copy-candidates")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    links = both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
-    classes = firsts.join(components(links), "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
+    members = saved(_crowding(originals), "shared-bands")
+    links = saved(_links(docs, saved(_first_pairs(members), "near-copy-candidates"), threshold), "near-copy-links")
+    sketches = signed.join(firsts, [signed["content"] == firsts["content"], signed["doc_id"] == firsts["id"]]).select("id", "sketch").dropDuplicates(["id"])
+    rest = saved(_open_pairs(members.filter(F.col("n") > SMALL_BAND), components(links), sketches, threshold), "open-candidates")
+    linked = components(links.union(saved(_links(docs, rest, threshold), "open-links")))
+    classes = firsts.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "content").join(classes, "content").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
 

@@ -78,6 +78,11 @@ def test_near_copies_match_brute_force(spark, odd_texts):
         words = odd_texts[0].split()
         words[4 * k] = f"other{k}"
         texts.append(" ".join(words))
+    for k in range(50):  # pairs of near copies on a common ground that alone doesn't link them
+        words = prose(120, 7).split()
+        words[2 * (k // 2) + 5] = words[2 * (k // 2) + 60] = f"pair{k // 2}"
+        words[0] = f"own{k}"
+        texts.append(" ".join(words))
     found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(documents(spark, texts)).collect()}
     parent = list(range(len(texts)))
 
