@@ -6,9 +6,14 @@ BagMinHash signatures find candidates: each shingle starts Poisson processes
 over its discretised count, and each register of the signature keeps the
 earliest point that falls to it.  Two signatures agree in a register with the
 texts' similarity as probability.  Runs of registers are hashed into bands;
-texts that share a band are compared in full.  In a crowded band all are first
-compared with two central texts, which settles most groups of copies; after
-that only texts that still belong to different classes are compared.
+texts that share a band are compared in full.
+
+In crowded bands the shingles that no other text of such bands has set an exact
+limit to what a text can share with any other; texts and pairs that it rules out
+are left out.  All others are first compared with two central texts, one of them
+with the fewest shingles of its own, as the source of many copies has.  Classes
+that are still apart are then compared by their most promising pair, and only
+those that this leaves apart pair by pair.
 """
 
 from __future__ import annotations
@@ -31,9 +36,11 @@ SIMILARITY = 0.8
 SMALL_BAND = 8
 #: What is left to compare in a crowded band is shared out in parts of about so many texts.
 PART = 512
-#: Signatures of texts that are similar enough agree in a share of registers this far below the similarity
-#: with a probability of about 3 in 100,000, as that of missing every band.
-LEEWAY = 0.14
+#: Registers of the longer signatures that texts in crowded bands get.
+LONG = 1040
+#: Long signatures of texts that are similar enough agree in a share of registers this far below the similarity
+#: with a probability of about 1 in 100,000, less than that of missing every band.
+LEEWAY = 0.055
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -88,8 +95,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = band_keys(found)
         size = np.where(np.isin(np.arange(len(batch)), text), keys.shape[1], 0)
         bands = pa.ListArray.from_arrays(np.r_[0, np.cumsum(size)].astype(np.int32), keys[size > 0].ravel())
-        sketch = pa.array([row.tobytes() for row in (mixed(found.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], sketch, bands], ["doc_id", "content", "sketch", "bands"])
+        shingles = pa.array(np.bincount(text, count, len(batch)).astype(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["content"], shingles, bands], ["doc_id", "content", "shingles", "bands"])
 
 
 def _similar(threshold: float):
@@ -109,37 +116,75 @@ def _promising(threshold: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (text_bytes(batch[c])[0].reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= threshold - LEEWAY))
+            agreement = (a == b).mean(axis=1)
+            pairs = batch.select(["a", "b", "class_a", "class_b"]).append_column("agreement", pa.array(agreement))
+            yield pairs.filter(pa.array(agreement >= threshold - LEEWAY))
 
     return keep
 
 
-def _crowding(bands: DataFrame) -> DataFrame:
-    """The rows (band, id) of bands with several texts, with their number and two central texts of the band."""
-    centre = F.min_by("id", F.xxhash64("id"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first"), centre.alias("centre")).filter("n > 1")
-    return bands.join(shared, "band")
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        text, shingle, count = shingle_bags(*text_bytes(batch["text"]))
+        yield pa.RecordBatch.from_arrays([batch["content"].take(pa.array(text)), pa.array(shingle.astype(np.int64)), pa.array(count)], ["content", "shingle", "count"])
+
+
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        found = signatures(*shingle_bags(*text_bytes(batch["text"])), len(batch), LONG)
+        bytes_ = (mixed(found.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
+        yield batch.select(["id", "content", "shingles", "shared"]).append_column("sketch", pa.array([row.tobytes() for row in bytes_], pa.binary()))
 
 
-def _first_pairs(members: DataFrame) -> DataFrame:
+def _sharing(docs: DataFrame, crowded: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """(id, shingles, shared, sketch) of the texts in crowded bands that share enough shingles with others to have a near copy there.
+
+    ``shared`` counts the shingles that occur in any other text of these bands.
+    """
+    ids = crowded.select("id").distinct()
+    content = F.xxhash64(F.unhex(F.md5("text")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id").select(content.alias("content"), "text")
+    single = texts.mapInArrow(_shingles, "content long, shingle long, count long").groupBy("shingle").agg(F.count("*").alias("texts"), F.min("content").alias("content"), F.sum("count").alias("count")).filter("texts = 1")
+    own = single.groupBy("content").agg(F.sum("count").alias("own"))
+    rows = signed.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("content"), "shingles").join(ids, "id").distinct()
+    shared = F.col("shingles") - F.coalesce("own", F.lit(0))
+    rows = rows.join(own, "content", "left").withColumn("shared", shared).filter(F.col("shared") >= threshold * F.col("shingles"))
+    sketched = rows.join(texts, "content").select("id", "content", "shingles", "shared", "text").mapInArrow(_sketched, "id long, content long, shingles long, shared long, sketch binary")
+    return sketched.dropDuplicates(["id", "content"]).drop("content")
+
+
+def _first_pairs(members: DataFrame, sharing: DataFrame) -> DataFrame:
     """Pairs (a, b): all of small bands, and those with a central text of crowded ones."""
     few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
     pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b").distinct()
-    many = members.filter(F.col("n") > SMALL_BAND).groupBy("id").agg(F.array_union(F.collect_set("first"), F.collect_set("centre")).alias("with"))
-    stars = many.select(F.col("id").alias("a"), F.explode("with").alias("b")).filter("a <> b")
+    many = members.filter(F.col("n") > SMALL_BAND).join(sharing.select("id", (1 - F.col("shared") / F.col("shingles")).alias("own")), "id")
+    centres = many.groupBy("band").agg(F.min_by("id", F.struct("own", "id")).alias("source"), F.min_by("id", F.xxhash64("id")).alias("centre"))
+    stars = many.join(centres, "band").groupBy("id").agg(F.array_union(F.collect_set("source"), F.collect_set("centre")).alias("with"))
+    stars = stars.select(F.col("id").alias("a"), F.explode("with").alias("b")).filter("a <> b")
     return pairs.union(stars.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
-def _open_pairs(crowded: DataFrame, classes: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of texts in a crowded band that are in different classes so far and whose signatures agree well."""
-    known = crowded.join(classes, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("class"))
+def _open_pairs(crowded: DataFrame, classes: DataFrame, sharing: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in a crowded band that are in different classes so far, can share enough and whose signatures agree well."""
+    known = crowded.join(sharing, "id").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
     unsettled = known.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).filter("_low < _high").select("band")
-    rows = known.join(unsettled, "band").join(sketches, "id")
+    rows = known.join(unsettled, "band")
     parts = F.floor(F.col("n") / PART).cast("int")
-    side = lambda end, part: rows.select("band", part.alias("part"), F.col("id").alias(end), F.col("class").alias(f"class_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+    side = lambda end, part: rows.select("band", part.alias("part"), *(F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "shingles", "shared", "sketch")))
     every, one = F.explode(F.sequence(F.lit(0), parts)), F.pmod(F.xxhash64("id"), parts + 1).cast("int")
-    pairs = side("a", every).join(side("b", one), ["band", "part"]).filter("class_a < class_b")
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_promising(threshold), "a long, b long").distinct()
+    most = F.least("shared_a", "shared_b")
+    possible = most >= threshold * (F.col("shingles_a") + F.col("shingles_b") - most)
+    pairs = side("a", every).join(side("b", one), ["band", "part"]).filter(F.expr("class_a < class_b") & possible)
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b", "sketch_a", "sketch_b")
+    return pairs.mapInArrow(_promising(threshold), "a long, b long, class_a long, class_b long, agreement double").distinct()
+
+
+def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose classes have not become one."""
+    for end in ("class_a", "class_b"):
+        now = classes.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
+        pairs = pairs.join(now, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
+    return pairs.filter("_class_a <> _class_b").select("a", "b")
 
 
 def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -158,14 +203,19 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     Rows without an id take no part in classes: their class_id is null.
     """
     text = F.coalesce("text", F.lit(""))
-    signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, sketch binary, bands array<long>"), "signatures")
+    signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, shingles long, bands array<long>"), "signatures")
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("id"))
     originals = signed.withColumnRenamed("doc_id", "id").join(firsts, ["content", "id"]).select("id", F.explode("bands").alias("band")).distinct()
-    members = saved(_crowding(originals), "shared-bands")
-    links = saved(_links(docs, saved(_first_pairs(members), "near-copy-candidates"), threshold), "near-copy-links")
-    sketches = signed.join(firsts, [signed["content"] == firsts["content"], signed["doc_id"] == firsts["id"]]).select("id", "sketch").dropDuplicates(["id"])
-    rest = saved(_open_pairs(members.filter(F.col("n") > SMALL_BAND), components(links), sketches, threshold), "open-candidates")
-    linked = components(links.union(saved(_links(docs, rest, threshold), "open-links")))
+    crowding = originals.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = saved(originals.join(crowding, "band"), "shared-bands")
+    crowded = members.filter(F.col("n") > SMALL_BAND)
+    sharing = saved(_sharing(docs, crowded, signed, threshold), "sharing-texts")
+    links = saved(_links(docs, saved(_first_pairs(members, sharing), "near-copy-candidates"), threshold), "near-copy-links")
+    apart = saved(_open_pairs(crowded, components(links), sharing, threshold), "open-candidates")
+    best = apart.groupBy("class_a", "class_b").agg(F.max_by(F.struct("a", "b"), F.struct("agreement", "a", "b")).alias("pair")).select("pair.*")
+    links = links.union(saved(_links(docs, best, threshold), "best-links"))
+    rest = saved(_still_apart(apart, components(links)), "last-candidates")
+    linked = components(links.union(saved(_links(docs, rest, threshold), "last-links")))
     classes = firsts.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "content").join(classes, "content").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
