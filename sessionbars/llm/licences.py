@@ -1,11 +1,11 @@
-"""Find paragraphs that state a licence, and which family it is.
-
-A logistic regression over hashed word n-grams reads every paragraph.  It is
-trained here, on notices in their usual wordings with words dropped, changed
-and put around them, against paragraphs of the corpus itself.  Those are the
-``none`` class, so that its probabilities are calibrated to ordinary text.  A
-prediction counts only if enough of a template's word pairs stand in the
-paragraph.
+"""Find passages that state a licence, and which family it is.
+
+Every passage that holds enough of a usual notice's word pairs is looked at,
+however its lines are wrapped.  A logistic regression over hashed word n-grams
+tells its family.  It is trained here, on notices in their usual wordings with
+words dropped and put around them, against lines of the corpus itself.  Those
+are the ``none`` class, so that its probabilities are calibrated to ordinary
+text.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ BINS = 1 << 16
 #: Paragraphs of the corpus that the classifier is trained against.
 ORDINARY_PARAGRAPHS = 4000
 LEAST_PROBABILITY, LEAST_OVERLAP = 0.5, 0.6
+#: Words before and after a passage that are read with it, as far as its lines go.
+CONTEXT = 4
 
 
 def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,15 +104,69 @@ def train(ordinary: list[str], seed: int = 0, copies: int = 60, steps: int = 150
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    return np.unique(mixed(words[:-1] * np.uint64(3) + words[1:]))
+    return mixed(words[:-1] * np.uint64(3) + words[1:])
+
+
+class Templates:
+    """The word pairs of all notices, to find passages that hold enough of one."""
+
+    def __init__(self, notices: dict[str, tuple[str, ...]]):
+        words = [(family, _words_of([notice])[0]) for family, several in notices.items() for notice in several]
+        self.known = np.unique(np.concatenate([_pairs(w) for _, w in words]))
+        self.each = []  # family, which pairs, how many, and the most words that a passage may span
+        for family, w in words:
+            member = np.isin(self.known, _pairs(w))
+            self.each.append((family, member, int(member.sum()), len(w) * 3 // 2 + CONTEXT))
+
+    def passages(self, words: np.ndarray, text: np.ndarray) -> list[tuple[int, int, dict[str, float]]]:
+        """First word, end, and overlap with each family, of passages that don't touch each other; ``text`` is the text of each word."""
+        pair = _pairs(words)
+        which = np.searchsorted(self.known, pair).clip(max=len(self.known) - 1)
+        at = np.flatnonzero((self.known[which] == pair) & (text[:-1] == text[1:]))
+        which = which[at]
+        found = []
+        for family, member, size, reach in self.each:
+            own = member[which]
+            place, kind = at[own], which[own]
+            least = int(np.ceil(LEAST_OVERLAP * size))
+            start = np.arange(max(0, len(place) - least + 1))
+            near = start[(place[start + least - 1] - place[start] < reach) & (text[place[start + least - 1]] == text[place[start]])]
+            stop = np.searchsorted(place, np.minimum(place[near] + reach, np.searchsorted(text, text[place[near]], "right")))
+            for a, b in zip(near.tolist(), stop.tolist()):
+                kinds, first = np.unique(kind[a:b], return_index=True)
+                if len(kinds) >= least:
+                    found.append((-len(kinds) / size, -size, int(place[a + first.max()] - place[a]) + 2, int(place[a]), family))
+        taken: list[tuple[int, int, dict[str, float]]] = []
+        group: list[tuple] = []
+        end = -1
+        for one in [*sorted(found, key=lambda x: x[3]), None]:
+            if group and (one is None or one[3] >= end):  # nothing further on touches these
+                taken += _best_apart(group)
+                group = []
+            if one:
+                group.append(one)
+                end = max(end, one[3] + one[2])
+        return taken
+
+
+def _best_apart(found: list[tuple]) -> list[tuple[int, int, dict[str, float]]]:
+    """The passages with the most overlap, then the longest notice, then the fewest words, of which no two touch."""
+    taken: list[tuple[int, int, dict[str, float]]] = []
+    for overlap, _, length, start, family in sorted(found):
+        touched = [t for t in taken if start < t[1] and t[0] < start + length]
+        for _, _, families in touched:
+            families[family] = max(families.get(family, 0.0), -overlap)
+        if not touched:
+            taken.append((start, start + length, {family: -overlap}))
+    return sorted(taken, key=lambda t: t[0])
 
 
 def licence_paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, family, probability, overlap) for each line that states a licence.
+    """(doc_id, paragraph, family, probability, overlap) for each passage that states a licence.
 
-    ``paragraph`` counts lines from 0, leaving out none but an empty one at the
-    end.  ``overlap`` is the share of the best template's word pairs that the
-    line holds.  Null and empty texts have no lines.
+    ``paragraph`` is the line on which the passage begins, counted from 0.
+    ``overlap`` is the share of the best template's word pairs that the passage
+    holds.  Null and empty texts have no passages.
     """
     spark = docs.sparkSession
     rows = max(docs.count(), 1)
@@ -118,23 +174,23 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     line = F.element_at(F.split("text", "\n"), -1)  # one line of each, for a bounded sample
     known = r"(?i)licen[sc]e|copyright|creative commons|redistribut"
     ordinary = sorted(r[0] for r in some.select(F.substring(line, 1, 2000)).filter(F.length(line) > 0).filter(~line.rlike(known)).collect())
-    templates = [(FAMILIES.index(family), _pairs(_words_of([notice])[0])) for family, notices in NOTICES.items() for notice in notices]
-    model = spark.sparkContext.broadcast((train(ordinary).astype(np.float32), templates))  # a few MB, whatever the corpus
+    model = spark.sparkContext.broadcast((train(ordinary).astype(np.float32), Templates(NOTICES)))  # a few MB, whatever the corpus
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, templates = model.value
         for batch in slices(batches):
             data, offsets = text_bytes(batch["text"])
-            starts, text, bounds = paragraphs(data, offsets)
+            _, text, bounds = paragraphs(data, offsets)
             words, _, places = word_hashes(data, bounds)
-            p = probabilities(weights, words, places)
-            family = p.argmax(axis=1) if len(p) else np.zeros(0, np.int64)
+            passages = templates.passages(words, np.repeat(text, np.diff(places)))
+            lines = [np.searchsorted(places, (a, b - 1), "right") - 1 for a, b, _ in passages]
+            read = [words[max(a - CONTEXT, places[i]) : min(b + CONTEXT, places[j + 1])] for (a, b, _), (i, j) in zip(passages, lines)]
+            p = probabilities(weights, np.concatenate([words[:0], *read]), np.cumsum([0, *map(len, read)]))
             found = []
-            for k in np.flatnonzero((family > 0) & (p.max(axis=1, initial=0) >= LEAST_PROBABILITY)).tolist():
-                own = _pairs(words[places[k] : places[k + 1]])
-                overlap = max(np.isin(pairs, own).mean() for f, pairs in templates if f == family[k])
-                if overlap >= LEAST_OVERLAP:
-                    found.append((batch["doc_id"][int(text[k])].as_py(), int(k - np.searchsorted(text, text[k])), FAMILIES[family[k]], float(p[k].max()), float(overlap)))
+            for (_, _, overlaps), (k, _), chances in zip(passages, lines, p):
+                family = FAMILIES[chances.argmax()]
+                if family in overlaps and chances.max() >= LEAST_PROBABILITY:
+                    found.append((batch["doc_id"][int(text[k])].as_py(), int(k - np.searchsorted(text, text[k])), family, float(chances.max()), overlaps[family]))
             columns = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()))], ["doc_id", "paragraph", "family", "probability", "overlap"])
 

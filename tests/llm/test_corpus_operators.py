@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -212,6 +213,19 @@ def test_licence_paragraphs(spark):
     assert found == {(k, 1): family for k, family in enumerate(licences.NOTICES)}
 
 
+@pytest.mark.parametrize("width", [75, 30])
+def test_wrapped_licence_notices(spark, width):
+    notices = [
+        ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ]
+    texts = ["\n".join([f"# {prose(8, k)}", "#", *(f"# {line}" for line in textwrap.wrap(notice, width)), "#", prose(30, k + 50)]) for k, (_, notice) in enumerate(notices)]
+    texts.append(f"{prose(200, 7)} {notices[1][1]} {prose(200, 8)}")
+    docs = documents(spark, [*texts, *(prose(50, k) for k in range(200, 300))])
+    found = [(r.doc_id, r.paragraph, r.family) for r in licences.licence_paragraphs(docs).collect()]
+    assert sorted(found) == [(0, 2, "gpl"), (1, 2, "bsd"), (2, 0, "bsd")]
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     r = np.random.default_rng(0)
     vectors = r.normal(size=(1500, 16))
