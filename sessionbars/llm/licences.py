@@ -3,9 +3,11 @@
 Every passage that holds enough of a usual notice's word pairs is looked at,
 however its lines are wrapped.  A logistic regression over hashed word n-grams
 tells its family.  It is trained here, on notices in their usual wordings with
-words dropped and put around them, against lines of the corpus itself.  Those
-are the ``none`` class, so that its probabilities are calibrated to ordinary
-text.
+words dropped and put around them, against lines of the corpus itself and other
+mentions of licences, the ``none`` class.  Licences outside the families are a
+class too, ``unknown``; it learns from the words around a licence's name, with
+real and made-up names.  Probabilities are calibrated on held-out lines, notices
+and names, with all classes equally frequent.
 """
 
 from __future__ import annotations
@@ -31,13 +33,23 @@ NOTICES = {
     "mit": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.", "Licensed under the MIT license."),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."),
 }
-FAMILIES = ("none", *NOTICES)
+#: Sentences that put a licence's name in the place of the braces.
+SENTENCES = ("Released under the {} License.", "Licensed under the {} License.", "Distributed under the {} License.", "Distributed under the terms of the {} License.", "Available under the {} License.", "This work is licensed under a {} License.", "Use of this source code is governed by a {} License.", "This file is subject to the terms of the {} License.", "This program is free software: you can redistribute it and/or modify it under the terms of the {} License.")
+#: Names of licences outside the families; every third is held out to calibrate.
+OTHER_NAMES = ("ISC", "GNU Lesser General Public", "zlib", "GNU Affero General Public", "Creative Commons Attribution-NoDerivatives 4.0 International", "Boost Software", "Eclipse Public", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International", "Artistic", "Common Development and Distribution", "GNU Library General Public", "SIL Open Font", "European Union Public", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International", "PostgreSQL", "Open Database", "GNU Free Documentation", "Academic Free")
+#: Usual notices of such licences that have other sentences.
+OTHER_NOTICES = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license.", "This is free and unencumbered software released into the public domain.", "Licensed under LGPL.", "Under the LGPL.", "Licensed under AGPL.", "Under the AGPL.", "Licensed under ISC.", "Licensed under EUPL.", "Under the EUPL.", "Licensed under EPL.", "Under the EPL.", "Licensed under CC0.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.", "This work is licensed under the GNU Lesser General Public License, version 3.")
+#: Mentions of licences, and similar sentences, that state none; ordinary words go in the place of the braces.
+MENTIONS = ("Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS.", "See the License for the specific language governing permissions and limitations under the License.", "You should have received a copy of the License along with this program.", "Doctors must be licensed under the law of the state.", "The house was licensed under an act of 1904 to sell beer.", "A driving licence is required.", "The licence fee was raised again.", "The album was released under the name of the band.")
+FAMILIES = ("none", *NOTICES, "unknown")
 BINS = 1 << 16
 #: Paragraphs of the corpus that the classifier is trained against.
 ORDINARY_PARAGRAPHS = 4000
 LEAST_PROBABILITY, LEAST_OVERLAP = 0.5, 0.6
 #: Words before and after a passage that are read with it, as far as its lines go.
 CONTEXT = 4
+#: The most words in a licence's name.
+NAME_WORDS = 10
 
 
 def paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,31 +88,54 @@ def _words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, places
 
 
-def train(ordinary: list[str], seed: int = 0, copies: int = 60, steps: int = 150) -> np.ndarray:
-    """Weights (class, bin), the last column a constant, fitted by gradient steps with a small penalty on large weights."""
-    random = np.random.default_rng(seed)
-    vocabulary = sorted({w for t in ordinary[:500] for w in t.split()}) or ["text"]
+def _examples(ordinary: list[str], names: tuple[str, ...], vocabulary: list[str], random: np.random.Generator, copies: int) -> tuple[list[str], np.ndarray]:
+    """Texts and their classes: ordinary ones, and ``copies`` of each notice, with words dropped and put around them."""
     texts, labels = list(ordinary), [0] * len(ordinary)
-    for family, notices in NOTICES.items():
+    for family, notices in {"none": MENTIONS, **NOTICES, "unknown": (*SENTENCES, *OTHER_NOTICES)}.items():
         for notice in notices:
             for _ in range(copies):
-                words = [w for w in notice.split() if random.random() > 0.08]
+                made_up = " ".join(random.choice(vocabulary, random.integers(1, 4))).title()
+                name = made_up if family == "none" or random.random() < 0.5 else str(random.choice(names))
+                words = [w for w in notice.replace("{}", name).split() if w[0].isupper() or random.random() > 0.08]  # names stay whole
                 around = [list(random.choice(vocabulary, random.integers(0, 12))) for _ in range(2)]
                 texts.append(" ".join([*around[0], *words, *around[1]]))
                 labels.append(FAMILIES.index(family))
+    return texts, np.array(labels)
+
+
+def _equal_shares(labels: np.ndarray) -> np.ndarray:
+    """Weight of each example, with which all classes weigh the same."""
+    return (len(labels) / len(FAMILIES) / np.maximum(np.bincount(labels, minlength=len(FAMILIES)), 1))[labels]
+
+
+def train(ordinary: list[str], seed: int = 0, copies: int = 60, steps: int = 150) -> np.ndarray:
+    """Weights (class, bin), the last column a constant, fitted by gradient steps with a small penalty on large weights.
+
+    A fifth of the ordinary texts and a third of the names are held out.  The
+    weights are divided by the number that makes these most probable.
+    """
+    random = np.random.default_rng(seed)
+    vocabulary = sorted({w for t in ordinary[:500] for w in t.split()}) or ["text"]
+    held = np.arange(len(ordinary)) % 5 == 4
+    texts, labels = _examples([t for t, h in zip(ordinary, held) if not h], tuple(n for k, n in enumerate(OTHER_NAMES) if k % 3 < 2), vocabulary, random, copies)
     words, places = _words_of(texts)
     column, row = grams(words, places)
     scale = 1 / np.sqrt(np.maximum(np.bincount(row, minlength=len(texts)), 1))
-    target = np.eye(len(FAMILIES))[labels]
-    share = target / np.maximum(target.sum(axis=0), 1) * len(texts) / len(FAMILIES)
-    each = share.sum(axis=1, keepdims=True)  # all classes weigh the same
+    target, each = np.eye(len(FAMILIES))[labels], _equal_shares(labels)[:, None]
     weights, speed = np.zeros((len(FAMILIES), BINS + 1)), np.zeros((len(FAMILIES), BINS + 1))
     for _ in range(steps):
         error = (target - probabilities(weights, words, places)) * each
         slope = np.stack([np.r_[np.bincount(column, (e * scale)[row], BINS), e.sum()] for e in error.T]) / len(texts)
         speed = 0.9 * speed + slope - 1e-5 * weights
         weights += 4.0 * speed
-    return weights
+    texts, labels = _examples([t for t, h in zip(ordinary, held) if h], OTHER_NAMES[2::3], vocabulary, random, 10)
+    words, places = _words_of(texts)
+
+    def loss(divisor: float) -> float:
+        p = probabilities(weights / divisor, words, places)[np.arange(len(labels)), labels]
+        return float(-(np.log(np.maximum(p, 1e-12)) * _equal_shares(labels)).sum())
+
+    return weights / min(np.geomspace(1, 8, 13), key=loss)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
@@ -108,15 +143,21 @@ def _pairs(words: np.ndarray) -> np.ndarray:
 
 
 class Templates:
-    """The word pairs of all notices, to find passages that hold enough of one."""
+    """The word pairs of all notices, to find passages that hold enough of one.
+
+    Of a sentence with a place for a name, those before it count; one to
+    ``NAME_WORDS`` words and the word licence must follow.
+    """
 
-    def __init__(self, notices: dict[str, tuple[str, ...]]):
-        words = [(family, _words_of([notice])[0]) for family, several in notices.items() for notice in several]
-        self.known = np.unique(np.concatenate([_pairs(w) for _, w in words]))
-        self.each = []  # family, which pairs, how many, and the most words that a passage may span
-        for family, w in words:
+    def __init__(self) -> None:
+        notices = {**NOTICES, "unknown": (*OTHER_NOTICES, *SENTENCES)}
+        words = [(family, _words_of([notice.split("{}")[0]])[0], "{}" in notice) for family, several in notices.items() for notice in several]
+        self.known = np.unique(np.concatenate([_pairs(w) for _, w, _ in words]))
+        self.licence = _words_of(["license licence"])[0]
+        self.each = []  # family, which pairs, how many, the most words that a passage may span, and whether a name follows
+        for family, w, named in words:
             member = np.isin(self.known, _pairs(w))
-            self.each.append((family, member, int(member.sum()), len(w) * 3 // 2 + CONTEXT))
+            self.each.append((family, member, int(member.sum()), len(w) * 3 // 2 + CONTEXT, named))
 
     def passages(self, words: np.ndarray, text: np.ndarray) -> list[tuple[int, int, dict[str, float]]]:
         """First word, end, and overlap with each family, of passages that don't touch each other; ``text`` is the text of each word."""
@@ -124,8 +165,9 @@ class Templates:
         which = np.searchsorted(self.known, pair).clip(max=len(self.known) - 1)
         at = np.flatnonzero((self.known[which] == pair) & (text[:-1] == text[1:]))
         which = which[at]
+        licence = np.r_[np.flatnonzero(np.isin(words, self.licence)), len(words) + NAME_WORDS + 1]
         found = []
-        for family, member, size, reach in self.each:
+        for family, member, size, reach, named in self.each:
             own = member[which]
             place, kind = at[own], which[own]
             least = int(np.ceil(LEAST_OVERLAP * size))
@@ -134,8 +176,15 @@ class Templates:
             stop = np.searchsorted(place, np.minimum(place[near] + reach, np.searchsorted(text, text[place[near]], "right")))
             for a, b in zip(near.tolist(), stop.tolist()):
                 kinds, first = np.unique(kind[a:b], return_index=True)
-                if len(kinds) >= least:
-                    found.append((-len(kinds) / size, -size, int(place[a + first.max()] - place[a]) + 2, int(place[a]), family))
+                if len(kinds) < least:
+                    continue
+                end = int(place[a + first.max()]) + 2
+                if named:
+                    close = int(licence[np.searchsorted(licence, end)])
+                    if not 0 < close - end <= NAME_WORDS or text[close] != text[place[a]]:
+                        continue
+                    end = close + 1
+                found.append((-len(kinds), -len(kinds) / size, end - int(place[a]), int(place[a]), family))
         taken: list[tuple[int, int, dict[str, float]]] = []
         group: list[tuple] = []
         end = -1
@@ -150,9 +199,9 @@ class Templates:
 
 
 def _best_apart(found: list[tuple]) -> list[tuple[int, int, dict[str, float]]]:
-    """The passages with the most overlap, then the longest notice, then the fewest words, of which no two touch."""
+    """The passages with the most pairs of a notice, then the most overlap, then the fewest words, of which no two touch."""
     taken: list[tuple[int, int, dict[str, float]]] = []
-    for overlap, _, length, start, family in sorted(found):
+    for _, overlap, length, start, family in sorted(found):
         touched = [t for t in taken if start < t[1] and t[0] < start + length]
         for _, _, families in touched:
             families[family] = max(families.get(family, 0.0), -overlap)
@@ -166,7 +215,9 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
 
     ``paragraph`` is the line on which the passage begins, counted from 0.
     ``overlap`` is the share of the best template's word pairs that the passage
-    holds.  Null and empty texts have no passages.
+    holds.  ``unknown`` is a licence outside the families, or one whose family
+    isn't clear; its probability is that of any licence.  Null and empty texts
+    have no passages.
     """
     spark = docs.sparkSession
     rows = max(docs.count(), 1)
@@ -174,7 +225,7 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
     line = F.element_at(F.split("text", "\n"), -1)  # one line of each, for a bounded sample
     known = r"(?i)licen[sc]e|copyright|creative commons|redistribut"
     ordinary = sorted(r[0] for r in some.select(F.substring(line, 1, 2000)).filter(F.length(line) > 0).filter(~line.rlike(known)).collect())
-    model = spark.sparkContext.broadcast((train(ordinary).astype(np.float32), Templates(NOTICES)))  # a few MB, whatever the corpus
+    model = spark.sparkContext.broadcast((train(ordinary).astype(np.float32), Templates()))  # a few MB, whatever the corpus
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, templates = model.value
@@ -188,9 +239,10 @@ def licence_paragraphs(docs: DataFrame) -> DataFrame:
             p = probabilities(weights, np.concatenate([words[:0], *read]), np.cumsum([0, *map(len, read)]))
             found = []
             for (_, _, overlaps), (k, _), chances in zip(passages, lines, p):
-                family = FAMILIES[chances.argmax()]
-                if family in overlaps and chances.max() >= LEAST_PROBABILITY:
-                    found.append((batch["doc_id"][int(text[k])].as_py(), int(k - np.searchsorted(text, text[k])), family, float(chances.max()), overlaps[family]))
+                best = int(chances[1:-1].argmax()) + 1
+                family, chance = (FAMILIES[best], chances[best]) if chances[best] >= LEAST_PROBABILITY else ("unknown", 1 - chances[0])
+                if chance >= LEAST_PROBABILITY:
+                    found.append((batch["doc_id"][int(text[k])].as_py(), int(k - np.searchsorted(text, text[k])), family, float(chance), overlaps.get(family, max(overlaps.values()))))
             columns = list(zip(*found)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()))], ["doc_id", "paragraph", "family", "probability", "overlap"])
 

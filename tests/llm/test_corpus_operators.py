@@ -226,6 +226,22 @@ def test_wrapped_licence_notices(spark, width):
     assert sorted(found) == [(0, 2, "gpl"), (1, 2, "bsd"), (2, 0, "bsd")]
 
 
+def test_licences_outside_the_families_are_unknown(spark):
+    unknown = [
+        "Released under the ISC License.",
+        "This program is free software; you can redistribute it and/or modify it under\nthe terms of the GNU Lesser General Public License.",
+        "Distributed under the terms of the Green River Sharing License.",  # made up for the test
+        "Licensed under the Open Software License 3.0.",
+        "Released under the LGPL, version 2.1.",
+    ]
+    known = ["Available under the MIT License.", "This program is free software; you can redistribute it and/or modify it under\nthe terms of the GNU General Public License."]
+    neither = ["Nurses are licensed under the law of each state.", "The film was released under the title of the book.", "software distributed under the License is distributed on an AS IS BASIS"]
+    texts = [f"{prose(30, k)}\n{notice}\n{prose(30, k + 99)}" for k, notice in enumerate([*unknown, *known, *neither])]
+    docs = documents(spark, [*texts, *(prose(50, k) for k in range(200, 300))])
+    found = {(r.doc_id, r.paragraph): r.family for r in licences.licence_paragraphs(docs).collect()}
+    assert found == {(k, 1): family for k, family in enumerate(["unknown"] * 5 + ["mit", "gpl"])}
+
+
 def test_nearest_neighbours_match_brute_force(spark):
     r = np.random.default_rng(0)
     vectors = r.normal(size=(1500, 16))
