@@ -130,9 +130,13 @@ class _Slice:
         self.docs = docs
         self.ids = pc.fill_null(docs["doc_id"], LOWEST).to_numpy()
         self.said = {k: notes.filter(pc.equal(notes["kind"], k)) for k in ("copy", "shared", "earlier")}
-        self.copy = np.isin(self.ids, self.said["copy"]["doc_id"].to_numpy())
         column = docs["text"].chunk(0) if docs["text"].num_chunks else pa.array([], pa.string())
-        self.every = text_bytes(column)
+        data, offsets = self.every = text_bytes(column)
+        copies = self.said["copy"]
+        known = set(zip(copies["doc_id"].to_pylist(), copies["data"].to_pylist()))
+        self.copy = np.isin(self.ids, copies["doc_id"].to_numpy())
+        for k in np.flatnonzero(self.copy).tolist():  # rows with one id can have different texts
+            self.copy[k] = (int(self.ids[k]), hashlib.sha256(data[offsets[k] : offsets[k + 1]]).digest()) in known
         originals = column.filter(pa.array(~self.copy))
         self.data, self.offsets = text_bytes(originals)
         self.original_ids = self.ids[~self.copy]
@@ -201,7 +205,7 @@ def _answer(docs: DataFrame, finish, schema: T.StructType | str, common_slices:
     slice_of = F.pmod(F.xxhash64("doc_id"), F.lit(n_slices)).alias("_slice")
     dealt = docs.select(slice_of, "*")
     firsts = heads.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    copies = heads.join(firsts, "content").filter("doc_id > first").select(slice_of, F.lit("copy").alias("kind"), F.lit(None).cast("long").alias("bucket"), "doc_id", F.lit(None).cast("binary").alias("data"), F.lit(None).cast("binary").alias("more"))
+    copies = heads.join(firsts, "content").filter("doc_id > first").select(slice_of, F.lit("copy").alias("kind"), F.lit(None).cast("long").alias("bucket"), "doc_id", F.col("content").alias("data"), F.lit(None).cast("binary").alias("more"))
 
     def ask(key, left: pa.Table, right: pa.Table) -> pa.Table:
         part = _Slice(left, right)

@@ -68,6 +68,12 @@ def test_repeats_keep_columns_and_whole_characters(spark, odd_texts):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_copy_does_not_remove_another_text_with_its_id(spark):
+    copied, other = prose(40, 60), prose(40, 61)
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, other)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text) for r in repeats.without_repeats(docs).collect()) == sorted([(1, copied), (2, ""), (2, other)])
+
+
 def bag(text):
     words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
