@@ -3,6 +3,7 @@
 An item with a budget of k edits is split into k + 1 pieces; a passage within
 the budget leaves at least one piece whole.  So one scan for all pieces finds
 every place to look at, and Myers' bit-parallel edit distance settles it.
+Short items are found only as they are, and as whole words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from sessionbars.session import read_table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 16
-#: Shorter items are everyday phrases; finding them tells nothing.
+#: Shorter items can be everyday phrases: they must match exactly, and don't remove a document.
 LEAST_CHARACTERS = 32
 #: Items are looked for in blocks of so many characters, one scan of the documents each.
 BLOCK_CHARACTERS = 16 << 20
@@ -32,6 +33,11 @@ def plain(text: str | None) -> str:
     return _SPACE.sub(" ", (text or "").lower()).strip()
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on across this place; from U+2E80 on, scripts mostly have no spaces between words."""
+    return 0 < at < len(text) and all(c.isalnum() and c < "\u2e80" for c in text[at - 1 : at + 1])
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """The smallest edit distance between ``item`` and any part of ``text``, and where the first such part ends.
 
@@ -64,7 +70,7 @@ class PieceIndex:
         import ahocorasick
 
         self.items = items
-        self.budget = [len(t) // characters_per_edit for _, t in items]
+        self.budget = [len(t) // characters_per_edit if len(t) >= LEAST_CHARACTERS else 0 for _, t in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for k, ((_, text), budget) in enumerate(zip(items, self.budget)):
             edges = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -89,6 +95,8 @@ class PieceIndex:
                     continue
                 looked.add((k, start))
                 item, budget = self.items[k][1], self.budget[k]
+                if len(item) < LEAST_CHARACTERS and (_inside_word(text, start) or _inside_word(text, start + len(item))):
+                    continue
                 if text.startswith(item, max(start, 0)):
                     best[k] = 0
                 elif budget:
@@ -98,19 +106,20 @@ class PieceIndex:
         return sorted((self.items[k][0], n) for k, n in best.items())
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, characters_per_edit: int = CHARACTERS_PER_EDIT) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, characters_per_edit: int = CHARACTERS_PER_EDIT, least_characters: int = 1) -> DataFrame:
     """(doc_id, item_id, edits) for each document and benchmark item that it holds.
 
     Case and the kind of white space don't count.  Items under
-    ``LEAST_CHARACTERS`` are not looked for; null texts hold nothing.
+    ``LEAST_CHARACTERS`` must stand in the text word for word, those under
+    ``least_characters`` are not looked for; null texts hold nothing.
     """
     spark = docs.sparkSession
-    usable = benchmark.select(F.col("item_id").cast("long"), "text").filter(F.length("text") >= LEAST_CHARACTERS)
+    usable = benchmark.select(F.col("item_id").cast("long"), "text").filter(F.length("text") >= least_characters)
     blocks = (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS + 1
     found = []
     for block in range(blocks):
         rows = usable.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()  # about BLOCK_CHARACTERS
-        items = spark.sparkContext.broadcast([(r["item_id"], t) for r in sorted(rows, key=str) if len(t := plain(r["text"])) >= LEAST_CHARACTERS])
+        items = spark.sparkContext.broadcast([(r["item_id"], t) for r in sorted(rows, key=str) if len(t := plain(r["text"])) >= max(least_characters, 1)])
 
         def look(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             index = PieceIndex(items.value, characters_per_edit)
@@ -126,8 +135,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, characters_per_edit: int
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns, that hold no benchmark item; rows without an id stay."""
-    gone = contaminated(docs, benchmark).select(F.col("doc_id").alias("_gone")).distinct()
+    """The documents, all columns, that hold no benchmark item of ``LEAST_CHARACTERS`` or more; rows without an id stay."""
+    gone = contaminated(docs, benchmark, least_characters=LEAST_CHARACTERS).select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 

@@ -212,6 +212,13 @@ def test_contaminated_documents(spark):
     assert contamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = documents(spark, ["So: who wrote  Emma? She did.", "who wrote emmas?", "Is 7 a prime number", "is 17 a prime", "this 7 a prime", "这是中国的首都吗"])
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "is 7 a prime"), (3, "中国的首都"), (4, " ")], "item_id long, text string")
+    assert sorted(map(tuple, contamination.contaminated(docs, benchmark).collect())) == [(0, 1, 0), (2, 2, 0), (5, 3, 0)]
+    assert contamination.without_contaminated(docs, benchmark).count() == 6
+
+
 def test_licence_paragraphs(spark):
     texts = [f"{prose(30, k)}\n{notice}\n{prose(30, k + 99)}" for k, notice in enumerate(n[0] for n in licences.NOTICES.values())]
     docs = documents(spark, [*texts, None, "", "\n\n", "the licence of the river is green", *(prose(50, k) for k in range(200, 300))])
