@@ -40,28 +40,38 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
-def encoder(vocabulary: bytes):
-    """A function from text to token ids for the content of a byte-level BPE ``tokenizer.json``.
+def byte_encoding(vocabulary: bytes, special_tokens: bool = False):
+    """A function from text to token ids for the content of a byte-level BPE ``tokenizer.json``, and the bytes of each id.
 
     It gives the ids of the ``tokenizers`` library and is several times faster.
     Texts in which white space never follows white space need no look-ahead,
-    which saves another third.
+    which saves another third.  Very long white space is left to ``tokenizers``.
+    Strings of special tokens in a text are plain text, or with
+    ``special_tokens`` become those tokens.
     """
-    key = zlib.crc32(vocabulary)
+    key = zlib.crc32(vocabulary), special_tokens
     if key not in _encoders:
         import tiktoken
+        from tokenizers import Tokenizer
 
         model = json.loads(vocabulary)
         special = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
         byte = _byte_characters()
         ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-        whole, simple = (tiktoken.Encoding(name, pat_str=_RULES + tail, mergeable_ranks=ranks, special_tokens=special) for name, tail in (("whole", r"|\s+(?!\S)|\s+"), ("simple", r"|\s+")))
-        double = re.compile(r"\s\s")
+        read = special if special_tokens else {}
+        whole, simple = (tiktoken.Encoding(name, pat_str=_RULES + tail, mergeable_ranks=ranks, special_tokens=read) for name, tail in (("whole", r"|\s+(?!\S)|\s+"), ("simple", r"|\s+")))
+        double, long = re.compile(r"\s\s"), re.compile(r"\s{10000}")
+        slow = Tokenizer.from_str(vocabulary.decode())
+        slow.encode_special_tokens = not special_tokens
 
         def ids(text: str) -> list[int]:
-            return (whole if double.search(text) else simple).encode(text, allowed_special="all")
+            if not double.search(text):
+                return simple.encode(text, allowed_special="all", disallowed_special=())
+            if len(text) >= 10000 and long.search(text):
+                return slow.encode(text, add_special_tokens=False).ids
+            return whole.encode(text, allowed_special="all", disallowed_special=())
 
-        _encoders[key] = ids
+        _encoders[key] = ids, {i: token for token, i in ranks.items()}
     return _encoders[key]
 
 
@@ -74,7 +84,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = 2048, end_i
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one vocabulary file
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(shared.value)
+        encode, _ = byte_encoding(shared.value, special_tokens=True)
         for batch in slices(batches):
             rows: list[tuple[int, int, int, int, int]] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
