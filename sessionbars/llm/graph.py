@@ -11,10 +11,11 @@ from sessionbars.llm.text import saved
 def components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node of the edges (a, b); a component is named by its smallest id.
 
-    In each round every node joins the neighbour that comes first in a random
-    order, if that is before its own place, and joined nodes become one.  A
-    node's neighbours are only ever aggregated, never gathered, so one that is
-    linked to very many others does no harm.
+    In each round every node joins the neighbour with the most neighbours, if that
+    has more than itself (a random order decides between equals), and joined
+    nodes become one.  So a star is done in one round, and at least half of the
+    nodes go in any.  A node's neighbours are only ever aggregated, never
+    gathered, so one that is linked to very many others does no harm.
     """
     joined: list[DataFrame] = []
     while True:
@@ -22,9 +23,11 @@ def components(edges: DataFrame) -> DataFrame:
         both = saved(both, "component-edges")
         if both.isEmpty():
             break
-        order = lambda c: F.struct(F.xxhash64(c, F.lit(len(joined))).alias("h"), F.col(c).alias("id"))
-        nearest = both.groupBy("a").agg(F.min(order("b")).alias("n"))
-        into = saved(nearest.select(F.col("a").alias("id"), F.least(order("a"), "n")["id"].alias("into")), "component-round")
+        degree = both.groupBy("a").agg((-F.count("*")).alias("rank"))
+        order = lambda c, rank: F.struct(F.col(rank).alias("rank"), F.xxhash64(c, F.lit(len(joined))).alias("h"), F.col(c).alias("id"))
+        ranked = both.join(degree.select(F.col("a").alias("b"), F.col("rank").alias("rank_b")), "b")
+        nearest = ranked.groupBy("a").agg(F.min(order("b", "rank_b")).alias("n"), (-F.count("*")).alias("rank_a"))
+        into = saved(nearest.select(F.col("a").alias("id"), F.least(order("a", "rank_a"), "n")["id"].alias("into")), "component-round")
         joined.append(into)
         edges = both.filter("a < b")
         for end in ("a", "b"):

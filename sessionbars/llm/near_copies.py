@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 SMALL_BAND = 8
 #: What is left to compare in a crowded band is shared out in parts of about so many texts.
 PART = 512
+#: A text looks for central texts in so many of its crowded bands, the most crowded first.
+STAR_BANDS = 4
 #: Registers of the longer signatures that texts in crowded bands get.
 LONG = 1040
 #: Long signatures of texts that are similar enough agree in a share of registers this far below the similarity
@@ -112,13 +114,13 @@ def _similar(threshold: float):
     return keep
 
 
-def _promising(threshold: float):
+def _promising(least: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (text_bytes(batch[c])[0].reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
             agreement = (a == b).mean(axis=1)
             pairs = batch.select(["a", "b", "class_a", "class_b"]).append_column("agreement", pa.array(agreement))
-            yield pairs.filter(pa.array(agreement >= threshold - LEEWAY))
+            yield pairs.filter(pa.array(agreement >= least))
 
     return keep
 
@@ -137,11 +139,11 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sharing(docs: DataFrame, crowded: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """(id, shingles, shared, sketch) of the texts in crowded bands that share enough shingles with others to have a near copy there.
+    """(id, shingles, shared, sketch, bands) of the texts in crowded bands that share enough shingles with others to have a near copy there.
 
     ``shared`` counts the shingles that occur in any other text of these bands.
     """
-    ids = crowded.select("id").distinct()
+    ids = crowded.select("id")
     content = F.xxhash64(F.unhex(F.md5("text")))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id").select(content.alias("content"), "text")
     single = texts.mapInArrow(_shingles, "content long, shingle long, count long").groupBy("shingle").agg(F.count("*").alias("texts"), F.min("content").alias("content"), F.sum("count").alias("count")).filter("texts = 1")
@@ -150,25 +152,27 @@ def _sharing(docs: DataFrame, crowded: DataFrame, signed: DataFrame, threshold:
     shared = F.col("shingles") - F.coalesce("own", F.lit(0))
     rows = rows.join(own, "content", "left").withColumn("shared", shared).filter(F.col("shared") >= threshold * F.col("shingles"))
     sketched = rows.join(texts, "content").select("id", "content", "shingles", "shared", "text").mapInArrow(_sketched, "id long, content long, shingles long, shared long, sketch binary")
-    return sketched.dropDuplicates(["id", "content"]).drop("content")
+    return sketched.dropDuplicates(["id", "content"]).drop("content").join(crowded, "id")
 
 
 def _first_pairs(members: DataFrame, sharing: DataFrame) -> DataFrame:
     """Pairs (a, b): all of small bands, and those with a central text of crowded ones."""
     few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
     pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b").distinct()
-    many = members.filter(F.col("n") > SMALL_BAND).join(sharing.select("id", (1 - F.col("shared") / F.col("shingles")).alias("own")), "id")
+    most_crowded = F.slice(F.reverse(F.array_sort("bands")), 1, STAR_BANDS)
+    many = sharing.select("id", (1 - F.col("shared") / F.col("shingles")).alias("own"), F.explode(most_crowded).alias("in")).select("id", "own", "in.band")
     centres = many.groupBy("band").agg(F.min_by("id", F.struct("own", "id")).alias("source"), F.min_by("id", F.xxhash64("id")).alias("centre"))
     stars = many.join(centres, "band").groupBy("id").agg(F.array_union(F.collect_set("source"), F.collect_set("centre")).alias("with"))
     stars = stars.select(F.col("id").alias("a"), F.explode("with").alias("b")).filter("a <> b")
     return pairs.union(stars.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
-def _open_pairs(crowded: DataFrame, classes: DataFrame, sharing: DataFrame, threshold: float) -> DataFrame:
+def _open_pairs(classes: DataFrame, sharing: DataFrame, threshold: float, leeway: float) -> DataFrame:
     """Pairs (a, b) of texts in a crowded band that are in different classes so far, can share enough and whose signatures agree well."""
-    known = crowded.join(sharing, "id").join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    unsettled = known.groupBy("band").agg(F.min("class").alias("_low"), F.max("class").alias("_high")).filter("_low < _high").select("band")
-    rows = known.join(unsettled, "band")
+    known = sharing.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    bands = known.select("class", F.explode("bands").alias("in")).select("class", "in.band").distinct()
+    unsettled = bands.groupBy("band").agg(F.count("*").alias("classes")).filter("classes > 1").select("band")
+    rows = known.select("id", "class", "shingles", "shared", "sketch", F.explode("bands").alias("in")).select("*", "in.band", "in.n").join(unsettled, "band")
     parts = F.floor(F.col("n") / PART).cast("int")
     side = lambda end, part: rows.select("band", part.alias("part"), *(F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "shingles", "shared", "sketch")))
     every, one = F.explode(F.sequence(F.lit(0), parts)), F.pmod(F.xxhash64("id"), parts + 1).cast("int")
@@ -176,7 +180,7 @@ def _open_pairs(crowded: DataFrame, classes: DataFrame, sharing: DataFrame, thre
     possible = most >= threshold * (F.col("shingles_a") + F.col("shingles_b") - most)
     pairs = side("a", every).join(side("b", one), ["band", "part"]).filter(F.expr("class_a < class_b") & possible)
     pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b", "sketch_a", "sketch_b")
-    return pairs.mapInArrow(_promising(threshold), "a long, b long, class_a long, class_b long, agreement double").distinct()
+    return pairs.mapInArrow(_promising(threshold - leeway), "a long, b long, class_a long, class_b long, agreement double").distinct()
 
 
 def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -194,13 +198,16 @@ def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
 
 
-def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY, leeway: float = LEEWAY) -> DataFrame:
     """(doc_id, class_id) for each row; class_id is the smallest doc_id of all that are linked, directly or through others.
 
     Equal texts are one class, null and empty texts too.  A text without words
     has no near copies besides.  Words are runs of letters and digits, without
     regard to the case of ASCII letters; a text under five words is one shingle.
     Rows without an id take no part in classes: their class_id is null.
+
+    In crowded bands, pairs whose signatures agree in less than ``threshold -
+    leeway`` of the registers aren't compared; with a leeway of 1 all are.
     """
     text = F.coalesce("text", F.lit(""))
     signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, shingles long, bands array<long>"), "signatures")
@@ -208,10 +215,10 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     originals = signed.withColumnRenamed("doc_id", "id").join(firsts, ["content", "id"]).select("id", F.explode("bands").alias("band")).distinct()
     crowding = originals.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = saved(originals.join(crowding, "band"), "shared-bands")
-    crowded = members.filter(F.col("n") > SMALL_BAND)
+    crowded = members.filter(F.col("n") > SMALL_BAND).groupBy("id").agg(F.collect_list(F.struct("n", "band")).alias("bands"))
     sharing = saved(_sharing(docs, crowded, signed, threshold), "sharing-texts")
     links = saved(_links(docs, saved(_first_pairs(members, sharing), "near-copy-candidates"), threshold), "near-copy-links")
-    apart = saved(_open_pairs(crowded, components(links), sharing, threshold), "open-candidates")
+    apart = saved(_open_pairs(components(links), sharing, threshold, leeway), "open-candidates")
     best = apart.groupBy("class_a", "class_b").agg(F.max_by(F.struct("a", "b"), F.struct("agreement", "a", "b")).alias("pair")).select("pair.*")
     links = links.union(saved(_links(docs, best, threshold), "best-links"))
     rest = saved(_still_apart(apart, components(links)), "last-candidates")
