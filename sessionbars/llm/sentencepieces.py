@@ -16,6 +16,7 @@ import codecs
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,8 +35,8 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000" + SPAC
 _WHITE_SET = set(re.findall(f"[{WHITE}]", "".join(map(chr, range(0x3001)))))
 #: Long texts are cut into blocks of about so many characters.
 BLOCK = 1 << 20
-#: A task forgets the parts that it knows when they hold more than so many characters together.
-REMEMBERED = 1 << 24
+#: A task clears the parts that it knows when they take about so many bytes beside their ids; those in use come back.
+REMEMBERED = 24 << 20
 
 _loaded: dict[int, Pieces] = {}
 codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
@@ -92,6 +93,7 @@ class Pieces(dict):
         self.spaced = {i for p, i in self.id.items() if p[0] == SPACE}
         self.control = [i for i in ids if source.is_control(i)]
         self.size = 0
+        self.earlier: dict[str, bytes] = {}
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two halves whose merge completes a piece; None if its characters don't merge into it."""
@@ -111,25 +113,41 @@ class Pieces(dict):
         """
         if left + right in self.score:
             return False
-        while len(left) > 1 or len(right) > 1:
-            a, b = (self.score[x] if len(x) > 1 else np.inf for x in (left, right))
+        score, halves, never = self.score, self.halves, -np.inf
+        a, b = score.get(left, np.inf), score.get(right, np.inf)
+        while a < np.inf or b < np.inf:
             if b <= a:
-                right = self.halves[right][0]
-                if self.score.get(left + right, -np.inf) >= b:
+                right = halves[right][0]
+                if score.get(left + right, never) >= b:
                     return False
+                b = score.get(right, np.inf)
             else:
-                left = self.halves[left][1]
-                if self.score.get(left + right, -np.inf) > a:
+                left = halves[left][1]
+                if score.get(left + right, never) > a:
                     return False
+                a = score.get(left, np.inf)
         return True
 
     def __missing__(self, part: str) -> bytes:
-        text = part.replace(" ", SPACE)
+        """A part's ids from the part itself, or from those known before the last clearing."""
+        ids = self.earlier.get(part) or self._encoded(part.replace(" ", SPACE))
+        if self.size > REMEMBERED:
+            self.earlier = dict(self)
+            self.clear()
+            self.size = 0
+        if len(part) < 1000:
+            self[part] = ids
+            self.size += len(part) + 50
+        return ids
+
+    def _encoded(self, text: str) -> bytes:
         last: list[str | None] = [None] * (len(text) + 1)  # None: the start, or a character without a piece
+        fits = self.fits
         for end, piece in self.automaton.iter(text):
-            before = last[end + 1 - len(piece)]
-            if before is None or self.fits(before, piece):
-                last[end + 1] = piece
+            if last[end + 1] is None:
+                before = last[end + 1 - len(piece)]
+                if before is None or fits(before, piece):
+                    last[end + 1] = piece
         found: list[int] = []
         at = len(text)
         while at:
@@ -140,14 +158,8 @@ class Pieces(dict):
             else:
                 found.append(self.id[piece])
                 at -= len(piece)
-        ids = np.array(found[::-1], np.int32).tobytes()
-        if self.size > REMEMBERED:
-            self.clear()
-            self.size = 0
-        if len(part) < 1000:
-            self[part] = ids
-            self.size += len(part) + 50
-        return ids
+        found.reverse()
+        return array("i", found).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; none for null and empty texts."""
