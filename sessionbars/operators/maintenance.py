@@ -329,6 +329,20 @@ def apply_refresh(stored: DataFrame, new: DataFrame, feed: DataFrame, outcomes:
     return upsert_bars(upsert_bars(stored, new), backfill, start, end)
 
 
+def changed_part(bars: DataFrame, outcomes: DataFrame, window_start: Column) -> tuple[DataFrame, DataFrame]:
+    """What a refresh has to store: bars from each series' first change on, and the ranges that they replace.
+
+    ``bars`` are the refreshed series' bars after the refresh.  A revised series
+    is replaced from the window's start on.  Of the refreshed series, months that
+    end before the window go too.
+    """
+    start = F.when(F.col("adjustment_revision"), F.least(F.col("changed_from_utc"), window_start)).otherwise(F.col("changed_from_utc"))
+    changed = outcomes.where(F.col("changed_from_utc").isNotNull()).select(*SERIES, start.alias("range_start"), F.lit(None).cast("timestamp").alias("range_end"))
+    expired = outcomes.select(*SERIES, F.lit(None).cast("timestamp").alias("range_start"), F.date_trunc("month", window_start).alias("range_end"))
+    rows = bars.join(changed, list(SERIES)).where(F.col("timestamp") >= F.col("range_start")).select(*bars.columns)
+    return rows, changed.unionByName(expired)
+
+
 def impact_of(paired: DataFrame) -> DataFrame:
     """Changed adjusted bars per series and the largest relative close change, from a paired frame."""
     shared = paired.where(F.col("in_stored") & F.col("in_new") & (F.col("data_type") == "adjusted"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbars.operators.landing import SERIES
@@ -24,6 +24,11 @@ def latest_outcome(outcomes: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
     return outcomes.groupBy(*keys).agg(last.alias("_o")).select(*keys, "_o.*")
 
 
+def latest_attempt(outcomes: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The status of the last attempt per key, for outcomes of one run."""
+    return outcomes.groupBy(*keys).agg(F.max_by("status", F.struct("attempt", "outcome_id")).alias("status"))
+
+
 def pending_symbols(outcomes: DataFrame, target: Column, storage_format: str = "parquet") -> DataFrame:
     """Series whose latest outcome is not a success for ``target``; a restart redoes only them."""
     last = latest_outcome(outcomes.where(F.col("storage_format") == storage_format))
@@ -129,3 +134,25 @@ def report_retention(
         | (F.col("detailed") & (age <= detail_days))
     )
     return reports.where(keep)
+
+
+def failure_episodes(reports: DataFrame, report_name: str = "validation_summary") -> DataFrame:
+    """Runs of failed reports of each output (symbol, price type and width), and when it recovered.
+
+    Runs follow the output's own report dates, so a day without a report doesn't
+    end one.  A date failed if any of its rows isn't ``ok``.  ``recovered_on`` is
+    null while the output still fails.
+    """
+    output = ["symbol", "data_type", "bar_interval"]
+    is_date = F.col("report_folder").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    day = F.when(is_date, F.try_to_date("report_folder", "yyyy-MM-dd"))
+    rows = reports.where((F.col("report_name") == report_name) & ~F.col("detailed")).withColumn("day", day).where("day is not null")
+    days = rows.groupBy(*output, "day").agg(F.bool_or(~F.col("status").eqNullSafe("ok")).alias("failed"))
+    by_day = Window.partitionBy(*output).orderBy("day")
+    first = F.col("failed") & ~F.coalesce(F.lag("failed").over(by_day), F.lit(False))
+    tagged = days.select("*", F.lead("day").over(by_day).alias("next_day"), first.cast("int").alias("first"))
+    tagged = tagged.withColumn("episode", F.sum("first").over(by_day)).where("failed")
+    return tagged.groupBy(*output, "episode").agg(
+        F.min("day").alias("first_failed"), F.max("day").alias("last_failed"),
+        F.count("*").alias("failed_reports"), F.max_by("next_day", "day").alias("recovered_on"),
+    ).drop("episode")

@@ -21,6 +21,7 @@ from sessionbars.operators.calendar import latest_completed_before, regular_bars
 from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
 from sessionbars.operators.maintenance import (
     apply_refresh,
+    changed_part,
     fetch_bars,
     fetch_from_provider,
     high_water_marks,
@@ -38,15 +39,18 @@ from sessionbars.operators.state import inactive_records, inactive_symbols
 from sessionbars.operators.universe import catalog_violations, stale_reviews
 from sessionbars.plans import bars as bar_plans
 from sessionbars.plans import profile as profile_plans
+from sessionbars.plans import refresh as refresh_plans
 from sessionbars.plans import universe as universe_plans
 from sessionbars.plans.inputs import MINUTE_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
-from sessionbars.session import read_table, scratch_dir
+from sessionbars.session import checkpoint_root, read_table, scratch_dir
 from sessionbars.sources.catalog import read_fund_catalog
+from sessionbars.sources.csv_files import FILE_COLUMNS, bar_file_path, read_csv_files, write_csv_files
 from sessionbars.sources.sinks import (
     bars_schema,
     publish_report as publish_report_sink,
     read_bars,
     read_report,
+    replace_ranges,
     write_bars as write_bars_sink,
     write_symbol_list,
 )
@@ -81,6 +85,38 @@ def run_resample_minute_bars(spark: SparkSession, data_dir: str, out: str) -> No
     write_bars_sink(spark, bar_plans.resample_minute_bars_job(spark, data_dir), out)
 
 
+def run_csv_export(spark: SparkSession, bars: DataFrame, out: str) -> DataFrame:
+    """Write ``bars`` as one CSV file for each symbol, price type and width; return the manifest of the files.
+
+    The files are read back and compared with the bars, values included; a
+    difference fails the job.
+    """
+    write_csv_files(spark, bars, out)
+
+    def contents(rows: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FILE_COLUMNS])
+        return rows.groupBy("file_path").agg(
+            F.count("*").alias("row_count"), F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"), F.sum(row.cast("decimal(38,0)")).alias("contents"),
+        )
+
+    exported = contents(bars.withColumn("file_path", bar_file_path()))
+    found = contents(read_csv_files(spark, out, bars.schema)).select("file_path", F.struct("row_count", "contents").alias("found"))
+    names = bars.select(bar_file_path().alias("file_path"), "data_type", "bar_interval").distinct()
+    checked = exported.join(names, "file_path").join(found, "file_path", "left").checkpoint(eager=True)
+    wrong = checked.where(~F.col("found").eqNullSafe(F.struct("row_count", "contents"))).select("file_path").first()
+    if wrong is not None:
+        raise ValueError(f"exported file differs from its bars: {wrong.file_path}")
+    return checked.select("file_path", "data_type", "bar_interval", "row_count", "first_timestamp", "last_timestamp")
+
+
+def csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed long-term bars as CSV files, one for each series and width, with their manifest."""
+    checkpoint_root(spark)
+    bars = refresh_plans.daily_refresh(spark, data_dir).checkpoint(eager=True)
+    return run_csv_export(spark, bars, scratch_dir(spark, "csv-files"))
+
+
 # --- reports ----------------------------------------------------------------
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +223,9 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     resumes after its last stored bar (adjusted series re-fetch the ten-session
     overlap); the window ends 15 minutes before the run and is fetched in
     seven-day chunks; an adjusted price revision backfills the series' whole
-    history; stored bars are rewritten per price type and month.  Every series
-    gets one outcome, also if it was skipped or had no new bars.
+    history.  Only months with changed bars are rewritten; months before the
+    three-year window go, and series that were skipped, failed or had no new bars
+    keep all they have.  Every series gets one outcome.
     """
     cal = sessions(spark, data_dir)
     rows = landing(spark, data_dir, MINUTE_BARS)
@@ -240,10 +277,8 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
         failed = failed.unionByName(incomplete).distinct()
         fetched = fetched.join(incomplete, list(SERIES), "left_anti")
         outcomes = outcomes.join(incomplete, list(SERIES), "left_anti")
-    merged = apply_refresh(stored, fetched, history, outcomes, window_start, end)
-    merged = merged.checkpoint(eager=True)
-    write_bars_sink(spark, merged, f"{store}/bars", partitions=("data_type", "month"),
-                    series=SERIES, key=MINUTE_KEY)
+    merged = apply_refresh(stored.join(outcomes, list(SERIES), "left_semi"), fetched, history, outcomes, window_start, end)
+    replace_ranges(spark, *changed_part(merged, outcomes, window_start), f"{store}/bars")
     flags = every.join(skip.withColumn("inactive", F.lit(True)), "symbol", "left").join(
         failed.withColumn("_failed", F.lit(True)), list(SERIES), "left"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionbars.operators.state import (
+    failure_episodes,
     inactive_symbols as inactive_operator,
     pending_symbols as pending_operator,
     replace_report_rows as replace_operator,
@@ -54,3 +55,8 @@ def replace_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_retention(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Stored report rows still within retention."""
     return retention_operator(read_table(spark, data_dir, "report_history"), F.lit(as_of))
+
+
+def validation_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each output failed validation, for how many reports in a row, and when it recovered."""
+    return failure_episodes(read_table(spark, data_dir, "report_history"))

@@ -103,6 +103,30 @@ def write_bars(
     overwrite_partitions(spark, out, touched, path, partitions, ["symbol"], key)
 
 
+def replace_ranges(spark: SparkSession, rows: DataFrame, ranges: DataFrame, path: str,
+                   partitions: Sequence[str] = ("data_type", "month"), key: Sequence[str] = ("symbol", "data_type", "timestamp")) -> None:
+    """Replace the stored bars of each ``(symbol, data_type)`` from ``range_start`` up to ``range_end`` by ``rows``.
+
+    A null bound is open.  Bars outside the ranges stay, and only partitions
+    that hold replaced or new bars are rewritten: a day's update touches one
+    month.  The rows are checkpointed before anything is written, so a job that
+    fails can be run again.
+    """
+    checkpoint_root(spark)
+    new = rows.withColumn("month", F.trunc("timestamp", "month"))
+    schema = bars_schema(rows)
+    stored = read_or_empty(spark, path, schema)
+    series = ["symbol", "data_type"]
+    ts = F.col("timestamp")
+    in_range = (F.coalesce(ts >= F.col("range_start"), F.lit(True)) & F.coalesce(ts < F.col("range_end"), F.lit(True)))
+    keys = stored.select(*dict.fromkeys([*partitions, *key]))
+    replaced = keys.join(ranges.select(*series, "range_start", "range_end"), series).where(in_range).select(*keys.columns).distinct()
+    touched = replaced.select(*partitions).unionByName(new.select(*partitions)).distinct().checkpoint(eager=True)
+    keep = stored.join(touched, list(partitions), "left_semi").join(replaced, list(dict.fromkeys([*partitions, *key])), "left_anti")
+    out = keep.select(*schema.fieldNames()).unionByName(new.select(*schema.fieldNames())).checkpoint(eager=True)
+    overwrite_partitions(spark, out, touched, path, partitions, ["symbol"], key)
+
+
 def read_bars(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Stored bars in their written column order."""
     return read_or_empty(spark, path, schema).select(*schema.fieldNames())
