@@ -58,3 +58,46 @@ def run_coverage(runs: DataFrame, panel: DataFrame) -> DataFrame:
     return runs.join(seen, ["symbol", "member_from"], "left").select(
         "symbol", "member_from", "member_to", F.coalesce("_bars", F.lit(0)).cast("long").alias("bar_sessions"), "first_bar_date", "last_bar_date"
     )
+
+
+def page_audit(pages: DataFrame, members: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each page's member list shows against the page before, beside what its dated changes record.
+
+    One row for each symbol that joined or left by the lists, by the changes
+    between the two pages' dates, or by both.
+    """
+    clean = lambda c: F.translate(F.upper(F.regexp_replace(c, r"^\s+|\s+$", "")), ".", "/")
+    in_order = Window.orderBy("fetched_at", "page_id")  # one short row for each stored page
+    steps = pages.select("page_id", "fetched_at").select(
+        "page_id", F.to_date("fetched_at").alias("until"), F.lag("page_id").over(in_order).alias("before_id"), F.to_date(F.lag("fetched_at").over(in_order)).alias("since")
+    ).where("before_id is not null")
+    listed = members.select(F.col("page_id").alias("listed_on"), clean(F.col("symbol")).alias("symbol")).where("symbol <> ''").distinct()
+    sides = steps.select("page_id", F.explode(F.array(F.struct(F.col("page_id").alias("listed_on"), F.lit(1).alias("sign")), F.struct(F.col("before_id").alias("listed_on"), F.lit(-1).alias("sign")))).alias("s"))
+    moves = sides.select("page_id", "s.*").join(listed, "listed_on").groupBy("page_id", "symbol").agg(F.sum("sign").alias("sign")).where("sign <> 0")
+    observed = moves.select("page_id", "symbol", F.when(F.col("sign") > 0, "joined").otherwise("left").alias("change"), F.lit(True).alias("_seen"))
+    events = F.array(F.struct(F.lit("joined").alias("change"), F.col("added_ticker").alias("t")), F.struct(F.lit("left").alias("change"), F.col("removed_ticker").alias("t")))
+    dated = changes.select("page_id", "change_date", F.explode(events).alias("e")).select("page_id", "change_date", "e.change", clean(F.col("e.t")).alias("symbol"))
+    recorded = dated.where("symbol <> ''").join(steps, "page_id").where("change_date > since and change_date <= until").groupBy("page_id", "symbol", "change").agg(F.max("change_date").alias("recorded_on"))
+    both = observed.join(recorded, ["page_id", "symbol", "change"], "full_outer")
+    return both.select("page_id", "symbol", "change", F.coalesce("_seen", F.lit(False)).alias("observed"), "recorded_on")
+
+
+def index_levels(bars: DataFrame, runs: DataFrame, today: Column) -> DataFrame:
+    """Equal-weight index of each day's members beside one of the members of ``today``.
+
+    ``bars`` are daily bars with ``session_date``.  A return needs the symbol's
+    bar before and two positive closes.  A level is the product of 1 + the mean
+    return of all dates so far; dates without returns leave it as it is.
+    """
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("session_date"))
+    returns = bars.select(universe_spelling(F.col("symbol")).alias("symbol"), "session_date", F.when((F.col("close") > 0) & (before > 0), F.col("close") / before - 1).alias("r")).where("r is not null")
+    survivors = runs.where(today.between(F.col("member_from"), F.col("member_to"))).select("symbol", F.lit(True).alias("survivor"))
+    spans = runs.groupBy("symbol").agg(F.collect_list(F.struct("member_from", "member_to")).alias("spans"))  # a few for each symbol
+    tagged = returns.join(spans, "symbol").join(survivors, "symbol", "left")
+    member = F.exists("spans", lambda s: F.col("session_date").between(s["member_from"], s["member_to"]))
+    daily = tagged.groupBy("session_date").agg(
+        F.count_if(member).alias("members"), F.avg(F.when(member, F.col("r"))).alias("member_return"), F.avg(F.when(F.col("survivor"), F.col("r"))).alias("survivor_return")
+    ).where("members > 0 or survivor_return is not null")
+    so_far = Window.orderBy("session_date")  # one row for each trading day
+    level = lambda c: F.exp(F.coalesce(F.sum(F.log1p(c)).over(so_far), F.lit(0.0)))
+    return daily.select("*", level("member_return").alias("member_level"), level("survivor_return").alias("survivor_level"))

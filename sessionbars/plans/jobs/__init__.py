@@ -227,6 +227,7 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     three-year window go, and series that were skipped, failed or had no new bars
     keep all they have.  Every series gets one outcome.
     """
+    checkpoint_root(spark)
     cal = sessions(spark, data_dir)
     rows = landing(spark, data_dir, MINUTE_BARS)
     feed = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")))
@@ -243,7 +244,7 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     checks = read_table(spark, data_dir, "asset_status_checks")
     decisions = inactive_symbols(stored.select("symbol", "timestamp"), checks, ts_lit(as_of))
     inactive_records(decisions, checks, ts_lit(as_of)).write.mode("overwrite").parquet(f"{store}/inactive")
-    skip = decisions.where("skip").select("symbol")
+    skip = decisions.where("skip").select("symbol").checkpoint(eager=True)  # the bars it comes from are replaced below
     every = rows.select(*SERIES).distinct()
     series = every.join(skip, "symbol", "left_anti")
     marks = high_water_marks(series, stored, window_start, ts_lit(end_row.refresh_start))

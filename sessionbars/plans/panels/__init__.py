@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sessionbars.functions.time import DEFAULT_TZ, local_date
 from sessionbars.operators.calendar import regular_bars
 from sessionbars.operators.landing import latest_by_day
-from sessionbars.operators.members import member_bars, membership_runs, run_coverage
+from sessionbars.operators.members import index_levels, member_bars, membership_runs, page_audit, run_coverage
 from sessionbars.operators.resample import resample_tagged
 from sessionbars.operators.universe import latest_page
 from sessionbars.plans.inputs import HALFHOUR_BARS, landing, sessions
@@ -44,3 +44,15 @@ def run_member_panel(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 def member_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars of index members only while they were members: what each membership run has."""
     return run_member_panel(spark, data_dir, scratch_dir(spark, "member-panel"))
+
+
+def member_index_backtest(spark: SparkSession, data_dir: str, days: tuple[date, date] = PANEL_DAYS) -> DataFrame:
+    """An index of each day's members beside one of today's, to show what survivorship bias does to results."""
+    bars = adjusted_daily_bars(spark, data_dir).where(F.col("session_date").between(*days))
+    return index_levels(bars, index_membership(spark, data_dir, days), F.lit(days[1]))
+
+
+def membership_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits of the member lists that the dated changes don't explain, and the other way round."""
+    pages = read_table(spark, data_dir, "membership_pages")
+    return page_audit(pages, extract_members(pages), extract_member_changes(pages))

@@ -14,9 +14,10 @@ from sessionbars.operators.landing import SERIES, bar_columns
 from sessionbars.operators.maintenance import upsert_bars
 from sessionbars.operators.propagation import changed_bars, redo_from, since
 from sessionbars.operators.resample import resample_tagged
-from sessionbars.plans.inputs import MINUTE_BARS, latest, sessions
+from sessionbars.operators.versions import version_history, with_later_arrivals
+from sessionbars.plans.inputs import MINUTE_BARS, landing, latest, sessions
 from sessionbars.session import checkpoint_root, scratch_dir
-from sessionbars.sources.sinks import bars_schema, read_bars, replace_ranges, write_bars
+from sessionbars.sources.sinks import bars_schema, overwrite_partitions, read_bars, replace_ranges, write_bars
 
 MINUTE_REFETCHES = "minute_refetches"
 STAGES = ("minutes", "regular", "five_minutes")
@@ -72,3 +73,27 @@ def refetch_propagation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cal, store = sessions(spark, data_dir), scratch_dir(spark, "propagation")
     build_store(spark, bar_columns(latest(spark, data_dir, MINUTE_BARS)), cal, store)
     return propagate_refetch(spark, latest(spark, data_dir, MINUTE_REFETCHES), cal, store)
+
+
+def add_to_history(spark: SparkSession, arrivals: DataFrame, store: str) -> DataFrame:
+    """Add bar arrivals to the stored version history and return it; only months with arrivals are rewritten.
+
+    ``arrivals`` have an ``arrival`` column that orders those received at one instant.
+    """
+    checkpoint_root(spark)
+    order = ("arrival",)
+    schema = bars_schema(version_history(arrivals, order))
+    stored = read_bars(spark, store, schema)
+    months = arrivals.select("data_type", F.trunc("timestamp", "month").alias("month")).distinct().checkpoint(eager=True)
+    touched = stored.join(months, ["data_type", "month"], "left_semi").drop("month")
+    rows = with_later_arrivals(touched, arrivals, order).withColumn("month", F.trunc("timestamp", "month")).checkpoint(eager=True)
+    overwrite_partitions(spark, rows, months, store, ("data_type", "month"), ["symbol"], ("symbol", "timestamp", "known_from"))
+    return read_bars(spark, store, schema).drop("month")
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All versions of the one-minute bars, from the first answers and the later re-fetches."""
+    sources = [landing(spark, data_dir, table).withColumn("source", F.lit(k)) for k, table in enumerate((MINUTE_BARS, MINUTE_REFETCHES))]
+    arrivals = sources[0].unionByName(sources[1])
+    arrivals = arrivals.withColumn("arrival", F.struct("request_id", "row_no", "source")).drop("request_id", "row_no", "source")
+    return add_to_history(spark, arrivals, scratch_dir(spark, "bar-versions"))

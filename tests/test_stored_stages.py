@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sessionbars.operators.members import member_bars, membership_runs, run_coverage
+from sessionbars.operators.members import index_levels, member_bars, membership_runs, run_coverage
 from sessionbars.operators.state import failure_episodes
 from sessionbars.plans import jobs, propagation, refresh
 from sessionbars.plans.inputs import sessions
@@ -102,3 +102,76 @@ def test_csv_export_shares_and_replaces_files(spark):
         assert len(file.read().splitlines()) == 2
     assert os.path.exists(f"{out}/raw/csv/C_1hour_sip_historical.csv")
     assert jobs.run_csv_export(spark, bars.limit(0), tempfile.mkdtemp(prefix="csv-test-")).count() == 0
+
+
+def test_versions_are_the_last_values_at_any_instant(spark):
+    at = lambda hour: datetime(2025, 6, 4, hour)
+    rows = [(hour, n, close) for hour, n, close in [(1, 1, 10.0), (2, 2, 10.0), (3, 3, 11.0), (3, 4, None), (5, 5, None), (6, 6, 10.0), (7, 7, 12.0), (7, 7, 12.0)]]
+    arrivals = spark.createDataFrame([(*bar("A", (6, 3), "14:00", close), at(hour), n) for hour, n, close in rows], BARS + ", received_at timestamp, arrival int")
+    expected = [(at(1), at(3), 10.0), (at(3), at(6), None), (at(6), at(7), 10.0), (at(7), None, 12.0)]
+    store = tempfile.mkdtemp(prefix="versions-")
+    for first_hour, last_hour in ((1, 3), (4, 7), (7, 7)):  # in parts, and the last part twice
+        history = propagation.add_to_history(spark, arrivals.where(F.hour("received_at").between(first_hour, last_hour)), store)
+    assert sorted(((r.known_from, r.known_until, r.close) for r in history.collect()), key=lambda r: r[0]) == expected
+
+
+def test_index_levels(spark):
+    runs = spark.createDataFrame([("A", date(2025, 1, 1), date(2025, 1, 3)), ("B", date(2025, 1, 1), date(2025, 1, 9)), ("C", date(2025, 1, 4), date(2025, 1, 9))], "symbol string, member_from date, member_to date")
+    closes = {"A": [10, 20, 10, 5], "B": [10, 11, 0, 11], "C": [1, 2, 2, 3], "D": [1, 9, 9, 9]}
+    bars = spark.createDataFrame([(s, date(2025, 1, 2 + k), float(c)) for s, row in closes.items() for k, c in enumerate(row)], "symbol string, session_date date, close double")
+    found = [tuple(r)[1:] for r in index_levels(bars, runs, F.lit(date(2025, 1, 9))).orderBy("session_date").collect()]
+    assert [r[0] for r in found] == [2, 1, 1]
+    # A doubles and B gains a tenth; then only C has a return, of nothing, as B closes at 0; then C gains a half.
+    assert found[0][1:] == pytest.approx((0.55, 0.55, 1.55, 1.55))
+    assert found[1][1:] == pytest.approx((0.0, 0.0, 1.55, 1.55)) and found[2][1:] == pytest.approx((0.5, 0.5, 2.325, 2.325))
+
+
+@pytest.fixture
+def calendar(data_root):
+    return os.path.join(data_root, "sf0.001", "calendar_exceptions.parquet")
+
+
+def feed(spark, folder, table, rows, calendar, checks=()):
+    """Tables of one made-up data folder."""
+    frame = spark.createDataFrame([(k, 0, *row, row[2]) for k, row in enumerate(rows)], f"request_id long, row_no int, {BARS}, received_at timestamp")
+    frame.write.parquet(f"{folder}/{table}.parquet")
+    spark.read.parquet(calendar).write.parquet(f"{folder}/calendar_exceptions.parquet")
+    spark.createDataFrame(list(checks), "check_id long, symbol string, checked_at_utc timestamp, status string, last_bar_utc timestamp").write.parquet(f"{folder}/asset_status_checks.parquet")
+    return folder
+
+
+def test_collection_leaves_skipped_and_failed_series_alone(spark, calendar):
+    import pandas as pd
+
+    old = lambda s: (s, "raw", datetime(2022, 6, 15, 14), 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0)
+    rows = [old("OK"), old("FAIL"), old("IDLE"), bar("OK", (6, 5), "14:00"), bar("FAIL", (6, 5), "14:00"), bar("IDLE", (5, 1), "14:00")]
+    folder = feed(spark, tempfile.mkdtemp(prefix="collect-"), "minute_bars", rows, calendar, [(1, "IDLE", datetime(2025, 7, 1), "inactive", None)])
+    store = tempfile.mkdtemp(prefix="collect-store-")
+    jobs.run_minute_collection(spark, folder, store, datetime(2025, 6, 10))
+    assert spark.read.parquet(f"{store}/bars").count() == 6
+
+    def provider(symbol, data_type, start, end):  # made up: FAIL has no answer
+        if symbol != "OK":
+            raise RuntimeError("no answer")
+        return pd.DataFrame({"timestamp": [end], "close": [2.0]})
+
+    outcomes = {r.symbol: (r.status, r.inactive) for r in jobs.run_minute_collection(spark, folder, store, datetime(2025, 7, 24), provider).collect()}
+    assert outcomes == {"OK": ("success", False), "FAIL": ("failed", False), "IDLE": ("success", True)}
+    kept = {(r.symbol, r.timestamp.year) for r in spark.read.parquet(f"{store}/bars").collect()}
+    assert kept == {("OK", 2025), ("FAIL", 2022), ("FAIL", 2025), ("IDLE", 2022), ("IDLE", 2025)}
+
+
+def test_a_new_day_rewrites_one_month_of_long_term_bars(spark, calendar):
+    rows = [bar(s, day, hhmm) for s in ("A", "B") for day in ((5, 6), (6, 10), (7, 29), (7, 30)) for hhmm in ("14:00", "18:00")] + [bar("IDLE", (5, 6), "14:00")]
+    checks = [(1, "IDLE", datetime(2025, 7, 1), "inactive", None)]
+    store = tempfile.mkdtemp(prefix="daily-store-")
+    files = lambda: {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(f"{store}/bars") for f in names if f.endswith(".parquet")}
+    refresh.run_daily_refresh(spark, feed(spark, tempfile.mkdtemp(prefix="daily-"), "halfhour_bars", rows, calendar, checks), store, datetime(2025, 7, 31))
+    before = files()
+    folder = feed(spark, tempfile.mkdtemp(prefix="daily-"), "halfhour_bars", [*rows, bar("A", (7, 31), "14:00")], calendar, checks)
+    refresh.run_daily_refresh(spark, folder, store, datetime(2025, 8, 1))
+    after = files()
+    assert {f for f in before if "month=2025-07" not in f} == {f for f in after if before.get(f) == after[f] and "month=2025-07" not in f} == {f for f in after if "month=2025-07" not in f}
+    last = {r.symbol: (r.status, r.inactive, r.added_rows) for r in spark.read.parquet(f"{store}/outcomes").where("target_session_utc = '2025-07-31 20:00:00'").collect()}
+    assert last == {"A": ("success", False, 3), "B": ("success", False, 0), "IDLE": ("success", True, 0)}
+    assert spark.read.parquet(f"{store}/bars").where("symbol = 'A' and bar_interval = '1day'").count() == 5
