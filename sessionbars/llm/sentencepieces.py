@@ -36,7 +36,7 @@ _WHITE_SET = set(re.findall(f"[{WHITE}]", "".join(map(chr, range(0x3001)))))
 #: Long texts are cut into blocks of about so many characters.
 BLOCK = 1 << 20
 #: A task clears the parts that it knows when they take about so many bytes beside their ids; those in use come back.
-REMEMBERED = 24 << 20
+REMEMBERED = 16 << 20
 
 _loaded: dict[int, Pieces] = {}
 codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
