@@ -8,21 +8,23 @@ earliest point that falls to it.  Two signatures agree in a register with the
 texts' similarity as probability.  Runs of registers are hashed into bands;
 texts that share a band are compared in full.
 
-In crowded bands the shingles that no other text of such bands has set an exact
-limit to what a text can share with any other; texts and pairs that it rules out
-are left out.  All others are first compared with two central texts, one of them
-with the fewest shingles of its own, as the source of many copies has.  Classes
-that are still apart are then compared by their most promising pair, and only
-those that this leaves apart pair by pair.
+Texts in crowded bands are first compared with two central ones only, one of them
+with the fewest shingles of its own, as the source of many copies has.  Texts
+that are still in different classes are then compared if they share a shingle
+that is rare for both: with a text's shingles in order of frequency, two similar
+texts must meet among the first few of each, so that this leaves out no link.
+A text that isn't linked to the source of a group has more shingles of its own
+than that, so it doesn't meet the whole group again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionbars.llm.graph import components
@@ -34,15 +36,14 @@ BANDS, ROWS = 26, 5
 SIMILARITY = 0.8
 #: In bands with more texts than this, each is first compared with two central ones.
 SMALL_BAND = 8
-#: What is left to compare in a crowded band is shared out in parts of about so many texts.
-PART = 512
 #: A text looks for central texts in so many of its crowded bands, the most crowded first.
 STAR_BANDS = 4
-#: Registers of the longer signatures that texts in crowded bands get.
-LONG = 1040
-#: Long signatures of texts that are similar enough agree in a share of registers this far below the similarity
-#: with a probability of about 1 in 100,000, less than that of missing every band.
-LEEWAY = 0.055
+#: Most rows of tokens that a task hands over at once.
+TOKEN_ROWS = 1 << 18
+#: Bounds are this much wider than exact, for errors of rounding.
+ROUNDING = 1e-6
+#: Sizes of texts count as one where the larger is at most this many times the smaller.
+SIZE_STEP = 1.02
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, registers: int = BANDS * ROWS) -> np.ndarray:
@@ -114,81 +115,70 @@ def _similar(threshold: float):
     return keep
 
 
-def _promising(least: float):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (text_bytes(batch[c])[0].reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
-            agreement = (a == b).mean(axis=1)
-            pairs = batch.select(["a", "b", "class_a", "class_b"]).append_column("agreement", pa.array(agreement))
-            yield pairs.filter(pa.array(agreement >= least))
-
-    return keep
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each occurrence of a shingle; the first, second ... occurrence in a text are different tokens."""
     for batch in slices(batches):
         text, shingle, count = shingle_bags(*text_bytes(batch["text"]))
-        yield pa.RecordBatch.from_arrays([batch["content"].take(pa.array(text)), pa.array(shingle.astype(np.int64)), pa.array(count)], ["content", "shingle", "count"])
+        size = np.bincount(text, count, len(batch)).astype(np.int64)
+        row = np.repeat(np.arange(len(count)), count)
+        occurrence = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        token = mixed(shingle[row] + mixed(occurrence.astype(np.uint64)))
+        for start in range(0, len(row), TOKEN_ROWS):
+            part = row[start : start + TOKEN_ROWS]
+            columns = [batch[c].take(pa.array(text[part])) for c in ("id", "content")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(size[text[part]]), pa.array(token[start : start + TOKEN_ROWS].view(np.int64))], ["id", "content", "size", "token"])
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        found = signatures(*shingle_bags(*text_bytes(batch["text"])), len(batch), LONG)
-        bytes_ = (mixed(found.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-        yield batch.select(["id", "content", "shingles", "shared"]).append_column("sketch", pa.array([row.tobytes() for row in bytes_], pa.binary()))
+def _rare_tokens(docs: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """(id, size, own, place, token): the tokens at which a text in crowded bands can first meet a similar one.
 
+    ``place`` is the token's place among all of the text, rarest first; the
+    first ``own`` occur in no other text and aren't returned.
+    """
+    content = F.xxhash64(F.unhex(F.md5("text"))).alias("content")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowded.select("id"), "id").distinct()
+    tokens = saved(texts.select("id", content, "text").mapInArrow(_tokens, "id long, content long, size long, token long"), "tokens")
+    common = tokens.groupBy("token").agg(F.count("*").alias("texts")).filter("texts > 1")
+    text = Window.partitionBy("id", "content")
+    placed = tokens.join(common, "token").withColumn("own", F.col("size") - F.count("*").over(text))
+    placed = placed.withColumn("place", F.col("own") + F.row_number().over(text.orderBy("texts", "token")) - 1)
+    return placed.filter(F.col("place") <= (1 - threshold) * F.col("size") + ROUNDING).select("id", "size", "own", "place", "token")
 
-def _sharing(docs: DataFrame, crowded: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """(id, shingles, shared, sketch, bands) of the texts in crowded bands that share enough shingles with others to have a near copy there.
 
-    ``shared`` counts the shingles that occur in any other text of these bands.
-    """
-    ids = crowded.select("id")
-    content = F.xxhash64(F.unhex(F.md5("text")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id").select(content.alias("content"), "text")
-    single = texts.mapInArrow(_shingles, "content long, shingle long, count long").groupBy("shingle").agg(F.count("*").alias("texts"), F.min("content").alias("content"), F.sum("count").alias("count")).filter("texts = 1")
-    own = single.groupBy("content").agg(F.sum("count").alias("own"))
-    rows = signed.select(F.col("doc_id").alias("id"), F.xxhash64("content").alias("content"), "shingles").join(ids, "id").distinct()
-    shared = F.col("shingles") - F.coalesce("own", F.lit(0))
-    rows = rows.join(own, "content", "left").withColumn("shared", shared).filter(F.col("shared") >= threshold * F.col("shingles"))
-    sketched = rows.join(texts, "content").select("id", "content", "shingles", "shared", "text").mapInArrow(_sketched, "id long, content long, shingles long, shared long, sketch binary")
-    return sketched.dropDuplicates(["id", "content"]).drop("content").join(crowded, "id")
-
-
-def _first_pairs(members: DataFrame, sharing: DataFrame) -> DataFrame:
+def _first_pairs(members: DataFrame, crowded: DataFrame, rare: DataFrame) -> DataFrame:
     """Pairs (a, b): all of small bands, and those with a central text of crowded ones."""
     few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
     pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b").distinct()
     most_crowded = F.slice(F.reverse(F.array_sort("bands")), 1, STAR_BANDS)
-    many = sharing.select("id", (1 - F.col("shared") / F.col("shingles")).alias("own"), F.explode(most_crowded).alias("in")).select("id", "own", "in.band")
+    sharing = rare.groupBy("id").agg(F.min(F.col("own") / F.col("size")).alias("own"))
+    many = crowded.join(sharing, "id").select("id", "own", F.explode(most_crowded).alias("in")).select("id", "own", "in.band")
     centres = many.groupBy("band").agg(F.min_by("id", F.struct("own", "id")).alias("source"), F.min_by("id", F.xxhash64("id")).alias("centre"))
     stars = many.join(centres, "band").groupBy("id").agg(F.array_union(F.collect_set("source"), F.collect_set("centre")).alias("with"))
     stars = stars.select(F.col("id").alias("a"), F.explode("with").alias("b")).filter("a <> b")
     return pairs.union(stars.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
-def _open_pairs(classes: DataFrame, sharing: DataFrame, threshold: float, leeway: float) -> DataFrame:
-    """Pairs (a, b) of texts in a crowded band that are in different classes so far, can share enough and whose signatures agree well."""
-    known = sharing.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    bands = known.select("class", F.explode("bands").alias("in")).select("class", "in.band").distinct()
-    unsettled = bands.groupBy("band").agg(F.count("*").alias("classes")).filter("classes > 1").select("band")
-    rows = known.select("id", "class", "shingles", "shared", "sketch", F.explode("bands").alias("in")).select("*", "in.band", "in.n").join(unsettled, "band")
-    parts = F.floor(F.col("n") / PART).cast("int")
-    side = lambda end, part: rows.select("band", part.alias("part"), *(F.col(c).alias(f"{c}_{end}") for c in ("id", "class", "shingles", "shared", "sketch")))
-    every, one = F.explode(F.sequence(F.lit(0), parts)), F.pmod(F.xxhash64("id"), parts + 1).cast("int")
-    most = F.least("shared_a", "shared_b")
-    possible = most >= threshold * (F.col("shingles_a") + F.col("shingles_b") - most)
-    pairs = side("a", every).join(side("b", one), ["band", "part"]).filter(F.expr("class_a < class_b") & possible)
-    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b", "sketch_a", "sketch_b")
-    return pairs.mapInArrow(_promising(threshold - leeway), "a long, b long, class_a long, class_b long, agreement double").distinct()
-
+def _open_pairs(classes: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in different classes so far that can be similar, by the first token that they share.
 
-def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose classes have not become one."""
-    for end in ("class_a", "class_b"):
-        now = classes.select(F.col("id").alias(end), F.col("component").alias(f"_{end}"))
-        pairs = pairs.join(now, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
-    return pairs.filter("_class_a <> _class_b").select("a", "b")
+    Similar texts of sizes m and n share at least (m + n) * threshold / (1 +
+    threshold) tokens, and at most those from the first shared one on.  So a
+    token late in a text's order only counts for smaller partners, and each is
+    looked up by the step of the partner's size.  Texts of the largest class at
+    a token only meet those of other classes.
+    """
+    step = lambda size: F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(SIZE_STEP)).cast("int")
+    size, left = F.col("size"), F.col("size") - F.col("place")
+    smallest, largest = threshold * size - ROUNDING, left * (1 + threshold) / threshold - size + ROUNDING
+    known = rare.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    main = known.groupBy("token", "class").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
+    rows = known.join(main.filter("classes > 1"), "token").filter(largest >= smallest)
+    rows = rows.select("token", "id", "class", "main", "size", left.alias("left"), step(size + ROUNDING).alias("step"), F.explode(F.sequence(step(smallest), step(largest))).alias("partner"))
+    a = rows.filter("class <> main").select("token", "step", "partner", *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "size", "left")))
+    b = rows.select("token", F.col("partner").alias("step"), F.col("step").alias("partner"), *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "left")))
+    enough = F.least("left_a", "left_b") * (1 + threshold) + ROUNDING >= threshold * (F.col("size_a") + F.col("size_b"))
+    pairs = a.join(b, ["token", "step", "partner"]).filter(F.expr("class_a <> class_b") & enough)
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
 def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -198,16 +188,13 @@ def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(threshold), "a long, b long")
 
 
-def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY, leeway: float = LEEWAY) -> DataFrame:
+def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each row; class_id is the smallest doc_id of all that are linked, directly or through others.
 
     Equal texts are one class, null and empty texts too.  A text without words
     has no near copies besides.  Words are runs of letters and digits, without
     regard to the case of ASCII letters; a text under five words is one shingle.
     Rows without an id take no part in classes: their class_id is null.
-
-    In crowded bands, pairs whose signatures agree in less than ``threshold -
-    leeway`` of the registers aren't compared; with a leeway of 1 all are.
     """
     text = F.coalesce("text", F.lit(""))
     signed = saved(docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.unhex(F.md5(text)).alias("content")).mapInArrow(_signed, "doc_id long, content binary, shingles long, bands array<long>"), "signatures")
@@ -216,13 +203,10 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY, leeway: fl
     crowding = originals.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = saved(originals.join(crowding, "band"), "shared-bands")
     crowded = members.filter(F.col("n") > SMALL_BAND).groupBy("id").agg(F.collect_list(F.struct("n", "band")).alias("bands"))
-    sharing = saved(_sharing(docs, crowded, signed, threshold), "sharing-texts")
-    links = saved(_links(docs, saved(_first_pairs(members, sharing), "near-copy-candidates"), threshold), "near-copy-links")
-    apart = saved(_open_pairs(components(links), sharing, threshold, leeway), "open-candidates")
-    best = apart.groupBy("class_a", "class_b").agg(F.max_by(F.struct("a", "b"), F.struct("agreement", "a", "b")).alias("pair")).select("pair.*")
-    links = links.union(saved(_links(docs, best, threshold), "best-links"))
-    rest = saved(_still_apart(apart, components(links)), "last-candidates")
-    linked = components(links.union(saved(_links(docs, rest, threshold), "last-links")))
+    rare = saved(_rare_tokens(docs, crowded, threshold), "rare-tokens")
+    links = saved(_links(docs, saved(_first_pairs(members, crowded, rare), "near-copy-candidates"), threshold), "near-copy-links")
+    apart = saved(_open_pairs(components(links), rare, threshold), "open-candidates")
+    linked = components(links.union(saved(_links(docs, apart, threshold), "last-links")))
     classes = firsts.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
     return signed.select("doc_id", "content").join(classes, "content").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
