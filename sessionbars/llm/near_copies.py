@@ -8,13 +8,12 @@ earliest point that falls to it.  Two signatures agree in a register with the
 texts' similarity as probability.  Runs of registers are hashed into bands;
 texts that share a band are compared in full.
 
-Texts in crowded bands are first compared with two central ones only, one of them
-with the fewest shingles of its own, as the source of many copies has.  Texts
-that are still in different classes are then compared if they share a shingle
-that is rare for both: with a text's shingles in order of frequency, two similar
-texts must meet among the first few of each, so that this leaves out no link.
-A text that isn't linked to the source of a group has more shingles of its own
-than that, so it doesn't meet the whole group again.
+Texts in crowded bands are compared if they share a token that is rare for both:
+with a text's shingles in order of frequency, two similar texts must meet among
+the first few of each, so that this leaves out no link.  Those that meet at a
+token are first compared with a central one only; texts that are then still in
+different classes are compared pair by pair.  A text that isn't linked to the
+source of a group has enough shingles of its own not to meet the whole group.
 """
 
 from __future__ import annotations
@@ -34,10 +33,8 @@ from sessionbars.session import read_table
 #: A pair with a similarity of 0.8 misses every band with a probability of 3 in 100,000.
 BANDS, ROWS = 26, 5
 SIMILARITY = 0.8
-#: In bands with more texts than this, each is first compared with two central ones.
+#: In bands with more texts than this, each is first compared with central ones.
 SMALL_BAND = 8
-#: A text looks for central texts in so many of its crowded bands, the most crowded first.
-STAR_BANDS = 4
 #: Most rows of tokens that a task hands over at once.
 TOKEN_ROWS = 1 << 18
 #: Bounds are this much wider than exact, for errors of rounding.
@@ -136,7 +133,7 @@ def _rare_tokens(docs: DataFrame, crowded: DataFrame, threshold: float) -> DataF
     first ``own`` occur in no other text and aren't returned.
     """
     content = F.xxhash64(F.unhex(F.md5("text"))).alias("content")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowded.select("id"), "id").distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowded, "id").distinct()
     tokens = saved(texts.select("id", content, "text").mapInArrow(_tokens, "id long, content long, size long, token long"), "tokens")
     common = tokens.groupBy("token").agg(F.count("*").alias("texts")).filter("texts > 1")
     text = Window.partitionBy("id", "content")
@@ -145,40 +142,55 @@ def _rare_tokens(docs: DataFrame, crowded: DataFrame, threshold: float) -> DataF
     return placed.filter(F.col("place") <= (1 - threshold) * F.col("size") + ROUNDING).select("id", "size", "own", "place", "token")
 
 
-def _first_pairs(members: DataFrame, crowded: DataFrame, rare: DataFrame) -> DataFrame:
-    """Pairs (a, b): all of small bands, and those with a central text of crowded ones."""
-    few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
-    pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b").distinct()
-    most_crowded = F.slice(F.reverse(F.array_sort("bands")), 1, STAR_BANDS)
-    sharing = rare.groupBy("id").agg(F.min(F.col("own") / F.col("size")).alias("own"))
-    many = crowded.join(sharing, "id").select("id", "own", F.explode(most_crowded).alias("in")).select("id", "own", "in.band")
-    centres = many.groupBy("band").agg(F.min_by("id", F.struct("own", "id")).alias("source"), F.min_by("id", F.xxhash64("id")).alias("centre"))
-    stars = many.join(centres, "band").groupBy("id").agg(F.array_union(F.collect_set("source"), F.collect_set("centre")).alias("with"))
-    stars = stars.select(F.col("id").alias("a"), F.explode("with").alias("b")).filter("a <> b")
-    return pairs.union(stars.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
-
-
-def _open_pairs(classes: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of texts in different classes so far that can be similar, by the first token that they share.
+def _meetings(rare: DataFrame, threshold: float) -> DataFrame:
+    """The tokens of ``rare`` once for each step of sizes of the partners that a text can first meet there.
 
     Similar texts of sizes m and n share at least (m + n) * threshold / (1 +
-    threshold) tokens, and at most those from the first shared one on.  So a
-    token late in a text's order only counts for smaller partners, and each is
-    looked up by the step of the partner's size.  Texts of the largest class at
-    a token only meet those of other classes.
+    threshold) tokens, and at most those from the first shared one on, ``left``.
+    So a token late in a text's order only counts for smaller partners.
     """
     step = lambda size: F.floor(F.log(F.greatest(size, F.lit(1.0))) / math.log(SIZE_STEP)).cast("int")
     size, left = F.col("size"), F.col("size") - F.col("place")
     smallest, largest = threshold * size - ROUNDING, left * (1 + threshold) / threshold - size + ROUNDING
+    rows = rare.filter(largest >= smallest).withColumn("left", left).withColumn("step", step(size + ROUNDING))
+    return rows.withColumn("partner", F.explode(F.sequence(step(smallest), step(largest))))
+
+
+def _matched(a: DataFrame, b: DataFrame, threshold: float, *columns: str) -> DataFrame:
+    """Rows of two tables of meetings at the same token that can be similar, with ``_a`` and ``_b`` after the names of columns."""
+    columns = ("id", "size", "left", *columns)
+    a = a.select("token", "step", "partner", *(F.col(c).alias(f"{c}_a") for c in columns))
+    b = b.select("token", F.col("partner").alias("step"), F.col("step").alias("partner"), *(F.col(c).alias(f"{c}_b") for c in columns))
+    enough = F.least("left_a", "left_b") * (1 + threshold) + ROUNDING >= threshold * (F.col("size_a") + F.col("size_b"))
+    return a.join(b, ["token", "step", "partner"]).filter(enough)
+
+
+def _pairs(matched: DataFrame) -> DataFrame:
+    return matched.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).filter("a < b").distinct()
+
+
+def _first_pairs(members: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b): all of small bands, and texts of crowded ones with the central text of each meeting.
+
+    That is the one whose place and size leave most room for shared tokens.
+    """
+    few = members.filter(F.col("n") <= SMALL_BAND).select("band", "id")
+    pairs = few.select("band", F.col("id").alias("a")).join(few.select("band", F.col("id").alias("b")), "band").filter("a < b").select("a", "b")
+    meetings = _meetings(rare, threshold)
+    room = F.col("left") * (1 + threshold) - F.col("size") * threshold
+    centres = meetings.groupBy("token", "step", "partner").agg(F.max(F.struct(room, "id", "size", "left")).alias("centre")).select("token", "step", "partner", "centre.*")
+    return pairs.union(_pairs(_matched(meetings, centres, threshold))).distinct()
+
+
+def _open_pairs(classes: DataFrame, rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of texts in different classes so far that can be similar.
+
+    Texts of the largest class at a token only meet those of other classes.
+    """
     known = rare.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
     main = known.groupBy("token", "class").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"))
-    rows = known.join(main.filter("classes > 1"), "token").filter(largest >= smallest)
-    rows = rows.select("token", "id", "class", "main", "size", left.alias("left"), step(size + ROUNDING).alias("step"), F.explode(F.sequence(step(smallest), step(largest))).alias("partner"))
-    a = rows.filter("class <> main").select("token", "step", "partner", *(F.col(c).alias(f"{c}_a") for c in ("id", "class", "size", "left")))
-    b = rows.select("token", F.col("partner").alias("step"), F.col("step").alias("partner"), *(F.col(c).alias(f"{c}_b") for c in ("id", "class", "size", "left")))
-    enough = F.least("left_a", "left_b") * (1 + threshold) + ROUNDING >= threshold * (F.col("size_a") + F.col("size_b"))
-    pairs = a.join(b, ["token", "step", "partner"]).filter(F.expr("class_a <> class_b") & enough)
-    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    meetings = _meetings(known.join(main.filter("classes > 1"), "token"), threshold)
+    return _pairs(_matched(meetings.filter("class <> main"), meetings, threshold, "class").filter("class_a <> class_b"))
 
 
 def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -202,9 +214,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFra
     originals = signed.withColumnRenamed("doc_id", "id").join(firsts, ["content", "id"]).select("id", F.explode("bands").alias("band")).distinct()
     crowding = originals.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     members = saved(originals.join(crowding, "band"), "shared-bands")
-    crowded = members.filter(F.col("n") > SMALL_BAND).groupBy("id").agg(F.collect_list(F.struct("n", "band")).alias("bands"))
+    crowded = members.filter(F.col("n") > SMALL_BAND).select("id").distinct()
     rare = saved(_rare_tokens(docs, crowded, threshold), "rare-tokens")
-    links = saved(_links(docs, saved(_first_pairs(members, crowded, rare), "near-copy-candidates"), threshold), "near-copy-links")
+    links = saved(_links(docs, saved(_first_pairs(members, rare, threshold), "near-copy-candidates"), threshold), "near-copy-links")
     apart = saved(_open_pairs(components(links), rare, threshold), "open-candidates")
     linked = components(links.union(saved(_links(docs, apart, threshold), "last-links")))
     classes = firsts.join(linked, "id", "left").select("content", F.coalesce("component", "id").alias("class_id"))
