@@ -44,7 +44,16 @@ from sessionbars.plans import universe as universe_plans
 from sessionbars.plans.inputs import MINUTE_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
 from sessionbars.session import checkpoint_root, read_table, scratch_dir
 from sessionbars.sources.catalog import read_fund_catalog
-from sessionbars.sources.csv_files import FILE_COLUMNS, bar_file_path, read_csv_files, write_csv_files
+from sessionbars.sources.bar_files import REQUIRED_COLUMNS, header_names, read_bars_csv
+from sessionbars.sources.csv_files import (
+    FILE_COLUMNS,
+    bar_file_path,
+    read_csv_files,
+    read_line_files,
+    regular_session_lines,
+    write_csv_files,
+    write_line_files,
+)
 from sessionbars.sources.sinks import (
     bars_schema,
     publish_report as publish_report_sink,
@@ -110,6 +119,29 @@ def run_csv_export(spark: SparkSession, bars: DataFrame, out: str) -> DataFrame:
     return checked.select("file_path", "data_type", "bar_interval", "row_count", "first_timestamp", "last_timestamp")
 
 
+def run_csv_session_filter(spark: SparkSession, lines: DataFrame, cal: DataFrame, out: str) -> DataFrame:
+    """Filter CSV bar files to regular sessions and write each under its own name below ``out``.
+
+    Returns one row for each file of ``lines``: rows in, rows out and the
+    required columns that it lacks; such a file isn't written.
+    """
+    write_line_files(spark, regular_session_lines(lines, cal), out)
+    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("rows_in"))
+    written = read_line_files(spark, out).groupBy("file_name").agg((F.count("*") - 1).alias("rows_out"))
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_COLUMNS)), names)
+    return files.join(header_names(lines), "file_name", "left").join(written, "file_name", "left").select(
+        "file_name", "rows_in", F.when(F.size(missing) == 0, F.col("rows_out")).alias("rows_out"), missing.alias("missing_columns"))
+
+
+def csv_session_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored CSV bar files filtered to regular sessions, written as CSV again and read back."""
+    store = scratch_dir(spark, "csv-filter")
+    report = run_csv_session_filter(spark, read_table(spark, data_dir, "bar_file_lines"), sessions(spark, data_dir), f"{store}/files")
+    report.write.parquet(f"{store}/report")
+    return read_bars_csv(read_line_files(spark, f"{store}/files"))
+
+
 def csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed long-term bars as CSV files, one for each series and width, with their manifest."""
     checkpoint_root(spark)

@@ -7,10 +7,12 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from sessionbars.operators.calendar import trading_sessions
 from sessionbars.operators.members import index_levels, member_bars, membership_runs, run_coverage
 from sessionbars.operators.state import failure_episodes
 from sessionbars.plans import jobs, propagation, refresh
 from sessionbars.plans.inputs import sessions
+from sessionbars.sources.csv_files import read_line_files
 from sessionbars.sources.sinks import replace_ranges
 
 BARS = "symbol string, data_type string, timestamp timestamp, open double, high double, low double, close double, volume double, trade_count double, vwap double"
@@ -175,3 +177,43 @@ def test_a_new_day_rewrites_one_month_of_long_term_bars(spark, calendar):
     last = {r.symbol: (r.status, r.inactive, r.added_rows) for r in spark.read.parquet(f"{store}/outcomes").where("target_session_utc = '2025-07-31 20:00:00'").collect()}
     assert last == {"A": ("success", False, 3), "B": ("success", False, 0), "IDLE": ("success", True, 0)}
     assert spark.read.parquet(f"{store}/bars").where("symbol = 'A' and bar_interval = '1day'").count() == 5
+
+
+def test_csv_files_filtered_by_session(spark):
+    """Made-up files: one without volume, one with an extra column and bad values, one without timestamps."""
+    files = {
+        "a/X 1+2%.csv": ["close, Timestamp,symbol", "1,2024-07-03T13:29:00Z,X", "2,2024-07-03 13:30:00,X", "2,2024-07-03 13:30:00,X", "n/a,2024-07-03 16:59:00,X",
+                         "4,2024-07-03 17:00:00,X", "5,2024-07-04 15:00:00,X", "6,,X", "7,2024-07-05 14:00:00"],
+        "Y.csv": ["symbol,timestamp,note,volume", "Y,1720015200,first,10", "Y,1720015260,,0", "Y,1720015320,x,", "Y,1720015380,last,1e7,spare"],
+        "late.csv": ["symbol,timestamp", "Z,2024-07-03 23:00:00"],
+        "no_time.csv": ["symbol,close", "Z,1"],
+    }
+    lines = spark.createDataFrame([(f, n, t) for f, ts in files.items() for n, t in enumerate(ts, 1)], "file_name string, line_no int, line string")
+    exceptions = spark.createDataFrame([("XNYS", "America/New_York", date(2024, 7, 3), "early_close", "13:00"), ("XNYS", "America/New_York", date(2024, 7, 4), "closed", None)],
+                                       "calendar string, tz string, exception_date date, kind string, early_close_local string")
+    cal = trading_sessions(exceptions)
+    out = tempfile.mkdtemp(prefix="csv-test-")
+    report = {r.file_name: (r.rows_in, r.rows_out, r.missing_columns) for r in jobs.run_csv_session_filter(spark, lines, cal, out).collect()}
+    assert report == {"a/X 1+2%.csv": (8, 4, []), "Y.csv": (4, 2, []), "late.csv": (1, 0, []), "no_time.csv": (1, None, ["timestamp"])}
+    with open(f"{out}/a/X 1+2%.csv") as one, open(f"{out}/Y.csv") as other, open(f"{out}/late.csv") as late:
+        zone = ".000000+00:00"
+        assert one.read().splitlines() == ["symbol,timestamp,close", *[f"X,2024-07-03 13:30:00{zone},2.0"] * 2, f"X,2024-07-03 16:59:00{zone},", f",2024-07-05 14:00:00{zone},7.0"]
+        assert other.read().splitlines() == ["symbol,timestamp,note,volume", f"Y,2024-07-03 14:00:00{zone},first,10.0", f"Y,2024-07-03 14:03:00{zone},last,1.0E7"]
+        assert late.read() == "symbol,timestamp\n"
+    stored = read_line_files(spark, out)
+    again = tempfile.mkdtemp(prefix="csv-test-")
+    jobs.run_csv_session_filter(spark, stored, cal, again)
+    assert sorted(map(tuple, read_line_files(spark, again).collect())) == sorted(map(tuple, stored.collect()))
+
+
+def test_lines_are_numbered_across_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    with open(f"{folder}/long.csv", "w") as fh:
+        fh.writelines(f"line {n}\n" for n in range(1, 20001))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_line_files(spark, folder)
+        assert lines.where("line = concat('line ', line_no)").count() == lines.count() == 20000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
