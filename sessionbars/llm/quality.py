@@ -34,8 +34,13 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n = len(offsets) - 1
     size = np.maximum(np.diff(offsets), 1)
 
+    some_text = np.flatnonzero(np.diff(offsets))
+
     def share(of: np.ndarray) -> np.ndarray:
-        return np.diff(np.r_[0, np.cumsum(of)][offsets]) / size
+        total = np.zeros(n)
+        if len(some_text):
+            total[some_text] = np.add.reduceat(of, offsets[some_text], dtype=np.int64)
+        return total / size
 
     def among(characters: bytes) -> np.ndarray:
         table = np.zeros(256, bool)

@@ -13,6 +13,8 @@ from sessionbars.session import scratch_dir
 
 #: Texts are handled in slices of about so many bytes, so that a task's memory doesn't follow its partition.
 SLICE_BYTES = 2 << 20
+#: Longer texts are read in pieces of so many bytes, and so many shingles are made at a time.
+PIECE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EVEN = np.uint64(0xD6E8FEB86659FD93)
@@ -89,28 +91,53 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word of the texts, each word's length, and the n + 1 offsets between the texts' words.
-
-    A word is a run of ASCII letters and digits and of bytes above 127; case of
-    ASCII letters doesn't count.
-    """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+def _word_parts(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and sum of powers of each word of a piece of text; words also end at ``edges``."""
     letter = WORD_BYTE[data]
     inside = letter > 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    edges = offsets[:-1][np.diff(offsets) > 0]
     first[edges] = inside[edges]
-    last[edges[edges > 0] - 1] = inside[edges[edges > 0] - 1]
+    last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letter * power[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts]), ends - starts, np.searchsorted(starts, offsets)
+    return starts, ends, (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, piece: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word of the texts, each word's length, and the n + 1 offsets between the texts' words.
+
+    A word is a run of ASCII letters and digits and of bytes above 127; case of
+    ASCII letters doesn't count.  The bytes are read in pieces; what a border
+    between pieces cuts is put together again.
+    """
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    parts = []
+    for at in range(0, len(data), piece):
+        edges = offsets[np.searchsorted(offsets, at, "right") : np.searchsorted(offsets, min(at + piece, len(data)), "left")] - at
+        starts, ends, sums = _word_parts(data[at : at + piece], edges)
+        parts.append((starts + at, ends + at, sums))
+    starts, ends, sums = (np.concatenate(p) for p in zip(*parts))
+    del parts
+    cut = np.searchsorted(starts, np.setdiff1d(np.arange(piece, len(data), piece), offsets))
+    cut = cut[(cut > 0) & (cut < len(starts))]
+    cut = cut[(starts[cut] == ends[cut - 1]) & (starts[cut] % piece == 0)]
+    whole = np.ones(len(starts), bool)
+    head = 0
+    for k in cut.tolist():  # one for each border at most
+        head = k - 1 if whole[k - 1] else head
+        rest = int(sums[k]) * pow(int(_ODD), int(starts[k] - starts[head]), 1 << 64)
+        sums[head] = (int(sums[head]) + rest) % (1 << 64)
+        whole[k] = False
+    if len(cut):
+        tails = np.r_[np.flatnonzero(whole)[1:], len(starts)] - 1
+        starts, ends, sums = starts[whole], ends[tails], sums[whole]
+    return mixed(sums), ends - starts, np.searchsorted(starts, offsets)
 
 
 def shingle_bags(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,14 +148,18 @@ def shingle_bags(data: np.ndarray, offsets: np.ndarray, width: int = 5) -> tuple
     """
     words, _, places = word_hashes(data, offsets)
     n = np.diff(places)
-    each = np.where(n > 0, np.maximum(n - width + 1, 1), 0)
-    text = np.repeat(np.arange(len(n)), each)
-    at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + places[text]
-    end = places[text + 1]
-    shingle = np.zeros(len(at), np.uint64)
+    ends = np.cumsum(np.where(n > 0, np.maximum(n - width + 1, 1), 0))
+    key = np.empty(ends[-1] if len(ends) else 0, np.uint64)
     padded = np.r_[words, np.zeros(width, np.uint64)]
-    for k in range(width):
-        shingle = shingle * _ODD + np.where(at + k < end, padded[at + k], np.uint64(k))
-    key = np.sort((text.astype(np.uint64) << np.uint64(44)) | (mixed(shingle) >> np.uint64(20)))
+    for start in range(0, len(key), PIECE_BYTES):
+        number = np.arange(start, min(start + PIECE_BYTES, len(key)))
+        text = np.searchsorted(ends, number, "right")
+        at = number - np.r_[0, ends][text] + places[text]
+        end = places[text + 1]
+        shingle = np.zeros(len(at), np.uint64)
+        for k in range(width):
+            shingle = shingle * _ODD + np.where(at + k < end, padded[at + k], np.uint64(k))
+        key[number] = (text.astype(np.uint64) << np.uint64(44)) | (mixed(shingle) >> np.uint64(20))
+    key.sort()
     new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
     return (key[new] >> np.uint64(44)).astype(np.int64), key[new] & np.uint64((1 << 44) - 1), np.diff(np.r_[new, len(key)])
