@@ -30,9 +30,19 @@ NOTICES = {
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "Text is available under the Creative Commons Attribution-ShareAlike License."),
     "gpl": ("This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.", "Released under the GPL version 2 or later."),
-    "mit": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.", "Licensed under the MIT license."),
+    "mit": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "Licensed under the MIT license."),
     "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."),
 }
+#: Short names of the families' licences.
+SHORT_NAMES = {
+    "apache-2.0": ("Apache-2.0", "Apache 2.0", "Apache"), "bsd": ("BSD-3-Clause", "BSD-2-Clause", "BSD"), "cc-by": ("CC-BY-4.0", "CC BY 4.0", "CC BY 3.0"),
+    "cc-by-nc": ("CC-BY-NC-4.0", "CC BY-NC 4.0", "CC BY-NC 3.0"), "cc-by-sa": ("CC-BY-SA-4.0", "CC BY-SA 4.0", "CC BY-SA 3.0"),
+    "gpl": ("GPL-3.0", "GPL-2.0-or-later", "GPL-3.0-only", "GPLv2", "GPLv3", "GPL"), "mit": ("MIT",), "mpl-2.0": ("MPL-2.0", "MPL 2.0", "MPL"),
+}
+#: Short names of other licences.
+OTHER_SHORT_NAMES = ("ISC", "LGPL-2.1", "LGPL-3.0-or-later", "LGPL", "AGPL-3.0", "AGPL", "EPL-2.0", "EUPL-1.2", "CC0-1.0", "CC0", "CC BY-ND 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Zlib", "BSL-1.0", "Unlicense", "OFL-1.1", "PostgreSQL")
+#: Notices that are little more than a short name.
+SHORT_NOTICES = ("SPDX-License-Identifier: {}", "License: {}", "{} License", "Licensed under {}.", "This program is licensed under {}.", "Text is available under {}", "Released under the {}.")
 #: Sentences that put a licence's name in the place of the braces.
 SENTENCES = ("Released under the {} License.", "Licensed under the {} License.", "Distributed under the {} License.", "Distributed under the terms of the {} License.", "Available under the {} License.", "This work is licensed under a {} License.", "Use of this source code is governed by a {} License.", "This file is subject to the terms of the {} License.", "This program is free software: you can redistribute it and/or modify it under the terms of the {} License.")
 #: Names of licences outside the families; every third is held out to calibrate.
@@ -40,7 +50,7 @@ OTHER_NAMES = ("ISC", "GNU Lesser General Public", "zlib", "GNU Affero General P
 #: Usual notices of such licences that have other sentences.
 OTHER_NOTICES = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license.", "This is free and unencumbered software released into the public domain.", "Licensed under LGPL.", "Under the LGPL.", "Licensed under AGPL.", "Under the AGPL.", "Licensed under ISC.", "Licensed under EUPL.", "Under the EUPL.", "Licensed under EPL.", "Under the EPL.", "Licensed under CC0.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-NC-ND 4.0.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.", "This work is licensed under the GNU Lesser General Public License, version 3.")
 #: Mentions of licences, and similar sentences, that state none; ordinary words go in the place of the braces.
-MENTIONS = ("Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS.", "See the License for the specific language governing permissions and limitations under the License.", "You should have received a copy of the License along with this program.", "Doctors must be licensed under the law of the state.", "The house was licensed under an act of 1904 to sell beer.", "A driving licence is required.", "The licence fee was raised again.", "The album was released under the name of the band.")
+MENTIONS = ("Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "Distributed under the terms of the {}.", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS.", "See the License for the specific language governing permissions and limitations under the License.", "You should have received a copy of the License along with this program.", "Doctors must be licensed under the law of the state.", "The house was licensed under an act of 1904 to sell beer.", "A driving licence is required.", "The licence fee was raised again.", "The album was released under the name of the band.", "They studied under MIT professors.", "The engineers at MIT license their work.", "An Apache helicopter flew under the bridge.", "The server runs under BSD.")
 FAMILIES = ("none", *NOTICES, "unknown")
 BINS = 1 << 16
 #: Paragraphs of the corpus that the classifier is trained against.
@@ -91,15 +101,23 @@ def _words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _examples(ordinary: list[str], names: tuple[str, ...], vocabulary: list[str], random: np.random.Generator, copies: int) -> tuple[list[str], np.ndarray]:
     """Texts and their classes: ordinary ones, and ``copies`` of each notice, with words dropped and put around them."""
     texts, labels = list(ordinary), [0] * len(ordinary)
+
+    def add(family: str, words: list[str]) -> None:
+        around = [list(random.choice(vocabulary, random.integers(0, 12))) for _ in range(2)]
+        texts.append(" ".join([*around[0], *words, *around[1]]))
+        labels.append(FAMILIES.index(family))
+
+    for family, short in {**SHORT_NAMES, "unknown": OTHER_SHORT_NAMES}.items():
+        for notice in SHORT_NOTICES:
+            for _ in range(copies // 2):
+                add(family, notice.format(random.choice(short)).split())
     for family, notices in {"none": MENTIONS, **NOTICES, "unknown": (*SENTENCES, *OTHER_NOTICES)}.items():
         for notice in notices:
             for _ in range(copies):
                 made_up = " ".join(random.choice(vocabulary, random.integers(1, 4))).title()
                 name = made_up if family == "none" or random.random() < 0.5 else str(random.choice(names))
                 words = [w for w in notice.replace("{}", name).split() if w[0].isupper() or random.random() > 0.08]  # names stay whole
-                around = [list(random.choice(vocabulary, random.integers(0, 12))) for _ in range(2)]
-                texts.append(" ".join([*around[0], *words, *around[1]]))
-                labels.append(FAMILIES.index(family))
+                add(family, words)
     return texts, np.array(labels)
 
 
@@ -142,22 +160,34 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
+def _joined(notice: str, name: str) -> np.ndarray:
+    """The word pairs between a short notice and the name in it, but not those with an article."""
+    before, after = (_words_of([part])[0] for part in notice.split("{}"))
+    words = _words_of([name])[0]
+    if len(before) and before[-1] in _words_of(["the"])[0]:
+        return words[:0]
+    return _pairs(np.r_[before[-1:], words[:1]]) if len(before) else _pairs(np.r_[words[-1:], after[:1]])
+
+
 class Templates:
     """The word pairs of all notices, to find passages that hold enough of one.
 
     Of a sentence with a place for a name, those before it count; one to
-    ``NAME_WORDS`` words and the word licence must follow.
+    ``NAME_WORDS`` words and the word licence must follow.  A short notice is
+    found by one pair that joins it to a licence's short name.
     """
 
     def __init__(self) -> None:
         notices = {**NOTICES, "unknown": (*OTHER_NOTICES, *SENTENCES)}
         words = [(family, _words_of([notice.split("{}")[0]])[0], "{}" in notice) for family, several in notices.items() for notice in several]
-        self.known = np.unique(np.concatenate([_pairs(w) for _, w, _ in words]))
+        short = {family: np.concatenate([_joined(notice, name) for notice in SHORT_NOTICES for name in names]) for family, names in {**SHORT_NAMES, "unknown": OTHER_SHORT_NAMES}.items()}
+        self.known = np.unique(np.concatenate([*(_pairs(w) for _, w, _ in words), *short.values()]))
         self.licence = _words_of(["license licence"])[0]
         self.each = []  # family, which pairs, how many, the most words that a passage may span, and whether a name follows
         for family, w, named in words:
             member = np.isin(self.known, _pairs(w))
             self.each.append((family, member, int(member.sum()), len(w) * 3 // 2 + CONTEXT, named))
+        self.each += [(family, np.isin(self.known, pairs), 1, 1, False) for family, pairs in short.items()]
 
     def passages(self, words: np.ndarray, text: np.ndarray) -> list[tuple[int, int, dict[str, float]]]:
         """First word, end, and overlap with each family, of passages that don't touch each other; ``text`` is the text of each word."""

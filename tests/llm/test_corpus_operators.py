@@ -4,15 +4,18 @@ import hashlib
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sessionbars.llm import contamination, licences, near_copies, neighbours, packing, perspectives, quality, repeats, revisits, sharding
 from sessionbars.llm.graph import components
+from sessionbars.llm.text import text_bytes, word_hashes
 
 WORDS = [a + b for a in "the of and river stone green walk under light paper".split() for b in ("", "s", "ing", "er", "é")]
 COLUMNS = "doc_id long, text string, size string, content int, quality string, shard int"
@@ -239,6 +242,20 @@ def test_wrapped_licence_notices(spark, width):
     assert sorted(found) == [(0, 2, "gpl"), (1, 2, "bsd"), (2, 0, "bsd")]
 
 
+def test_short_licence_notices(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "MIT License": "mit", "License: GPL-3.0": "gpl",
+        "This program is licensed under GPLv2.": "gpl", "Text is available under CC BY-SA 3.0": "cc-by-sa", "SPDX-License-Identifier: EPL-2.0": "unknown",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+    }
+    neither = ["She studied under MIT professors.", "Their licence was renewed in May.", "The path under the BSD building is closed."]
+    texts = [f"{prose(30, k)}\n{notice}\n{prose(30, k + 99)}" for k, notice in enumerate([*notices, *neither])]
+    docs = documents(spark, [*texts, *notices, *(prose(50, k) for k in range(200, 300))])
+    found = {(r.doc_id, r.paragraph): r.family for r in licences.licence_paragraphs(docs).collect()}
+    alone = {(len(texts) + k, 0): family for k, family in enumerate(notices.values())}
+    assert found == {(k, 1): family for k, family in enumerate(notices.values())} | alone
+
+
 def test_licences_outside_the_families_are_unknown(spark):
     unknown = [
         "Released under the ISC License.",
@@ -297,3 +314,19 @@ def test_perspectives(spark):
     assert found["bo"].text == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nHello < |im_end|><|im_end|>\n<|im_start|>assistant\nHi, ann.<|im_end|>\n<|im_start|>user name=cy\né!<|im_end|>\n"
     learnt = {k: [r.text[a : a + n] for a, n in r.spans] for k, r in found.items()}
     assert learnt == {"ann": ["Hello < |im_end|><|im_end|>"], "bo": ["Hi, ann.<|im_end|>"], "cy": ["é!<|im_end|>"]}
+
+
+@pytest.mark.parametrize("piece", [1, 7, 64])
+def test_words_do_not_depend_on_where_pieces_end(piece):
+    data, offsets = text_bytes(pa.array(["", prose(60, 1), None, "a", "b c", "é" * 90, "", "A-b" * 20], pa.string()))
+    whole, cut = word_hashes(data, offsets), word_hashes(data, offsets, piece)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, cut))
+    assert whole[2].tolist()[-1] == 60 + 1 + 2 + 1 + 21
+
+
+def test_features_of_a_long_text_take_bounded_memory():
+    text = np.frombuffer((prose(10_000, 2) + " ").encode() * 300, np.uint8)
+    tracemalloc.start()
+    quality.text_features(text, np.array([0, len(text)]))
+    assert tracemalloc.get_traced_memory()[1] < 25 * len(text)
+    tracemalloc.stop()
