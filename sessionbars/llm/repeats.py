@@ -122,6 +122,12 @@ def earlier_windows_by_anchor(pieces: np.ndarray, low: np.ndarray, high: np.ndar
     return found
 
 
+def _bucket_spans(buckets: np.ndarray) -> list[tuple[int, int, int]]:
+    """Each bucket of a sorted column, with its first place and end."""
+    found, start = np.unique(buckets, return_index=True)
+    return list(zip(found.tolist(), start.tolist(), [*start[1:].tolist(), len(buckets)]))
+
+
 class _Slice:
     """The documents of one slice by id, without copies of earlier documents, and what the buckets have said about them."""
 
@@ -176,8 +182,9 @@ class _Slice:
         """Whether each byte of the originals goes."""
         f = self.fragments(buckets)
         earlier = np.zeros(len(f["first"]), np.uint32)
-        for bucket, data in zip(self.said["earlier"]["bucket"].to_pylist(), self.said["earlier"]["data"].to_pylist(), strict=True):
-            earlier[f["bucket"] == bucket] = np.frombuffer(data, np.uint32)
+        said = dict(zip(self.said["earlier"]["bucket"].to_pylist(), self.said["earlier"]["data"].to_pylist(), strict=True))
+        for bucket, start, end in _bucket_spans(f["bucket"]):
+            earlier[start:end] = np.frombuffer(said[bucket], np.uint32)
         bits = (earlier[f["item"]][:, None] >> np.arange(REACH + 1, dtype=np.uint32)) & np.uint32(1)
         later = self.original_ids[self.doc_of(f["low"])] > f["first"][f["item"]]
         column = np.arange(REACH + 1)
@@ -218,7 +225,9 @@ def _answer(docs: DataFrame, finish, schema: T.StructType | str, common_slices:
         several = doc[np.r_[start[1:], len(mark)] - 1] != doc[start]
         mark = mark[start]
         bucket = (mark >> np.uint64(33)).astype(np.int64) % buckets
-        return _notes(key[0].as_py(), "anchors", [(b, mark[bucket == b].tobytes(), several[bucket == b].tobytes()) for b in np.unique(bucket).tolist()])
+        order = np.argsort(bucket, kind="stable")
+        mark, several = mark[order], several[order]
+        return _notes(key[0].as_py(), "anchors", [(b, mark[x:y].tobytes(), several[x:y].tobytes()) for b, x, y in _bucket_spans(bucket[order])])
 
     def shared(rows: pa.Table) -> pa.Table:
         marks = [np.frombuffer(x, np.uint64) for x in rows["data"].to_pylist()]
@@ -232,10 +241,7 @@ def _answer(docs: DataFrame, finish, schema: T.StructType | str, common_slices:
 
     def send(key, left: pa.Table, right: pa.Table) -> pa.Table:
         f = _Slice(left, right).fragments(buckets)
-        rows = []
-        for b in np.unique(f["bucket"]).tolist():
-            own = f["bucket"] == b
-            rows.append((b, f["pieces"][own].tobytes(), f["first"][own].tobytes() + f["columns"][own].tobytes()))
+        rows = [(b, f["pieces"][x:y].tobytes(), f["first"][x:y].tobytes() + f["columns"][x:y].tobytes()) for b, x, y in _bucket_spans(f["bucket"])]
         return _notes(key[0].as_py(), "fragments", rows)
 
     def compare(rows: pa.Table) -> pa.Table:

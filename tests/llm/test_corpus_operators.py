@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sessionbars.llm import contamination, licences, near_copies, neighbours, packing, perspectives, quality, repeats, revisits, sharding
 from sessionbars.llm.graph import components
 from sessionbars.llm.text import text_bytes, word_hashes
@@ -222,6 +223,36 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert contamination.without_contaminated(docs, benchmark).count() == 6
 
 
+def test_repeated_bytes_over_many_slices_and_buckets(spark, odd_texts, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 4000)
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 2000)
+    docs = documents(spark, [*odd_texts, *(f"{prose(20, k)} {odd_texts[0]}" for k in range(5))])
+    found = {r[0]: tuple(r[1:]) for r in repeats.repeated_bytes(docs).collect()}
+    assert found == removed_by_brute_force([(r.doc_id, r.text) for r in docs.collect()])
+
+
+def test_pipeline_stages_in_a_row(spark, tmp_path):
+    """Made-up documents: plain prose is good, runs of symbols are bad; one copy, one shared passage, one benchmark item."""
+    good, bad = [prose(80 + k % 40, 1000 + k) for k in range(150)], [" ".join(random.Random(k).choices(["#$%", "0x1F", "!!", "=="], k=60)) for k in range(150)]
+    passage, item = prose(70, 7), prose(30, 8)
+    texts = [*good, *bad, good[0], f"{prose(60, 20)} {passage} {prose(60, 21)}", f"{prose(60, 22)} {passage} {prose(60, 23)}", f"{prose(50, 24)} {item} {prose(50, 25)}"]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 150), 0) for k in range(300)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, str(tmp_path)).collect(), schema)
+        kept[name] = {r.doc_id: r.text for r in docs.collect()}
+    assert set(kept["quality"]) == {*range(150), *range(300, 304)}
+    assert set(kept["near_copies"]) == set(kept["quality"]) - {300}
+    assert passage in kept["repeats"][301] and passage not in kept["repeats"][302]
+    assert set(kept["decontamination"]) == set(kept["repeats"]) - {303}
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(kept["decontamination"])
+
+
 def test_licence_paragraphs(spark):
     texts = [f"{prose(30, k)}\n{notice}\n{prose(30, k + 99)}" for k, notice in enumerate(n[0] for n in licences.NOTICES.values())]
     docs = documents(spark, [*texts, None, "", "\n\n", "the licence of the river is green", *(prose(50, k) for k in range(200, 300))])
