@@ -46,17 +46,19 @@ def bars_schema(bars: DataFrame) -> T.StructType:
     return T.StructType(fields + [T.StructField("month", T.DateType())])
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, touched: DataFrame, path: str, partitions: Sequence[str],
-                         layout: Sequence = (), order: Sequence[str] = ()) -> None:
-    """Write ``rows`` over the partitions they fall in, and empty those of ``touched`` that get none.
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, touched: DataFrame | None, path: str, partitions: Sequence[str],
+                         layout: Sequence | None = (), order: Sequence[str] = ()) -> None:
+    """Write ``rows`` over the partitions they fall in, and empty those of ``touched`` (if given) that get none.
+
+    Rows are dealt to tasks by partition and ``layout``; with None they come laid out already.
 
     Spark's dynamic overwrite leaves a partition alone when no row falls in it,
     so each of these is overwritten by its own path.  There is one for each
     price type, width and month at most.
     """
     partitions = list(partitions)
-    emptied = touched.select(*partitions).distinct().subtract(rows.select(*partitions).distinct()).collect()
-    out = rows.repartition(*partitions, *layout)
+    emptied = [] if touched is None else touched.select(*partitions).distinct().subtract(rows.select(*partitions).distinct()).collect()
+    out = rows if layout is None else rows.repartition(*partitions, *layout)
     (
         (out.sortWithinPartitions(*order) if order else out)
         .write.mode("overwrite")
@@ -89,7 +91,7 @@ def write_bars(
     out = bars.withColumn("month", F.trunc("timestamp", "month"))
     schema = bars_schema(bars)
     series = list(series)
-    touched = out
+    touched = None
     if _exists(spark, path):
         checkpoint_root(spark)
         stored = spark.read.schema(schema).parquet(path)
@@ -98,8 +100,6 @@ def write_bars(
         touched = out.select(*partitions).unionByName(previous.select(*partitions)).distinct().checkpoint(eager=True)
         keep = stored.join(touched, list(partitions), "left_semi").join(written, series, "left_anti")
         out = keep.unionByName(out.select(*schema.fieldNames())).checkpoint(eager=True)
-    else:
-        touched = spark.createDataFrame([], schema)
     overwrite_partitions(spark, out, touched, path, partitions, ["symbol"], key)
 
 
@@ -110,19 +110,22 @@ def replace_ranges(spark: SparkSession, rows: DataFrame, ranges: DataFrame, path
     A null bound is open.  Bars outside the ranges stay, and only partitions
     that hold replaced or new bars are rewritten: a day's update touches one
     month.  The rows are checkpointed before anything is written, so a job that
-    fails can be run again.
+    fails can be run again.  The ranges, a few for each series, are sent to every
+    task, so stored bars are not shuffled to find those that stay.
     """
     checkpoint_root(spark)
     new = rows.withColumn("month", F.trunc("timestamp", "month"))
     schema = bars_schema(rows)
     stored = read_or_empty(spark, path, schema)
-    series = ["symbol", "data_type"]
+    spans = F.broadcast(ranges.select(F.col("symbol").alias("_symbol"), F.col("data_type").alias("_type"), "range_start", "range_end"))
     ts = F.col("timestamp")
-    in_range = (F.coalesce(ts >= F.col("range_start"), F.lit(True)) & F.coalesce(ts < F.col("range_end"), F.lit(True)))
-    keys = stored.select(*dict.fromkeys([*partitions, *key]))
-    replaced = keys.join(ranges.select(*series, "range_start", "range_end"), series).where(in_range).select(*keys.columns).distinct()
+    in_range = (
+        (F.col("symbol") == F.col("_symbol")) & (F.col("data_type") == F.col("_type"))
+        & F.coalesce(ts >= F.col("range_start"), F.lit(True)) & F.coalesce(ts < F.col("range_end"), F.lit(True))
+    )
+    replaced = stored.join(spans, in_range, "left_semi")
     touched = replaced.select(*partitions).unionByName(new.select(*partitions)).distinct().checkpoint(eager=True)
-    keep = stored.join(touched, list(partitions), "left_semi").join(replaced, list(dict.fromkeys([*partitions, *key])), "left_anti")
+    keep = stored.join(F.broadcast(touched), list(partitions), "left_semi").join(spans, in_range, "left_anti")
     out = keep.select(*schema.fieldNames()).unionByName(new.select(*schema.fieldNames())).checkpoint(eager=True)
     overwrite_partitions(spark, out, touched, path, partitions, ["symbol"], key)
 

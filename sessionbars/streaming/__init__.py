@@ -48,40 +48,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merge_partitions(
     spark: SparkSession,
     rows: DataFrame,
+    touched: Sequence[tuple],
     path: str,
     partitions: Sequence[str],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    may_empty: bool = True,
 ) -> None:
-    """Rewrite only the partitions ``rows`` touch with ``merge(stored_in_those, rows)``.
+    """Rewrite the ``touched`` partitions, those that ``rows`` fall in, with ``merge(stored_in_those, rows)``.
 
-    The merged rows are checkpointed before the overwrite so the write does
-    not read the partitions it replaces.
+    ``merge`` also lays its rows out for the write.  Where the table exists, they
+    are checkpointed before the overwrite, so the write does not read the
+    partitions it replaces.  ``may_empty`` tells that ``merge`` can remove all
+    rows of a partition.
     """
     schema = rows.schema
-    if _exists(spark, path):
-        stored = _touched(read_or_empty(spark, path, schema).select(*schema.fieldNames()), rows, partitions)
-        out = merge(stored, rows).select(*schema.fieldNames())
+    stored = rows.limit(0)
+    if exists := _exists(spark, path):
+        stored = _in_partitions(read_or_empty(spark, path, schema).select(*schema.fieldNames()), touched, partitions)
+    out = merge(stored, rows).select(*schema.fieldNames())
+    if exists:
         checkpoint_root(spark)
         out = out.checkpoint(eager=True)
-    else:
-        out = merge(spark.createDataFrame([], schema), rows).select(*schema.fieldNames())
-    # A month of one price type is spread over tasks by symbol and day.
-    day = F.col("session_date") if "session_date" in schema.fieldNames() else F.to_date("timestamp")
-    overwrite_partitions(spark, out, rows, path, partitions, ["symbol", day])
+    overwrite_partitions(spark, out, rows if may_empty else None, path, partitions, None)
 
 
-def _touched(stored: DataFrame, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Stored rows restricted to the partitions ``rows`` fall in.
-
-    A micro-batch spans a bounded set of (price type, month) partitions, so
-    their distinct values are brought to the driver and become a literal
-    partition filter that prunes the scan to those folders.
-    """
-    values = [tuple(r) for r in rows.select(*partitions).distinct().collect()]
-    if not values:
-        return stored.limit(0)
+def _in_partitions(stored: DataFrame, touched: Sequence[tuple], partitions: Sequence[str]) -> DataFrame:
+    """Stored rows restricted to the ``touched`` partitions, by a literal filter that prunes the scan to their folders."""
     cond = F.lit(False)
-    for v in values:
+    for v in touched:
         term = F.lit(True)
         for c, x in zip(partitions, v):
             term = term & (F.col(c).isNull() if x is None else (F.col(c) == F.lit(x)))
@@ -89,20 +83,28 @@ def _touched(stored: DataFrame, rows: DataFrame, partitions: Sequence[str]) -> D
     return stored.where(cond)
 
 
-def _landing_rows(batch: DataFrame) -> DataFrame:
-    latest = latest_copies(conform_bars(batch), keep_order_columns=True)
-    return latest.withColumn("month", F.trunc("timestamp", "month"))
+def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """The (price type, month) partitions of a micro-batch: a short list, bounded by its time span."""
+    return [tuple(r) for r in rows.select(*columns).distinct().collect()]
 
 
 def _keep_last(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return latest_copies(stored.unionByName(rows), BAR_KEY, ARRIVAL, keep_order_columns=True)
+    """Latest copies, a month of one price type being spread over tasks by symbol and day."""
+    both = stored.unionByName(rows).withColumn("_day", F.to_date("timestamp"))
+    return latest_copies(both, BAR_KEY, ARRIVAL, keep_order_columns=True, layout=[*LANDING_PARTITIONS, "symbol", "_day"])
 
 
-def fold_landing(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
-    """Fold one micro-batch into the keyed landing table; returns the batch's latest rows."""
-    rows = _landing_rows(batch)
-    merge_partitions(spark, rows, table, LANDING_PARTITIONS, _keep_last)
-    return rows
+def fold_landing(spark: SparkSession, batch: DataFrame, table: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Fold one micro-batch into the keyed landing table.
+
+    Returns the series, exchange-local days and (UTC) months that the batch
+    touched: ``symbol, data_type, session_date, month``.
+    """
+    checkpoint_root(spark)
+    rows = conform_bars(batch).withColumn("month", F.trunc("timestamp", "month"))
+    days = rows.select(*SERIES, local_date("timestamp", tz).alias("session_date"), "month").distinct().checkpoint(eager=True)
+    merge_partitions(spark, rows, _distinct_values(days, LANDING_PARTITIONS), table, LANDING_PARTITIONS, _keep_last, may_empty=False)
+    return days
 
 
 def run_stream(
@@ -120,17 +122,12 @@ def run_stream(
     """
     ensure_utc(spark)
 
-    def once(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # several actions read it
-        on_batch(batch, batch_id)
-        batch.unpersist()
-
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
         reader.parquet(stream_path(source))
-        .writeStream.foreachBatch(once)
+        .writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -154,25 +151,20 @@ def stream_landing_dedup(spark: SparkSession, source: str, root: str, schema: T.
     return spark.read.parquet(table)
 
 
-def _affected_days(rows: DataFrame, tz: str) -> DataFrame:
-    return rows.select(*SERIES, local_date("timestamp", tz).alias("session_date")).distinct()
-
+def _landing_of_days(spark: SparkSession, table: str, days: DataFrame, tz: str) -> DataFrame:
+    """Stored latest copies of the months and price types that hold the touched days, with ``session_date``.
 
-def _days_in_landing(spark: SparkSession, table: str, days: DataFrame, tz: str) -> DataFrame:
-    """Stored latest copies of the touched series-days, reading only their partitions.
-
-    The months (UTC) a local day can fall in -- its own and the next day's --
-    and the price types are a short list per micro-batch; they become literal
-    partition filters, then a semi join keeps the touched series-days.
+    A local day can reach into the next UTC day, so its month and the next day's
+    are read.  They are a short list per micro-batch and become literal partition
+    filters.  Other days of these months come along: results are cut to the
+    touched days after counting or resampling, when they are small.
     """
-    pairs = days.select(
-        F.trunc("session_date", "month").alias("a"), F.trunc(F.date_add("session_date", 1), "month").alias("b")
-    ).distinct().collect()
-    months = sorted({m for r in pairs for m in r})
-    types = sorted(r[0] for r in days.select("data_type").distinct().collect())
-    stored = spark.read.parquet(table).where(F.col("month").isin(months) & F.col("data_type").isin(types))
-    stored = stored.withColumn("session_date", local_date("timestamp", tz))
-    return stored.join(days, [*SERIES, "session_date"], "left_semi")
+    pairs = _distinct_values(days.select(
+        "data_type", F.trunc("session_date", "month").alias("a"), F.trunc(F.date_add("session_date", 1), "month").alias("b")
+    ), ["data_type", "a", "b"])
+    touched = sorted({(kind, month) for kind, *months in pairs for month in months}, key=str)
+    stored = _in_partitions(spark.read.parquet(table), touched, LANDING_PARTITIONS)
+    return stored.drop("month").withColumn("session_date", local_date("timestamp", tz))
 
 
 def _replace_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -180,6 +172,22 @@ def _replace_days(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return stored.join(days, [*SERIES, "session_date"], "left_anti").unionByName(rows)
 
 
+def _store_days(spark: SparkSession, results: DataFrame, days: DataFrame, path: str, value: str) -> None:
+    """Replace the stored results of the touched series-days; days without a result lose their old rows.
+
+    ``value`` is a column that every result has.
+    """
+    keys = [*SERIES, "session_date"]
+    touched = days.select(*keys).distinct()
+    incoming = touched.join(results, keys, "left").select(*results.columns, F.trunc("session_date", "month").alias("month"))
+    incoming = incoming.checkpoint(eager=True)
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _replace_days(stored, new).where(F.col(value).isNotNull()).repartition("data_type", "month", "symbol")
+
+    merge_partitions(spark, incoming, _distinct_values(incoming, LANDING_PARTITIONS), path, LANDING_PARTITIONS, merge)
+
+
 def stream_hourly_bars(spark: SparkSession, source: str, root: str, schema: T.StructType, sessions: DataFrame,
                        tz: str = DEFAULT_TZ, files_per_batch: int | None = None) -> DataFrame:
     """Keep ``{root}/hourly`` equal to hourly bars of the latest copies streamed so far.
@@ -195,23 +203,10 @@ def stream_hourly_bars(spark: SparkSession, source: str, root: str, schema: T.St
     sessions = F.broadcast(sessions.select("calendar", "tz", "session_date", "market_open", "market_close"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fold_landing(spark, batch, table)
-        days = _affected_days(rows, tz)
-        current = _days_in_landing(spark, table, days, tz).drop("session_date")
+        days = fold_landing(spark, batch, table, tz)
+        current = _landing_of_days(spark, table, days, tz)
         bars = resample_tagged(regular_bars(current, sessions, tz, keep_bounds=True), ["1hour"], 1)
-        bars = bars.withColumn("session_date", local_date("timestamp", tz))
-        # days that lost every bar still need their old rows removed
-        empty = days.join(bars.select(*SERIES, "session_date").distinct(), [*SERIES, "session_date"], "left_anti")
-        placeholders = empty.select(*SERIES, "session_date")
-        new_rows = bars.withColumn("month", F.trunc("session_date", "month"))
-        marker = placeholders.withColumn("month", F.trunc("session_date", "month"))
-        merge_partitions(
-            spark,
-            new_rows.unionByName(marker, allowMissingColumns=True),
-            hourly,
-            ("data_type", "month"),
-            lambda stored_rows, incoming: _replace_days(stored_rows, incoming).where(F.col("bar_interval").isNotNull()),
-        )
+        _store_days(spark, bars.withColumn("session_date", local_date("timestamp", tz)), days, hourly, "bar_interval")
 
     run_stream(spark, source, schema, f"{root.rstrip('/')}/_checkpoint", on_batch, files_per_batch)
     columns = [f.name for f in _hourly_schema().fields if f.name not in ("session_date", "month")]
@@ -236,24 +231,16 @@ def stream_coverage_monitor(spark: SparkSession, source: str, root: str, schema:
     bounds = F.broadcast(sessions.select("session_date", "market_open", "market_close"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fold_landing(spark, batch, table)
-        days = _affected_days(rows, tz)
-        current = _days_in_landing(spark, table, days, tz).drop("session_date")
-        regular = regular_bars(current, bounds, tz, keep_bounds=True)
-        counts = regular.groupBy(*SERIES, "session_date", "market_open", "market_close").agg(
-            F.count_distinct("timestamp").cast("long").alias("observed")
-        )
+        days = fold_landing(spark, batch, table, tz)
+        regular = regular_bars(_landing_of_days(spark, table, days, tz), bounds, tz, keep_bounds=True)
+        # the landing table holds each bar once
+        counts = regular.groupBy(*SERIES, "session_date", "market_open", "market_close").agg(F.count("timestamp").alias("observed"))
         expected = ((F.unix_micros("market_close") - F.unix_micros("market_open")) / 60_000_000).cast("long")
         out = counts.select(
             *SERIES, "session_date", "observed", expected.alias("expected"),
             (expected - F.col("observed")).alias("missing"),
         )
-        empty = days.join(out.select(*SERIES, "session_date"), [*SERIES, "session_date"], "left_anti")
-        incoming = out.unionByName(empty, allowMissingColumns=True).withColumn("month", F.trunc("session_date", "month"))
-        merge_partitions(
-            spark, incoming, coverage, ("data_type", "month"),
-            lambda stored_rows, new: _replace_days(stored_rows, new).where(F.col("observed").isNotNull()),
-        )
+        _store_days(spark, out, days, coverage, "observed")
 
     run_stream(spark, source, schema, f"{root.rstrip('/')}/_checkpoint", on_batch, files_per_batch)
     cov_schema = T.StructType([
