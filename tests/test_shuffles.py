@@ -58,3 +58,8 @@ def stream_writes(spark, data_root, monkeypatch, run) -> dict:
 def test_coverage_stream_works_out_its_results_once(spark, data_root, monkeypatch):
     seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_coverage_monitor)
     assert seen["coverage"][1] == 0 and sorted((r.symbol, r.observed) for r in seen["rows"]) == [("A", 20), ("B", 20)]
+
+
+def test_hourly_stream_works_out_its_results_once(spark, data_root, monkeypatch):
+    seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_hourly_bars)
+    assert seen["hourly"][1] == 0 and sum(r.source_minutes for r in seen["rows"]) == 40
