@@ -22,7 +22,9 @@ def redo_from(stored: DataFrame, refetched: DataFrame, last_output: DataFrame, s
     last stored output (``last_output``: symbol, data_type, timestamp), whichever
     is earlier.  Every difference counts, however small.
     """
-    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_old"))
+    months = [*SERIES, F.trunc("timestamp", "month").alias("_month")]
+    fetched_months = F.broadcast(refetched.select(*months).distinct())  # so that only these are shuffled
+    old = stored.select(*BAR_KEY, F.struct(*BAR_VALUES).alias("_old"), months[-1]).join(fetched_months, [*SERIES, "_month"], "left_semi").drop("_month")
     changed = refetched.join(old, list(BAR_KEY), "left").where(~F.col("_old").eqNullSafe(F.struct(*BAR_VALUES)))
     first = changed.groupBy(*SERIES).agg(F.min("timestamp").alias("timestamp"))
     last = last_output.join(refetched.select(*SERIES).distinct(), list(SERIES), "left_semi").select(*BAR_KEY)
@@ -31,8 +33,8 @@ def redo_from(stored: DataFrame, refetched: DataFrame, last_output: DataFrame, s
 
 
 def since(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    """The bars of each series in ``starts`` from its ``range_start`` on."""
-    return bars.join(starts.select(*SERIES, "range_start"), list(SERIES)).where(F.col("timestamp") >= F.col("range_start")).select(*bars.columns)
+    """The bars of each series in ``starts`` (one small row each) from its ``range_start`` on."""
+    return bars.join(F.broadcast(starts.select(*SERIES, "range_start")), list(SERIES)).where(F.col("timestamp") >= F.col("range_start")).select(*bars.columns)
 
 
 def changed_bars(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -63,3 +63,9 @@ def test_coverage_stream_works_out_its_results_once(spark, data_root, monkeypatc
 def test_hourly_stream_works_out_its_results_once(spark, data_root, monkeypatch):
     seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_hourly_bars)
     assert seen["hourly"][1] == 0 and sum(r.source_minutes for r in seen["rows"]) == 40
+
+
+def test_stored_bars_are_not_shuffled_to_cut_them_at_a_start(spark):
+    starts = spark.createDataFrame([("A", "raw", datetime(2025, 1, 6, 15, 20))], "symbol string, data_type string, range_start timestamp")
+    rest = propagation.since(arrivals(spark), starts.checkpoint())
+    assert shuffles(rest) == 0 and rest.select("timestamp").distinct().count() == 10
