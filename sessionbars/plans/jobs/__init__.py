@@ -310,7 +310,7 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
         failed = failed.unionByName(incomplete).distinct()
         fetched = fetched.join(incomplete, list(SERIES), "left_anti")
         outcomes = outcomes.join(incomplete, list(SERIES), "left_anti")
-    merged = apply_refresh(stored.join(outcomes, list(SERIES), "left_semi"), fetched, history, outcomes, window_start, end)
+    merged = apply_refresh(stored.join(F.broadcast(outcomes), list(SERIES), "left_semi"), fetched, history, outcomes, window_start, end)
     replace_ranges(spark, *changed_part(merged, outcomes, window_start), f"{store}/bars")
     flags = every.join(skip.withColumn("inactive", F.lit(True)), "symbol", "left").join(
         failed.withColumn("_failed", F.lit(True)), list(SERIES), "left"

@@ -69,3 +69,10 @@ def test_stored_bars_are_not_shuffled_to_cut_them_at_a_start(spark):
     starts = spark.createDataFrame([("A", "raw", datetime(2025, 1, 6, 15, 20))], "symbol string, data_type string, range_start timestamp")
     rest = propagation.since(arrivals(spark), starts.checkpoint())
     assert shuffles(rest) == 0 and rest.select("timestamp").distinct().count() == 10
+
+
+def test_refresh_merges_all_its_sources_at_once(spark):
+    bars = landing.latest_copies(arrivals(spark)).checkpoint()
+    outcomes = spark.createDataFrame([("A", "raw", True)], "symbol string, data_type string, adjustment_revision boolean").checkpoint()
+    merged = maintenance.apply_refresh(bars, bars.withColumn("close", F.lit(1.0)), bars.withColumn("close", F.lit(2.0)), outcomes)
+    assert shuffles(merged) == 1 and sorted(r.close for r in merged.collect()) == [1.0] * 20 + [2.0] * 20
