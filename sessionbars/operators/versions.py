@@ -15,10 +15,10 @@ def version_history(arrivals: DataFrame, order: tuple[str, ...] = ("request_id",
     """One row for each run of equal values among a bar's arrivals, in order of ``received_at``.
 
     Of arrivals at one instant the last in ``order`` counts.  ``known_until`` is
-    null for the latest version.  Copies are dropped before the shuffle, and the
-    values are compared with those of the arrival before, two nulls being equal.
+    null for the latest version.  The values are compared with those of the arrival
+    before, two nulls being equal.  All steps share one shuffle by bar.
     """
-    once = latest_copies(arrivals, (*BAR_KEY, "received_at"), order)
+    once = latest_copies(arrivals, (*BAR_KEY, "received_at"), order, layout=BAR_KEY)
     by_arrival = Window.partitionBy(*BAR_KEY).orderBy("received_at")
     values = F.struct(*BAR_VALUES)
     starts = once.withColumn("_same", values.eqNullSafe(F.lag(values).over(by_arrival))).where("not _same")

@@ -76,3 +76,9 @@ def test_refresh_merges_all_its_sources_at_once(spark):
     outcomes = spark.createDataFrame([("A", "raw", True)], "symbol string, data_type string, adjustment_revision boolean").checkpoint()
     merged = maintenance.apply_refresh(bars, bars.withColumn("close", F.lit(1.0)), bars.withColumn("close", F.lit(2.0)), outcomes)
     assert shuffles(merged) == 1 and sorted(r.close for r in merged.collect()) == [1.0] * 20 + [2.0] * 20
+
+
+def test_version_history_shuffles_once_and_sorts_after_it(spark):
+    history = versions.version_history(arrivals(spark))
+    assert shuffles(history) == 1 and not sorts_before_shuffle(history)
+    assert history.count() == 50 and history.where("known_until is null").count() == 40
