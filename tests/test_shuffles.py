@@ -82,3 +82,8 @@ def test_version_history_shuffles_once_and_sorts_after_it(spark):
     history = versions.version_history(arrivals(spark))
     assert shuffles(history) == 1 and not sorts_before_shuffle(history)
     assert history.count() == 50 and history.where("known_until is null").count() == 40
+
+
+def test_landing_stream_shuffles_a_batch_once(spark, data_root, monkeypatch):
+    seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_landing_dedup)
+    assert seen["bars"] == (1, 0) and sorted(r.close for r in seen["rows"]) == [10.0] * 30 + [11.0] * 10
