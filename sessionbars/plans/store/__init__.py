@@ -26,11 +26,10 @@ from sessionbars.operators.maintenance import (
     pair_at_cut,
     request_chunks as chunks_operator,
     revisions_of,
-    side,
     upsert_paired,
 )
 from sessionbars.operators.profile import ordered_preview as preview_operator
-from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions, ts_lit, utc
+from sessionbars.plans.inputs import HALFHOUR_BARS, MINUTE_BARS, landing, latest, sessions, stored_and_new, ts_lit, utc
 
 # The cut that separates stored copies from a refresh's copies.
 REFRESH_CUT = utc(2025, 7, 24)
@@ -85,8 +84,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT)
 
 def append_bars(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:
     """Legacy update: append only bars after each series' last stored bar."""
-    paired = _paired(spark, data_dir, cut)
-    return append_operator(side(paired, "s_"), side(paired, "n_"))
+    return append_operator(*stored_and_new(spark, data_dir, cut))
 
 
 def detect_revisions(spark: SparkSession, data_dir: str, cut: datetime = REFRESH_CUT) -> DataFrame:

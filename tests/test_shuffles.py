@@ -87,3 +87,9 @@ def test_version_history_shuffles_once_and_sorts_after_it(spark):
 def test_landing_stream_shuffles_a_batch_once(spark, data_root, monkeypatch):
     seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_landing_dedup)
     assert seen["bars"] == (1, 0) and sorted(r.close for r in seen["rows"]) == [10.0] * 30 + [11.0] * 10
+
+
+def test_pairs_at_a_cut_are_sorted_after_the_shuffle_only(spark):
+    pairs = maintenance.pair_at_cut(arrivals(spark), F.lit("2025-01-09").cast("timestamp"))
+    assert not sorts_before_shuffle(pairs)
+    assert pairs.where("in_stored and s_close = 10").count() == 40 and pairs.where("in_new and n_close = 11").count() == 10
