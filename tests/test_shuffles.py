@@ -93,3 +93,7 @@ def test_pairs_at_a_cut_are_sorted_after_the_shuffle_only(spark):
     pairs = maintenance.pair_at_cut(arrivals(spark), F.lit("2025-01-09").cast("timestamp"))
     assert not sorts_before_shuffle(pairs)
     assert pairs.where("in_stored and s_close = 10").count() == 40 and pairs.where("in_new and n_close = 11").count() == 10
+
+
+def test_collected_bars_are_sorted_after_the_shuffle_only(spark, data_root):
+    assert not sorts_before_shuffle(store.collect_minute_bars(spark, os.path.join(data_root, "sf0.001")))
