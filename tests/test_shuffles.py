@@ -97,3 +97,8 @@ def test_pairs_at_a_cut_are_sorted_after_the_shuffle_only(spark):
 
 def test_collected_bars_are_sorted_after_the_shuffle_only(spark, data_root):
     assert not sorts_before_shuffle(store.collect_minute_bars(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_latest_copies_are_sorted_after_the_shuffle_only(spark):
+    latest = landing.latest_copies(arrivals(spark))
+    assert not sorts_before_shuffle(latest) and latest.count() == 40 and latest.where("close = 11").count() == 10
