@@ -102,3 +102,8 @@ def test_collected_bars_are_sorted_after_the_shuffle_only(spark, data_root):
 def test_latest_copies_are_sorted_after_the_shuffle_only(spark):
     latest = landing.latest_copies(arrivals(spark))
     assert not sorts_before_shuffle(latest) and latest.count() == 40 and latest.where("close = 11").count() == 10
+
+
+def test_latest_copies_by_day_take_one_shuffle(spark):
+    latest = landing.latest_by_day(arrivals(spark), "America/New_York")
+    assert shuffles(latest) == 1 and not sorts_before_shuffle(latest) and latest.where("close = 11").count() == 10
