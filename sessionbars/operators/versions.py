@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionbars.functions.columns import BAR_VALUES
-from sessionbars.operators.landing import BAR_KEY, latest_copies
+from sessionbars.operators.landing import BAR_KEY, latest_copies, sorting_tasks
 
 VERSION_COLUMNS = (*BAR_KEY, "known_from", "known_until", *BAR_VALUES)
 
@@ -18,7 +18,7 @@ def version_history(arrivals: DataFrame, order: tuple[str, ...] = ("request_id",
     null for the latest version.  The values are compared with those of the arrival
     before, two nulls being equal.  All steps share one shuffle by bar.
     """
-    once = latest_copies(arrivals, (*BAR_KEY, "received_at"), order, layout=BAR_KEY)
+    once = latest_copies(arrivals, (*BAR_KEY, "received_at"), order, layout=BAR_KEY, partitions=sorting_tasks(arrivals))
     by_arrival = Window.partitionBy(*BAR_KEY).orderBy("received_at")
     values = F.struct(*BAR_VALUES)
     starts = once.withColumn("_same", values.eqNullSafe(F.lag(values).over(by_arrival))).where("not _same")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sessionbars.functions.time import DEFAULT_TZ, local_date
 from sessionbars.operators.calendar import regular_bars
-from sessionbars.operators.landing import ARRIVAL, BAR_KEY, SERIES, conform_bars, latest_copies
+from sessionbars.operators.landing import ARRIVAL, BAR_KEY, SERIES, conform_bars, latest_copies, sorting_tasks
 from sessionbars.operators.resample import resample_tagged
 from sessionbars.session import checkpoint_root, ensure_utc
 from sessionbars.sources.sinks import overwrite_partitions, read_or_empty
@@ -91,7 +91,8 @@ def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> list[tuple]:
 def _keep_last(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Latest copies, a month of one price type being spread over tasks by symbol and day."""
     both = stored.unionByName(rows).withColumn("_day", F.to_date("timestamp"))
-    return latest_copies(both, BAR_KEY, ARRIVAL, keep_order_columns=True, layout=[*LANDING_PARTITIONS, "symbol", "_day"])
+    layout = [*LANDING_PARTITIONS, "symbol", "_day"]
+    return latest_copies(both, BAR_KEY, ARRIVAL, keep_order_columns=True, layout=layout, partitions=sorting_tasks(both))
 
 
 def fold_landing(spark: SparkSession, batch: DataFrame, table: str, tz: str = DEFAULT_TZ) -> DataFrame:

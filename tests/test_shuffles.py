@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import datetime
 
@@ -32,6 +33,11 @@ def shuffles(frame) -> int:
     return sum("Exchange hashpartitioning" in line for line in plan_of(frame))
 
 
+def sorting_tasks(frame) -> set[int]:
+    """Into how many tasks the plan deals the bars that it sorts."""
+    return {int(n) for line in plan_of(frame) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", line)}
+
+
 def sorts_before_shuffle(frame) -> bool:
     lines = plan_of(frame)
     first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
@@ -107,3 +113,10 @@ def test_latest_copies_are_sorted_after_the_shuffle_only(spark):
 def test_latest_copies_by_day_take_one_shuffle(spark):
     latest = landing.latest_by_day(arrivals(spark), "America/New_York")
     assert shuffles(latest) == 1 and not sorts_before_shuffle(latest) and latest.where("close = 11").count() == 10
+
+
+def test_streamed_bars_are_folded_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(landing, "BARS_PER_TASK", 1)
+    rows = arrivals(spark).withColumn("month", F.trunc("timestamp", "month"))
+    folded = streaming._keep_last(rows.where("symbol = 'A'"), rows)
+    assert sorting_tasks(folded) == {rows.count() + rows.where("symbol = 'A'").count()} and folded.count() == 40
