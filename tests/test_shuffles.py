@@ -120,3 +120,11 @@ def test_streamed_bars_are_folded_in_more_tasks_the_more_there_are(spark, monkey
     rows = arrivals(spark).withColumn("month", F.trunc("timestamp", "month"))
     folded = streaming._keep_last(rows.where("symbol = 'A'"), rows)
     assert sorting_tasks(folded) == {rows.count() + rows.where("symbol = 'A'").count()} and folded.count() == 40
+
+
+def test_landing_stream_gives_the_same_bars_from_many_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(landing, "BARS_PER_TASK", 1)
+    dealt, write = [], streaming.overwrite_partitions
+    monkeypatch.setattr(streaming, "overwrite_partitions", lambda s, rows, *rest: (dealt.append(sorting_tasks(rows)), write(s, rows, *rest)))
+    seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_landing_dedup)
+    assert dealt == [{50}] and sorted(r.close for r in seen["rows"]) == [10.0] * 30 + [11.0] * 10
