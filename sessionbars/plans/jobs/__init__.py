@@ -18,7 +18,7 @@ from sessionbars.functions.columns import BAR_VALUES
 from sessionbars.functions.guards import EmptyInputError
 from sessionbars.operators.audit import coverage_summary, missing_runs
 from sessionbars.operators.calendar import latest_completed_before, regular_bars
-from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies
+from sessionbars.operators.landing import BAR_KEY, SERIES, latest_copies, sorting_tasks
 from sessionbars.operators.maintenance import (
     apply_refresh,
     changed_part,
@@ -262,7 +262,7 @@ def run_minute_collection(spark: SparkSession, data_dir: str, store: str, as_of:
     checkpoint_root(spark)
     cal = sessions(spark, data_dir)
     rows = landing(spark, data_dir, MINUTE_BARS)
-    feed = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")))
+    feed = latest_copies(rows.where(F.col("received_at") < ts_lit(as_of) + F.expr("INTERVAL 1 DAY")), partitions=sorting_tasks(rows))
     window_start = ts_lit(as_of) - F.expr("INTERVAL 3 YEARS")
     last = latest_completed_before(cal, ts_lit(as_of))
     end_row = last.join(refresh_start_operator(cal), "session_date").select("refresh_start").first()

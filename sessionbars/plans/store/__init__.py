@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sessionbars.functions.columns import spelling_file, spelling_provider, spelling_universe
 from sessionbars.functions.guards import attach_row
 from sessionbars.operators.calendar import latest_completed_before, refresh_start as refresh_start_operator
-from sessionbars.operators.landing import BAR_KEY, SERIES, bar_columns, latest_copies
+from sessionbars.operators.landing import BAR_KEY, SERIES, bar_columns, latest_copies, sorting_tasks
 from sessionbars.operators.maintenance import (
     added_keys,
     append_bars as append_operator,
@@ -55,7 +55,7 @@ def slice_time_range(spark: SparkSession, data_dir: str, start: datetime = SLICE
     rows = landing(spark, data_dir, MINUTE_BARS).where(
         (F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") < ts_lit(end))
     )
-    return bar_columns(latest_copies(rows).drop("request_id", "row_no", "received_at"))
+    return bar_columns(latest_copies(rows, partitions=sorting_tasks(rows)).drop("request_id", "row_no", "received_at"))
 
 
 def collect_minute_bars(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -63,7 +63,7 @@ def collect_minute_bars(spark: SparkSession, data_dir: str, as_of: datetime = AS
     start = ts_lit(as_of) - F.expr("INTERVAL 3 YEARS")
     end = ts_lit(as_of) - F.expr("INTERVAL 15 MINUTES")
     rows = landing(spark, data_dir, MINUTE_BARS).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    return bar_columns(latest_copies(rows).drop("request_id", "row_no", "received_at"))
+    return bar_columns(latest_copies(rows, partitions=sorting_tasks(rows)).drop("request_id", "row_no", "received_at"))
 
 
 def _paired(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
@@ -147,7 +147,8 @@ def fetch_bars(spark: SparkSession, data_dir: str, start: datetime = FETCH_RANGE
     """Answer seven-day requests over a month from the stored feed (boundary bars in both chunks)."""
     rows = landing(spark, data_dir, MINUTE_BARS)
     series = rows.select(*SERIES).distinct().select(*SERIES, ts_lit(start).alias("resume_from"))
-    bars = latest_copies(rows.where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") <= ts_lit(end))))
+    wanted = rows.where((F.col("timestamp") >= ts_lit(start)) & (F.col("timestamp") <= ts_lit(end)))
+    bars = latest_copies(wanted, partitions=sorting_tasks(wanted))
     requests = chunks_operator(series, ts_lit(end))
     return fetch_operator(bars, requests)
 

@@ -128,3 +128,16 @@ def test_landing_stream_gives_the_same_bars_from_many_tasks(spark, data_root, mo
     monkeypatch.setattr(streaming, "overwrite_partitions", lambda s, rows, *rest: (dealt.append(sorting_tasks(rows)), write(s, rows, *rest)))
     seen = stream_writes(spark, data_root, monkeypatch, streaming.stream_landing_dedup)
     assert dealt == [{50}] and sorted(r.close for r in seen["rows"]) == [10.0] * 30 + [11.0] * 10
+
+
+def over_few_bars(spark, monkeypatch, query):
+    """``query`` over the 50 arrivals as a stored table, when a task shall sort one bar."""
+    monkeypatch.setattr(landing, "BARS_PER_TASK", 1)
+    base = tempfile.mkdtemp(prefix="tasks-test-")
+    arrivals(spark).write.parquet(f"{base}/minute_bars.parquet")
+    return query(spark, base)
+
+
+def test_collected_bars_are_sorted_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    bars = over_few_bars(spark, monkeypatch, store.collect_minute_bars)
+    assert sorting_tasks(bars) == {50} and bars.count() == 40
