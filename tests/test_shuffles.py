@@ -141,3 +141,8 @@ def over_few_bars(spark, monkeypatch, query):
 def test_collected_bars_are_sorted_in_more_tasks_the_more_there_are(spark, monkeypatch):
     bars = over_few_bars(spark, monkeypatch, store.collect_minute_bars)
     assert sorting_tasks(bars) == {50} and bars.count() == 40
+
+
+def test_last_arrivals_are_sorted_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    bars = over_few_bars(spark, monkeypatch, store.dedup_keep_last)
+    assert sorting_tasks(bars) == {50} and bars.count() == 40
