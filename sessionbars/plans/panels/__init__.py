@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionbars.functions.time import DEFAULT_TZ, local_date
 from sessionbars.operators.calendar import regular_bars
-from sessionbars.operators.landing import latest_by_day
+from sessionbars.operators.landing import latest_by_day, sorting_tasks
 from sessionbars.operators.members import index_levels, member_bars, membership_runs, page_audit, run_coverage
 from sessionbars.operators.resample import resample_tagged
 from sessionbars.operators.universe import latest_page
@@ -23,7 +23,7 @@ PANEL_DAYS = (date(2015, 8, 1), date(2025, 7, 31))
 def adjusted_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars of adjusted prices with their session date; the price type is filtered in the scan."""
     rows = landing(spark, data_dir, HALFHOUR_BARS).where(F.col("data_type") == "adjusted")
-    regular = regular_bars(latest_by_day(rows, DEFAULT_TZ), sessions(spark, data_dir), keep_bounds=True)
+    regular = regular_bars(latest_by_day(rows, DEFAULT_TZ, partitions=sorting_tasks(rows)), sessions(spark, data_dir), keep_bounds=True)
     return resample_tagged(regular, ["1day"], 30).withColumn("session_date", local_date("timestamp"))
 
 

@@ -16,7 +16,7 @@ from sessionbars.functions.columns import spelling_provider
 from sessionbars.functions.guards import attach_row
 from sessionbars.functions.time import DEFAULT_TZ
 from sessionbars.operators.calendar import latest_completed_before, refresh_start
-from sessionbars.operators.landing import BAR_KEY, SERIES, latest_by_day, latest_copies
+from sessionbars.operators.landing import BAR_KEY, SERIES, latest_by_day, latest_copies, sorting_tasks
 from sessionbars.operators.refresh import (
     LONG_TERM_WIDTHS,
     OUT_KEY,
@@ -127,7 +127,7 @@ def _answers(spark: SparkSession, data_dir: str, resume: DataFrame, end, provide
         earliest = resume.agg(F.min("resume_from")).first()[0]
         rows = landing(spark, data_dir, HALFHOUR_BARS).where(F.col("timestamp") >= (end if earliest is None else F.lit(earliest)))
         wanted = rows.join(resume, list(SERIES)).where(F.col("timestamp") >= F.col("resume_from")).drop("resume_from")
-        return latest_by_day(wanted, DEFAULT_TZ), resume.select(*SERIES, F.lit(None).cast("string").alias("error")).limit(0)
+        return latest_by_day(wanted, DEFAULT_TZ, partitions=sorting_tasks(rows)), resume.select(*SERIES, F.lit(None).cast("string").alias("error")).limit(0)
     calls = fetch_from_provider(request_chunks(resume, end, REQUEST_DAYS), provider).checkpoint(eager=True)  # each request is sent once
     bars = latest_copies(keep_complete_fetches(calls), BAR_KEY, ["chunk_no"])
     return bars, calls.where(F.col("status") == "failed").groupBy(*SERIES).agg(F.min("error").alias("error"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sessionbars import streaming
 from sessionbars.operators import landing, maintenance, propagation, versions
 from sessionbars.operators.calendar import trading_sessions
-from sessionbars.plans import store
+from sessionbars.plans import inputs, store
 
 BARS = ("request_id long, row_no int, symbol string, data_type string, timestamp timestamp, open double, high double, low double, "
         "close double, volume double, trade_count double, vwap double, received_at timestamp")
@@ -146,3 +146,8 @@ def test_collected_bars_are_sorted_in_more_tasks_the_more_there_are(spark, monke
 def test_last_arrivals_are_sorted_in_more_tasks_the_more_there_are(spark, monkeypatch):
     bars = over_few_bars(spark, monkeypatch, store.dedup_keep_last)
     assert sorting_tasks(bars) == {50} and bars.count() == 40
+
+
+def test_bars_by_day_are_sorted_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    days = over_few_bars(spark, monkeypatch, inputs.latest_days)
+    assert sorting_tasks(days) == {50} and days.count() == 40
