@@ -122,6 +122,11 @@ def test_streamed_bars_are_folded_in_more_tasks_the_more_there_are(spark, monkey
     assert sorting_tasks(folded) == {rows.count() + rows.where("symbol = 'A'").count()} and folded.count() == 40
 
 
+def test_bars_are_dealt_without_gathering_them_in_memory_while_tasks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(landing, "BARS_PER_TASK", 1)
+    assert [landing.sorting_tasks(spark.range(n)) for n in (199, 201, 600, 601)] == [199, 200, 200, 601]
+
+
 def test_landing_stream_gives_the_same_bars_from_many_tasks(spark, data_root, monkeypatch):
     monkeypatch.setattr(landing, "BARS_PER_TASK", 1)
     dealt, write = [], streaming.overwrite_partitions
